@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.running import DEFAULT_ROWS_PER_BUCKET, RunAgg, running_by_seq, running_ordered
+from tideline.operators.running import RunAgg, running_by_seq, running_ordered
 
 PREV_MAX = "prev_max_ts"
 MAX_SO_FAR = "max_ts"
@@ -27,7 +27,7 @@ ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
 
 def event_time_disorder(df: DataFrame, ts: str = "ts", seq: str = "seq",
-                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                        rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``prev_max_ts`` (P) and ``max_ts`` (M) over all rows in seq order."""
     return running_by_seq(df, [], [RunAgg(PREV_MAX, "max", F.col(ts), inclusive=False),
                                    RunAgg(MAX_SO_FAR, "max", F.col(ts))],
@@ -49,7 +49,7 @@ def lateness_class(window_end: Column, delay: int, lateness: int) -> Column:
 
 
 def first_seq_reaching(tagged: DataFrame, thresholds: DataFrame, seq: str = "seq", ts: str = "ts",
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                       rows_per_bucket: int | None = None) -> DataFrame:
     """For each threshold ``T`` (column ``threshold``), the smallest seq whose
     running maximum event time reaches ``T`` (``fired_seq``, null if never).
 

@@ -31,9 +31,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket when the caller does not choose: large enough that the carry
-# table stays tiny, small enough that one bucket of one key fits a task.
+# Rows per bucket when neither the caller nor the session setting below
+# chooses: large enough that the carry table stays tiny, small enough that one
+# bucket of one key fits a task.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET_CONF = "tideline.running.rowsPerBucket"
 
 _BUCKET = "_rb"
 
@@ -55,8 +57,17 @@ class RunAgg:
     inclusive: bool = True
 
 
+def rows_per_bucket_of(df: DataFrame, rows_per_bucket: int | None) -> int:
+    """The explicit value, else the session's ``tideline.running.rowsPerBucket``,
+    else the default."""
+    if rows_per_bucket:
+        return rows_per_bucket
+    conf = df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)
+    return int(conf) if conf else DEFAULT_ROWS_PER_BUCKET
+
+
 def seq_buckets(df: DataFrame, col: Column | str,
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[Column, int]:
+                rows_per_bucket: int | None = None) -> tuple[Column, int]:
     """Bucket expression over a numeric ordering column, and the bucket count.
 
     Buckets are equal-width ranges of ``col`` sized so that, on average, each
@@ -70,7 +81,7 @@ def seq_buckets(df: DataFrame, col: Column | str,
     if row is None or row["n"] == 0 or row["lo"] is None:
         return F.lit(0).cast("long"), 1
     lo, hi, n = float(row["lo"]), float(row["hi"]), int(row["n"])
-    nb = max(1, math.ceil(n / max(1, rows_per_bucket)))
+    nb = max(1, math.ceil(n / rows_per_bucket_of(df, rows_per_bucket)))
     width = max((hi - lo) / nb, 1e-9)
     expr = F.least(F.lit(nb - 1),
                    F.greatest(F.lit(0), F.floor((col.cast("double") - F.lit(lo)) / F.lit(width))))
@@ -122,7 +133,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
 
 def running_by_seq(df: DataFrame, keys: Sequence[str], aggs: Sequence[RunAgg],
                    seq: str = "seq", tiebreak: Sequence[Column | str] = (),
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int | None = None) -> DataFrame:
     """:func:`running` ordered by ``seq`` (then ``tiebreak``), bucketed by
     ranges of ``seq``."""
     return running_ordered(df, keys, F.col(seq), aggs, tiebreak, rows_per_bucket)
@@ -130,7 +141,7 @@ def running_by_seq(df: DataFrame, keys: Sequence[str], aggs: Sequence[RunAgg],
 
 def running_ordered(df: DataFrame, keys: Sequence[str], lead: Column, aggs: Sequence[RunAgg],
                     tiebreak: Sequence[Column | str] = (),
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                    rows_per_bucket: int | None = None) -> DataFrame:
     """:func:`running` ordered by a numeric ``lead`` expression (then
     ``tiebreak``), bucketed by ranges of ``lead``."""
     bucket, nb = seq_buckets(df, lead, rows_per_bucket)

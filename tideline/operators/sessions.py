@@ -15,14 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.running import DEFAULT_ROWS_PER_BUCKET, RunAgg, running, seq_buckets
+from tideline.operators.running import RunAgg, running, seq_buckets
 
 SESSION = "session_no"
 
 
 def assign_sessions(df: DataFrame, keys: Sequence[str], start: str, end: str,
                     tiebreak: Sequence[Column | str] = (),
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                    rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``session_no``: the 1-based session of each row within its key.
 
     ``start`` and ``end`` are numeric columns (same unit); ``end > start``.

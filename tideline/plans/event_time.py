@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tideline.functions.time import floor_to
 from tideline.operators.lateness import (LATE, MAX_SO_FAR, ON_TIME, PREV_MAX, TOO_LATE, event_time_disorder,
                                          first_seq_reaching, lateness_class, watermark_ms)
-from tideline.operators.running import DEFAULT_ROWS_PER_BUCKET, RunAgg, running_by_seq
+from tideline.operators.running import RunAgg, running_by_seq
 from tideline.operators.sessions import SESSION, assign_sessions
 from tideline.plans.sensors import read_readings
 
@@ -64,7 +64,7 @@ def sensor_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_event_sessions(spark: SparkSession, data_dir: str, gap: int = 3,
-                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                          rows_per_bucket: int | None = None) -> DataFrame:
     """Event-time sessions per sensor closing after ``gap`` s without a reading."""
     readings = read_readings(spark, data_dir).select(
         "seq", "id", "ts", "vc", (F.col("ts") + F.lit(gap)).alias("_end"))
@@ -76,7 +76,7 @@ def sensor_event_sessions(spark: SparkSession, data_dir: str, gap: int = 3,
 
 
 def sensor_dynamic_gap_sessions(spark: SparkSession, data_dir: str,
-                                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                                rows_per_bucket: int | None = None) -> DataFrame:
     """Arrival-time sessions per sensor where each reading's level is its own
     inactivity gap in seconds (readings with a gap of 0 or less are ignored)."""
     readings = (read_readings(spark, data_dir).filter(F.col("vc") > 0)
@@ -98,7 +98,7 @@ def _numbered(spark: SparkSession, data_dir: str, rows_per_bucket: int) -> DataF
 
 
 def sensor_count_tumbling(spark: SparkSession, data_dir: str, size: int = 5,
-                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                          rows_per_bucket: int | None = None) -> DataFrame:
     """Level sum over each full block of ``size`` consecutive readings per
     sensor; an incomplete last block emits nothing."""
     numbered = _numbered(spark, data_dir, rows_per_bucket)
@@ -111,7 +111,7 @@ def sensor_count_tumbling(spark: SparkSession, data_dir: str, size: int = 5,
 
 
 def sensor_count_sliding(spark: SparkSession, data_dir: str, size: int = 5, slide: int = 2,
-                         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                         rows_per_bucket: int | None = None) -> DataFrame:
     """Every ``slide``-th reading per sensor, the level sum over its last
     ``size`` readings at most, with ts of the oldest of them.
 
@@ -144,7 +144,7 @@ def classify_readings(readings: DataFrame, size: int = WINDOW, delay: int = DELA
 
 
 def lateness_firings(classified: DataFrame, delay: int = DELAY,
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int | None = None) -> DataFrame:
     """Firing log: the first firing of each window with on-time readings, at
     the first reading whose running maximum reaches ``end + delay``, and one
     re-firing per late reading with the cumulative count."""
@@ -247,7 +247,7 @@ def _alert_fold(delay_us: int) -> str:
 
 
 def rising_alerts(readings: DataFrame, delay: int = RISE_FOR,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int | None = None) -> DataFrame:
     """Alerts (id, alert_at, armed_seq) for levels rising for ``delay`` seconds
     of arrival time, per sensor.
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators.running import DEFAULT_ROWS_PER_BUCKET, RunAgg, running_by_seq
+from tideline.operators.running import RunAgg, running_by_seq
 from tideline.sources.tables import read_log
 
 ORDER_SIDE, RECEIPT_SIDE = 0, 1
@@ -57,7 +57,7 @@ def _sides(orders: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def walk_pairs(orders: DataFrame, receipts: DataFrame,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int | None = None) -> DataFrame:
     """Both logs merged per id in (seq, side) order with the walk's outcome.
 
     Columns: tx_id, seq, side, order_id, event_time, pay_channel, ``prev``

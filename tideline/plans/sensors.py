@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.text import json_of, reading_text
 from tideline.operators.parse import parse_sensor_lines, quarantined, tag_sensor_lines
-from tideline.operators.running import DEFAULT_ROWS_PER_BUCKET, RunAgg, running_by_seq
+from tideline.operators.running import RunAgg, running_by_seq
 from tideline.sources.tables import read_log
 
 WARN_LEVEL = 5
@@ -75,7 +75,7 @@ def run_sensor_warn_routing(spark: SparkSession, data_dir: str, out_dir: str) ->
 # --- running aggregates per sensor -----------------------------------------
 
 def _rolling(spark: SparkSession, data_dir: str, aggs: list[RunAgg],
-             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+             rows_per_bucket: int | None = None) -> DataFrame:
     readings = read_readings(spark, data_dir).select("seq", "id", "ts", "vc")
     return running_by_seq(readings, ["id"], aggs, rows_per_bucket=rows_per_bucket)
 
@@ -141,7 +141,7 @@ def sensor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parity_rolling_labelled(spark: SparkSession, data_dir: str,
-                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                            rows_per_bucket: int | None = None) -> DataFrame:
     """Running sum, max and min of the level keyed by its parity, one labelled
     row per reading and statistic.
 

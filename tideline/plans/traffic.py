@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.time import hour_start_of_seconds
-from tideline.operators.running import DEFAULT_ROWS_PER_BUCKET, RunAgg, running_by_seq
+from tideline.operators.running import RunAgg, running_by_seq
 from tideline.sources.tables import read_log
 
 PAGE_VIEW = "pv"
@@ -35,7 +35,7 @@ def page_view_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.agg(F.count(F.lit(1)).alias("n")).select(F.lit(PAGE_VIEW).alias("behavior"), "n")
 
 
-def running_page_views(pv: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def running_page_views(pv: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
     """For each page view in seq order, page views so far."""
     return running_by_seq(pv, [], [RunAgg("n", "sum", F.lit(1).cast("long"))],
                           rows_per_bucket=rows_per_bucket)
@@ -60,7 +60,7 @@ def first_views(pv: DataFrame) -> DataFrame:
 
 
 def unique_visitor_running(spark: SparkSession, data_dir: str,
-                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                           rows_per_bucket: int | None = None) -> DataFrame:
     """Running unique-visitor count, emitted at each user's first page view."""
     firsts = first_views(page_views(read_log(spark, data_dir, "behavior_log")))
     return running_by_seq(firsts, [], [RunAgg("n", "sum", F.lit(1).cast("long"))],

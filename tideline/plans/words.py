@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators.running import DEFAULT_ROWS_PER_BUCKET, RunAgg, running, running_by_seq, seq_buckets
+from tideline.operators.running import RunAgg, running, running_by_seq, seq_buckets
 from tideline.operators.sessions import SESSION, assign_sessions
 from tideline.sources.tables import read_lines
 
@@ -30,7 +30,7 @@ def word_counts(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def running_word_counts(tokens: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def running_word_counts(tokens: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
     """For each token in (seq, pos) order, occurrences of its word so far."""
     return running_by_seq(tokens, ["word"], [RunAgg("n", "sum", F.lit(1).cast("long"))],
                           tiebreak=[F.col("pos")], rows_per_bucket=rows_per_bucket)
@@ -46,7 +46,7 @@ def windowed_word_counts(tokens: DataFrame, size: str, slide: str | None = None,
 
 
 def word_sessions(tokens: DataFrame, gap_seconds: int,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int | None = None) -> DataFrame:
     """Per word, sessions of arrival time closing after ``gap_seconds`` without
     that word. Intervals ``[t, t + gap)`` that overlap or touch merge."""
     gap_us = gap_seconds * 1_000_000
@@ -60,7 +60,7 @@ def word_sessions(tokens: DataFrame, gap_seconds: int,
                     F.timestamp_micros("_e").alias("session_end"), "n"))
 
 
-def cumulative_window_counts(counts: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def cumulative_window_counts(counts: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``n_total``: the running sum of ``n`` over rows ordered by
     ``(window_end, word)`` across all windows and words."""
     lead = F.unix_micros("window_end")
