@@ -262,3 +262,47 @@ SENSOR_RECORD_TEXT_SQL = with_readings("""
 SELECT seq, 'WaterSensor(id=' || id || ', ts=' || ts || ', vc=' || vc || ')' AS text FROM sensor_readings
 """)
 SENSOR_FEED_PARSE_SQL = with_readings("SELECT seq, arrived, id, ts, vc FROM sensor_readings")
+
+
+def sensor_jdbc_append(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "sensor",
+                       batch_size: int = 1000, properties: dict[str, str] | None = None) -> DataFrame:
+    """Append every reading as (id, ts, vc) to a relational table in batches
+    and return the rows this run appended (read back from the table).
+
+    Without ``url`` (local runs only) a fresh in-process database is used,
+    so the read-back holds exactly this run's rows.
+    """
+    from tideline.sinks.local import DERBY_DRIVER, local_derby_url
+    from tideline.sinks.writers import append_jdbc
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("pass the JDBC url of the target database")
+        url, properties = local_derby_url(), {"driver": DERBY_DRIVER, **(properties or {})}
+    append_jdbc(sensor_jdbc_rows(spark, data_dir), url, table, batch_size, properties)
+    back = spark.read.jdbc(url, table, properties=properties or {})
+    return back.select(F.col("id").cast("string").alias("id"), F.col("ts").cast("long").alias("ts"),
+                       F.col("vc").cast("int").alias("vc"))
+
+
+def sensor_row_writer(spark: SparkSession, data_dir: str, writer_factory=None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Send every reading through a row writer (one connection per task, one
+    insert per row) and return the rows the writer received.
+
+    The default writer keeps JSON lines in a fresh folder under the session's
+    checkpoint folder, which is then read back.
+    """
+    from tideline.session import new_work_dir
+    from tideline.sinks.local import JsonLinesRowWriter
+    from tideline.sinks.writers import write_rows
+    rows = sensor_jdbc_rows(spark, data_dir)
+    if writer_factory is None:
+        out_dir = out_dir or new_work_dir(spark, "sensor_row_writer")
+        folder = out_dir.removeprefix("file:")
+
+        def writer_factory():
+            return JsonLinesRowWriter(folder)
+    write_rows(rows, writer_factory)
+    if out_dir is None:
+        return rows
+    return spark.read.schema("id string, ts long, vc int").json(f"{out_dir}/part-*.jsonl")
