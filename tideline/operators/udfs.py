@@ -11,7 +11,8 @@ user logic that has none. Each keeps the work distributed:
   shuffled, and ``merge`` / ``result`` finish per key. A hot key therefore
   costs one accumulator per task, not all its rows in one place;
 * window functions receive a key, its window bounds and all rows of that
-  window through ``applyInPandas``.
+  window, walked window by window inside ``mapInPandas`` over rows
+  partitioned and sorted by key and window.
 """
 
 from __future__ import annotations
@@ -106,14 +107,42 @@ def window_apply(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
                  fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame],
                  schema: str) -> DataFrame:
     """Run ``fn(key, window_start, window_end, rows)`` over every key and
-    tumbling window of ``time_col``; ``fn`` returns rows of ``schema``."""
+    tumbling window of ``time_col``; ``fn`` returns rows of ``schema``.
+
+    Rows are hash-partitioned by (key, window) and sorted within each
+    partition, so every window is a contiguous run; each task walks its
+    Arrow batches and calls ``fn`` once per window, carrying a window that
+    spans two batches over to the next. Key columns must not be null.
+    """
     keys = list(keys)
+    group = [*keys, "window_start"]
     windowed = df.withColumn("_w", F.window(time_col, size)).select(
         "*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")).drop("_w")
+    arranged = windowed.repartition(*group).sortWithinPartitions(*group)
+    names = [f.strip().split(" ")[0] for f in schema.split(",")]
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        key = tuple(group[c].iloc[0] for c in keys)
-        return fn(key, group["window_start"].iloc[0], group["window_end"].iloc[0],
-                  group.drop(columns=["window_start", "window_end"]))
+    def apply(rows: pd.DataFrame) -> list[pd.DataFrame]:
+        out = []
+        for _, g in rows.groupby(group, sort=False):
+            key = tuple(g[c].iloc[0] for c in keys)
+            out.append(fn(key, g["window_start"].iloc[0], g["window_end"].iloc[0],
+                          g.drop(columns=["window_start", "window_end"])))
+        return out
 
-    return windowed.groupBy(*keys, "window_start", "window_end").applyInPandas(run, schema)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for batch in batches:
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            if batch.empty:
+                continue
+            last = batch[group].iloc[-1]
+            tail = (batch[group] == last).all(axis=1)
+            carry = batch[tail]
+            done = apply(batch[~tail])
+            if done:
+                yield pd.concat(done, ignore_index=True)[names]
+        if carry is not None and not carry.empty:
+            yield pd.concat(apply(carry), ignore_index=True)[names]
+
+    return arranged.mapInPandas(run, schema)
