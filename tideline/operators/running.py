@@ -7,7 +7,8 @@ counter (no key) lands in a single task: one hot key, or a table-wide running
 value, then runs on one core however big the cluster is.
 
 This module splits the order into contiguous *buckets* (ranges of an
-ordering column, e.g. ``seq``) and computes each running value in two levels:
+ordering column, e.g. ``seq``, sized from approximate quantiles) and computes
+each running value in two levels:
 
 1. a partial aggregate per ``(key, bucket)``, combined map-side, so a hot key
    costs one row per bucket;
@@ -66,25 +67,42 @@ def rows_per_bucket_of(df: DataFrame, rows_per_bucket: int | None) -> int:
     return int(conf) if conf else DEFAULT_ROWS_PER_BUCKET
 
 
+# Tail probabilities whose approximate quantiles bound the evenly split middle
+# range; the rows beyond them fill the first and last bucket.
+_TAILS = (1e-4, 1e-3, 1e-2, 1e-1)
+
+
 def seq_buckets(df: DataFrame, col: Column | str,
                 rows_per_bucket: int | None = None) -> tuple[Column, int]:
     """Bucket expression over a numeric ordering column, and the bucket count.
 
-    Buckets are equal-width ranges of ``col`` sized so that, on average, each
-    holds ``rows_per_bucket`` rows. The expression is non-decreasing in
-    ``col``, which is all the running operator needs. One small aggregate
-    (min, max, count of one column) is run to size them.
+    The count is sized so that buckets hold about ``rows_per_bucket`` rows.
+    The first and last buckets take the rows below and above two approximate
+    tail quantiles (about one bucket's share each), and the range between
+    them is split into equal widths, so a few extreme values cannot squeeze
+    all other rows into one bucket. The expression is non-decreasing in
+    ``col``, which is all the running operator needs. One aggregate pass over
+    the column (count and approximate quantiles) sizes the buckets.
     """
     col = F.col(col) if isinstance(col, str) else col
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
-                 F.count(col).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
+    probs = [*_TAILS, *[1 - p for p in _TAILS]]
+    row = df.agg(F.count(col).alias("n"),
+                 F.percentile_approx(col.cast("double"), probs, 10_000).alias("q")).first()
+    if row is None or row["n"] == 0 or row["q"] is None:
         return F.lit(0).cast("long"), 1
-    lo, hi, n = float(row["lo"]), float(row["hi"]), int(row["n"])
+    n = int(row["n"])
     nb = max(1, math.ceil(n / rows_per_bucket_of(df, rows_per_bucket)))
-    width = max((hi - lo) / nb, 1e-9)
-    expr = F.least(F.lit(nb - 1),
-                   F.greatest(F.lit(0), F.floor((col.cast("double") - F.lit(lo)) / F.lit(width))))
+    if nb <= 2:
+        return F.lit(0).cast("long"), 1
+    tail = min(_TAILS, key=lambda p: abs(p - 1 / nb))
+    quantiles = dict(zip(probs, row["q"]))
+    lo, hi = float(quantiles[tail]), float(quantiles[1 - tail])
+    if hi <= lo:
+        return F.lit(0).cast("long"), 1
+    width = (hi - lo) / (nb - 2)
+    v = col.cast("double")
+    middle = F.least(F.lit(nb - 2), F.greatest(F.lit(1), F.floor((v - F.lit(lo)) / F.lit(width)) + 1))
+    expr = F.when(v < F.lit(lo), F.lit(0)).when(v > F.lit(hi), F.lit(nb - 1)).otherwise(middle)
     return expr.cast("long"), nb
 
 
