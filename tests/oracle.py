@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import duckdb
 import pandas as pd
 
@@ -20,6 +22,8 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
+        if s.dtype == object and any(isinstance(v, datetime.date) for v in s.dropna()):
+            s = pd.to_datetime(s)
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             s = s.dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(s):

@@ -35,6 +35,9 @@ CASES = [
     (traffic.category_page_views, traffic.CATEGORY_PAGE_VIEWS_SQL),
     (traffic.page_views_hourly, traffic.PAGE_VIEWS_HOURLY_SQL),
     (traffic.unique_visitors_hourly, traffic.UNIQUE_VISITORS_HOURLY_SQL),
+    (traffic.hot_items_hourly, traffic.HOT_ITEMS_HOURLY_SQL),
+    (reconcile.order_pay_timeout, reconcile.ORDER_PAY_TIMEOUT_SQL),
+    (clicks.ad_click_blacklist, clicks.AD_CLICK_BLACKLIST_SQL),
 ]
 
 

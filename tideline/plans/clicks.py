@@ -92,3 +92,27 @@ SELECT city, ad_id, to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS
 FROM p WHERE pmax IS NULL OR pmax < ws + 3600 + 300 + 1800
 GROUP BY city, ad_id, ws
 """
+
+
+BLACKLIST_CLICKS = 100   # clicks on one ad by one user in one UTC day
+
+
+def click_blacklist(clicks: DataFrame, limit: int = BLACKLIST_CLICKS) -> DataFrame:
+    """(user, ad, UTC day) triples with more than ``limit`` clicks: the
+    candidates for a click-fraud blacklist. Counting is a partial aggregate,
+    so a click bot's burst is combined before the shuffle."""
+    day = F.to_date(F.timestamp_seconds(floor_to(F.col("ts"), 86400)))
+    counts = (clicks.filter(F.col("ad_id").isNotNull())
+              .groupBy("user_id", "ad_id", day.alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    return counts.filter(F.col("n") > limit)
+
+
+def ad_click_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users clicking one ad more than 100 times in a day."""
+    return click_blacklist(read_log(spark, data_dir, "ad_click_log"))
+
+
+AD_CLICK_BLACKLIST_SQL = """
+SELECT user_id, ad_id, CAST(to_timestamp(ts - ((ts % 86400) + 86400) % 86400) AS DATE) AS day, count(*) AS n
+FROM ad_click_log WHERE ad_id IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 100
+"""

@@ -167,3 +167,37 @@ SELECT 'click' AS source, seq, user_id, ts AS ts_s, 'click' AS action FROM ad_cl
 UNION ALL
 SELECT 'app' AS source, seq, user_id, CAST(floor(ts / 1000) AS BIGINT) AS ts_s, behavior AS action FROM app_actions
 """
+
+
+PAY_WITHIN = 15 * 60   # seconds an order may wait for its payment
+
+
+def unpaid_orders(orders: DataFrame, within: int = PAY_WITHIN) -> DataFrame:
+    """Orders whose payment did not come within ``within`` seconds of their
+    first ``create`` event: order_id, create_time, first_pay_time (null when
+    never paid). Event types are compared after trimming and case folding.
+
+    One grouped aggregate per order (earliest create, earliest pay), combined
+    map-side; no join.
+    """
+    kind = F.lower(F.trim(F.col("event_type")))
+    per_order = orders.groupBy("order_id").agg(
+        F.min(F.when(kind == "create", F.col("event_time"))).alias("create_time"),
+        F.min(F.when(kind == "pay", F.col("event_time"))).alias("first_pay_time"))
+    late = F.col("first_pay_time").isNull() | (F.col("first_pay_time") > F.col("create_time") + F.lit(within))
+    return per_order.filter(F.col("create_time").isNotNull() & late)
+
+
+def order_pay_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders not paid within 15 minutes of creation."""
+    return unpaid_orders(read_log(spark, data_dir, "order_log"))
+
+
+ORDER_PAY_TIMEOUT_SQL = """
+SELECT order_id, create_time, first_pay_time FROM (
+  SELECT order_id,
+         min(CASE WHEN lower(trim(event_type)) = 'create' THEN event_time END) AS create_time,
+         min(CASE WHEN lower(trim(event_type)) = 'pay' THEN event_time END) AS first_pay_time
+  FROM order_log GROUP BY order_id)
+WHERE create_time IS NOT NULL AND (first_pay_time IS NULL OR first_pay_time > create_time + 900)
+"""

@@ -9,7 +9,7 @@ use the bucketed running operator instead of one table-wide window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.time import hour_start_of_seconds
@@ -137,3 +137,41 @@ def rebalance_rows(spark: SparkSession, data_dir: str, partitions: int | None =
     from tideline.operators.rebalance import rebalance
     k = partitions or spark.sparkContext.defaultParallelism
     return rebalance(read_log(spark, data_dir, "behavior_log"), k, seed)
+
+
+HOT_ITEMS = 3
+_TOPK_SPREAD = 64   # item hash groups in the first top-k phase
+
+
+def top_items_per_hour(pv: DataFrame, k: int = HOT_ITEMS) -> DataFrame:
+    """The ``k`` most viewed items per event-time hour (ties: smaller item id).
+
+    Exact two-phase top-k: counts per (hour, item) are combined map-side;
+    each (hour, item-hash group) keeps its local top ``k``, and the final
+    ranking per hour sees at most ``k * 64`` candidates, so no task ever
+    ranks all items of an hour.
+    """
+    counts = (pv.filter(F.col("ts").isNotNull() & F.col("item_id").isNotNull())
+              .groupBy(hour_start_of_seconds(F.col("ts")).alias("hour_start"), "item_id")
+              .agg(F.count(F.lit(1)).alias("n")))
+    rank_order = [F.col("n").desc(), F.col("item_id").asc()]
+    spread = F.pmod(F.xxhash64("item_id"), F.lit(_TOPK_SPREAD))
+    local = (counts.withColumn("_g", spread)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("hour_start", "_g").orderBy(*rank_order)))
+             .filter(F.col("_r") <= k))
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("hour_start").orderBy(*rank_order)))
+    return ranked.filter(F.col("rank") <= k).select("hour_start", "item_id", "n", F.col("rank").cast("int"))
+
+
+def hot_items_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 3 items by page views in each event-time hour."""
+    return top_items_per_hour(page_views(read_log(spark, data_dir, "behavior_log")))
+
+
+HOT_ITEMS_HOURLY_SQL = """
+SELECT hour_start, item_id, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY n DESC, item_id) AS rank FROM (
+    SELECT to_timestamp(ts - ((ts % 3600) + 3600) % 3600) AS hour_start, item_id, count(*) AS n
+    FROM behavior_log WHERE behavior = 'pv' AND ts IS NOT NULL AND item_id IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 3
+"""
