@@ -127,3 +127,13 @@ def test_rising_alert(spark, log_dir, readings, alerts):
     d = sensor_log(log_dir, [("s", 0, vc) for _, vc in readings], arrivals=[t for t, _ in readings])
     got = ordered(event_time.sensor_rising_alert(spark, d).select("alert_at"), "alert_at")
     assert [(a.replace(tzinfo=timezone.utc) - T0).total_seconds() for (a,) in got] == alerts
+
+
+def test_schema_driven_parser_for_other_records(spark, log_dir):
+    from tideline.operators.parse import ORDER_FIELDS, tag_delimited
+    d = log_dir("text_lines", [(1, at(0), "34729,create,,1558430842"), (2, at(1), "34729,pay,sd76f87d6,1558430844"),
+                               (3, at(2), "x,pay,a,1"), (4, at(3), "1,pay")])
+    lines = spark.read.parquet(f"{d}/text_lines.parquet")
+    got = ordered(tag_delimited(lines, ORDER_FIELDS).select("seq", "order_id", "tx_id", "reason"), "seq")
+    assert got == [(1, 34729, "", None), (2, 34729, "sd76f87d6", None), (3, None, "a", "bad_order_id"),
+                   (4, 1, None, "too_few_fields")]
