@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tideline.functions.time import floor_to
 from tideline.operators.lateness import (LATE, MAX_SO_FAR, ON_TIME, PREV_MAX, TOO_LATE, event_time_disorder,
                                          first_seq_reaching, lateness_class, watermark_ms)
-from tideline.operators.running import RunAgg, running_by_seq
+from tideline.operators.running import RunAgg, running, running_by_seq, seq_buckets
 from tideline.operators.sessions import SESSION, assign_sessions
 from tideline.plans.sensors import read_readings
 
@@ -257,12 +257,14 @@ def rising_alerts(readings: DataFrame, delay: int = RISE_FOR,
     and each run, short by construction, is folded on its own.
     """
     base = readings.select("seq", "id", "vc", F.unix_micros("arrived").alias("t"))
-    prev = running_by_seq(base, ["id"], [RunAgg("_prev", "max", F.struct(F.col("seq"), F.col("vc")),
-                                                inclusive=False)], rows_per_bucket=rows_per_bucket)
+    # Both passes follow seq, so they share one set of buckets.
+    bucket, nb = seq_buckets(base, "seq", rows_per_bucket)
+    prev = running(base, ["id"], [F.col("seq")], [RunAgg("_prev", "max", F.struct(F.col("seq"), F.col("vc")),
+                                                         inclusive=False)], bucket, nb)
     rises = prev.withColumn("rise", F.col("_prev").isNull() | (F.col("vc") > F.col("_prev.vc"))).drop("_prev")
-    runs = running_by_seq(rises, ["id"], [RunAgg("_run", "sum", F.when(F.col("rise"), 0).otherwise(1)
-                                                 .cast("long"), inclusive=False)],
-                          rows_per_bucket=rows_per_bucket)
+    runs = running(rises, ["id"], [F.col("seq")],
+                   [RunAgg("_run", "sum", F.when(F.col("rise"), 0).otherwise(1).cast("long"), inclusive=False)],
+                   bucket, nb)
     grouped = (runs.groupBy("id", F.coalesce(F.col("_run"), F.lit(0)).alias("_run"))
                .agg(F.array_sort(F.collect_list(F.struct("seq", "t", "rise"))).alias("_run_rows")))
     alerts = grouped.select("id", F.explode(F.expr(_alert_fold(delay * 1_000_000))).alias("_a"))

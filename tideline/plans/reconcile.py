@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators.running import RunAgg, running_by_seq
+from tideline.operators.running import RunAgg, running, seq_buckets
 from tideline.sources.tables import read_log
 
 ORDER_SIDE, RECEIPT_SIDE = 0, 1
@@ -65,16 +65,16 @@ def walk_pairs(orders: DataFrame, receipts: DataFrame,
     row pairs with ``prev``).
     """
     both = _sides(orders, receipts)
-    tie = [F.col("side")]
+    order = [F.col("seq"), F.col("side")]
+    # Both passes follow the same order, so they share one set of buckets.
+    bucket, nb = seq_buckets(both, "seq", rows_per_bucket)
     prev_row = F.struct("seq", "side", "order_id", "event_time", "pay_channel")
-    step1 = running_by_seq(both, ["tx_id"], [RunAgg("prev", "max", prev_row, inclusive=False),
-                                             RunAgg("idx", "sum", F.lit(1).cast("long"))],
-                           tiebreak=tie, rows_per_bucket=rows_per_bucket)
+    step1 = running(both, ["tx_id"], order, [RunAgg("prev", "max", prev_row, inclusive=False),
+                                              RunAgg("idx", "sum", F.lit(1).cast("long"))], bucket, nb)
     changed = F.col("prev").isNotNull() & (F.col("prev.side") != F.col("side"))
     step1 = step1.withColumn("_changed", changed)
-    step2 = running_by_seq(step1, ["tx_id"],
-                           [RunAgg("_run_start", "max", F.when(~F.col("_changed"), F.col("idx")))],
-                           tiebreak=tie, rows_per_bucket=rows_per_bucket)
+    step2 = running(step1, ["tx_id"], order,
+                    [RunAgg("_run_start", "max", F.when(~F.col("_changed"), F.col("idx")))], bucket, nb)
     paired = F.col("_changed") & (F.pmod(F.col("idx") - F.col("_run_start"), F.lit(2)) == 1)
     return step2.withColumn("paired", paired).drop("_changed", "_run_start")
 
