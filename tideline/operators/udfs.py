@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tideline.session import ship_package
+
 
 def scalar(fn: Callable[..., Any], return_type: DataType | str) -> Callable[..., Column]:
     """Turn a per-value function into a vectorised column function."""
@@ -41,17 +43,20 @@ def scalar(fn: Callable[..., Any], return_type: DataType | str) -> Callable[...,
 
 def filter_with(df: DataFrame, predicate: Callable[..., bool], *cols: str) -> DataFrame:
     """Keep the rows for which the user predicate holds."""
+    ship_package(df.sparkSession)
     return df.filter(scalar(lambda *v: bool(predicate(*v)), "boolean")(*[F.col(c) for c in cols]))
 
 
 def key_with(df: DataFrame, key_fn: Callable[..., Any], return_type: DataType | str, *cols: str,
              name: str = "key") -> DataFrame:
     """Add a computed key column, ready for ``groupBy(name)``."""
+    ship_package(df.sparkSession)
     return df.withColumn(name, scalar(key_fn, return_type)(*[F.col(c) for c in cols]))
 
 
 def flat_map(df: DataFrame, fn: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
     """Apply a function yielding zero or more output rows (dicts) per input row."""
+    ship_package(df.sparkSession)
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,6 +83,7 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], acc: Accumulator, result_
     ``result_schema`` lists the key columns followed by the fields that
     ``acc.result`` returns.
     """
+    ship_package(df.sparkSession)
     keys = list(keys)
     key_types = ", ".join(f"{k} {t}" for k, t in df.select(*keys).dtypes)
 
@@ -114,6 +120,7 @@ def window_apply(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
     Arrow batches and calls ``fn`` once per window, carrying a window that
     spans two batches over to the next. Key columns must not be null.
     """
+    ship_package(df.sparkSession)
     keys = list(keys)
     group = [*keys, "window_start"]
     windowed = df.withColumn("_w", F.window(time_col, size)).select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tideline.operators.udfs import Accumulator, aggregate_with, filter_with, flat_map, key_with, scalar, window_apply
 from tideline.plans.sensors import read_readings
+from tideline.session import ship_package
 from tideline.sources.tables import read_log
 
 # Behaviours of the app marketing log, in their canonical spelling.
@@ -32,6 +33,7 @@ def user_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """App actions with a user mapping (canonical behaviour), a user
     predicate (known behaviours only) and a user key (channel or
     ``"unknown"``)."""
+    ship_package(spark)
     actions = read_log(spark, data_dir, "app_actions")
     mapped = actions.withColumn("behavior", scalar(canonical_behavior, "string")(F.col("behavior")))
     known = filter_with(mapped, lambda b: b in APP_BEHAVIORS, "behavior")

@@ -27,7 +27,7 @@ from tideline.operators.parse import parse_sensor_lines
 from tideline.plans.reconcile import usable_tx_id
 from tideline.plans.traffic import page_views
 from tideline.plans.words import tokenize
-from tideline.session import new_work_dir
+from tideline.session import new_work_dir, ship_package
 from tideline.sources.landing import read_log_stream
 from tideline.streaming.changelog import BATCH, batch_writer, latest_per_key, read_batches, run_available
 
@@ -255,6 +255,7 @@ def start_sensor_alert_stream(feed: DataFrame, out_dir: str, checkpoint: str, de
     when later input moves the watermark past it; deadlines still armed when
     input stops stay pending until more input arrives.
     """
+    ship_package(feed.sparkSession)
     readings = (parse_sensor_lines(feed).select("seq", "arrived", "id", "vc")
                 .withColumn("t", F.unix_micros("arrived")).withWatermark("arrived", "0 seconds"))
     alerts = readings.groupBy("id").applyInPandasWithState(
