@@ -92,3 +92,12 @@ def test_sensor_alert_stream_restart(spark, tmp_path, src):
     # alert the stream did fire must be one the batch job reports.
     assert got <= want
     assert len(want) - len(got) <= len({r[0] for r in want})
+
+
+def test_bounded_order_receipt_stream_is_a_subset(spark, tmp_path, src):
+    def bounded(orders, receipts, out, ck):
+        return jobs.start_order_receipt_stream(orders, receipts, out, ck, bound=(1200, 60))
+    out = run_twice(spark, tmp_path, src, ["order_log", "receipt_log"], bounded)
+    got = {tuple(r) for r in jobs.order_receipt_table(spark, out).collect()}
+    full = {tuple(r) for r in reconcile.order_receipt_match(spark, src).collect()}
+    assert got and {t for t, _ in got} <= {t for t, _ in full}

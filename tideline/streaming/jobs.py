@@ -116,16 +116,32 @@ def unique_visitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- order reconciliation --------------------------------------------------------------
 
 def start_order_receipt_stream(orders: DataFrame, receipts: DataFrame, out_dir: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
-    """Stream-stream inner join on the transaction id, no time bound.
+                               available_now: bool = True,
+                               bound: tuple[int, int] | None = None) -> StreamingQuery:
+    """Stream-stream inner join on the transaction id.
 
     Unmatched rows of both sides wait in the join's state store. Each match
     is written with the order row's seq; the result table keeps, per id, the
     order of its smallest seq (an upsert keyed by tx_id).
+
+    Without ``bound`` there is no time limit and the state grows with the
+    unmatched ids. ``bound = (before, after)`` opts in to a two-sided limit:
+    a receipt matches a payment only from ``before`` seconds earlier to
+    ``after`` seconds later, and event-time watermarks on both sides let
+    Spark drop state older than that.
     """
-    o = orders.filter(usable_tx_id()).select("tx_id", "order_id", F.col("seq").alias("order_seq"))
-    r = receipts.filter(usable_tx_id()).select(F.col("tx_id").alias("r_tx_id"))
-    matches = o.join(r, F.col("tx_id") == F.col("r_tx_id")).select("tx_id", "order_id", "order_seq")
+    o = orders.filter(usable_tx_id()).select("tx_id", "order_id", F.col("seq").alias("order_seq"),
+                                             F.timestamp_seconds("event_time").alias("pay_time"))
+    r = receipts.filter(usable_tx_id()).select(F.col("tx_id").alias("r_tx_id"),
+                                               F.timestamp_seconds("event_time").alias("receipt_time"))
+    condition = F.col("tx_id") == F.col("r_tx_id")
+    if bound is not None:
+        before, after = bound
+        o = o.withWatermark("pay_time", f"{before + after} seconds")
+        r = r.withWatermark("receipt_time", f"{before + after} seconds")
+        condition = condition & F.expr(
+            f"receipt_time BETWEEN pay_time - INTERVAL {before} SECONDS AND pay_time + INTERVAL {after} SECONDS")
+    matches = o.join(r, condition).select("tx_id", "order_id", "order_seq")
     return _start(matches, out_dir, checkpoint, "append", available_now, "order_receipt")
 
 
