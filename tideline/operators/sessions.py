@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.session import materialize
 from tideline.operators.running import RunAgg, running, seq_buckets
 
 SESSION = "session_no"
@@ -31,9 +32,9 @@ def assign_sessions(df: DataFrame, keys: Sequence[str], start: str, end: str,
     order = [F.col(start), *tiebreak]
     prev = running(df, keys, order, [RunAgg("_prev_end", "max", F.col(end), inclusive=False)],
                    bucket, nb)
-    flagged = prev.withColumn(
+    flagged = materialize(prev.withColumn(
         "_opens", F.when(F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")), 1)
-        .otherwise(0).cast("long")).drop("_prev_end")
+        .otherwise(0).cast("long")).drop("_prev_end"))
     numbered = running(flagged, keys, order, [RunAgg(SESSION, "sum", F.col("_opens"))],
                        bucket, nb)
     return numbered.drop("_opens")

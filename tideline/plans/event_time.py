@@ -18,6 +18,7 @@ from tideline.operators.lateness import (LATE, MAX_SO_FAR, ON_TIME, PREV_MAX, TO
 from tideline.operators.running import RunAgg, running, running_by_seq, seq_buckets
 from tideline.operators.sessions import SESSION, assign_sessions
 from tideline.plans.sensors import read_readings
+from tideline.session import materialize
 
 WINDOW = 5          # tumbling event-time window, seconds
 DELAY = 3           # watermark delay (bounded out-of-orderness), seconds
@@ -168,7 +169,7 @@ def lateness_firings(classified: DataFrame, delay: int = DELAY,
 def sensor_lateness_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every firing of 5-second windows with 3 s delay and 3 s lateness."""
     readings = read_readings(spark, data_dir).select("seq", "id", "ts")
-    return lateness_firings(classify_readings(readings))
+    return lateness_firings(materialize(classify_readings(readings)))
 
 
 def sensor_too_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,11 +181,10 @@ def sensor_too_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_sensor_lateness(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the firing log and, as a separate output, the too-late readings."""
     readings = read_readings(spark, data_dir).select("seq", "id", "ts", "vc")
-    classified = classify_readings(readings).persist()
+    classified = materialize(classify_readings(readings))
     lateness_firings(classified).write.mode("overwrite").parquet(f"{out_dir}/firings")
     classified.filter(F.col("class") == TOO_LATE).select("seq", "id", "ts", "vc") \
         .write.mode("overwrite").parquet(f"{out_dir}/too_late")
-    classified.unpersist()
 
 
 # --- timers -------------------------------------------------------------------
@@ -261,7 +261,8 @@ def rising_alerts(readings: DataFrame, delay: int = RISE_FOR,
     bucket, nb = seq_buckets(base, "seq", rows_per_bucket)
     prev = running(base, ["id"], [F.col("seq")], [RunAgg("_prev", "max", F.struct(F.col("seq"), F.col("vc")),
                                                          inclusive=False)], bucket, nb)
-    rises = prev.withColumn("rise", F.col("_prev").isNull() | (F.col("vc") > F.col("_prev.vc"))).drop("_prev")
+    rises = materialize(prev.withColumn("rise", F.col("_prev").isNull() | (F.col("vc") > F.col("_prev.vc")))
+                        .drop("_prev"))
     runs = running(rises, ["id"], [F.col("seq")],
                    [RunAgg("_run", "sum", F.when(F.col("rise"), 0).otherwise(1).cast("long"), inclusive=False)],
                    bucket, nb)

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.running import RunAgg, running, seq_buckets
+from tideline.session import materialize
 from tideline.sources.tables import read_log
 
 ORDER_SIDE, RECEIPT_SIDE = 0, 1
@@ -72,7 +73,7 @@ def walk_pairs(orders: DataFrame, receipts: DataFrame,
     step1 = running(both, ["tx_id"], order, [RunAgg("prev", "max", prev_row, inclusive=False),
                                               RunAgg("idx", "sum", F.lit(1).cast("long"))], bucket, nb)
     changed = F.col("prev").isNotNull() & (F.col("prev.side") != F.col("side"))
-    step1 = step1.withColumn("_changed", changed)
+    step1 = materialize(step1.withColumn("_changed", changed))
     step2 = running(step1, ["tx_id"], order,
                     [RunAgg("_run_start", "max", F.when(~F.col("_changed"), F.col("idx")))], bucket, nb)
     paired = F.col("_changed") & (F.pmod(F.col("idx") - F.col("_run_start"), F.lit(2)) == 1)

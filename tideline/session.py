@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution with skew
 # handling, and Arrow for the few pandas-backed operators.
@@ -82,3 +82,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared checkpoint
+    folder and read it back, cutting the lineage. For intermediate results
+    that several later steps read: they are computed once, survive the loss
+    of an executor (unlike a cache), and are read column-pruned."""
+    path = new_work_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
