@@ -101,3 +101,58 @@ def test_bounded_order_receipt_stream_is_a_subset(spark, tmp_path, src):
     got = {tuple(r) for r in jobs.order_receipt_table(spark, out).collect()}
     full = {tuple(r) for r in reconcile.order_receipt_match(spark, src).collect()}
     assert got and {t for t, _ in got} <= {t for t, _ in full}
+
+
+def land_by_seq(table_dir: str, names: list[str], landings: dict, parts: range, bounds: list[int]) -> None:
+    """Land the rows of each log whose seq falls in the given parts of common
+    seq boundaries, so every micro-batch covers one seq range of all logs."""
+    for name in names:
+        t = pq.read_table(f"{table_dir}/{name}.parquet").sort_by("seq")
+        seqs = t.column("seq").to_pylist()
+        for i in parts:
+            rows = [j for j, s in enumerate(seqs) if bounds[i] <= s < bounds[i + 1]]
+            pq.write_table(t.take(rows), f"{landings[name]}/part-{i:03d}.parquet")
+
+
+def run_by_seq(spark, tmp_path, src, names, start) -> str:
+    import pyarrow.compute as pc
+    lo = min(pc.min(pq.read_table(f"{src}/{n}.parquet", columns=["seq"]).column("seq")).as_py() for n in names)
+    hi = max(pc.max(pq.read_table(f"{src}/{n}.parquet", columns=["seq"]).column("seq")).as_py() for n in names)
+    bounds = [lo + (hi + 1 - lo) * i // CHUNKS for i in range(CHUNKS)] + [hi + 1]
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    landings = {n: tmp_path / f"landing_{n}" for n in names}
+    for p in landings.values():
+        p.mkdir()
+    for parts in (range(0, CHUNKS // 2), range(CHUNKS // 2, CHUNKS)):
+        land_by_seq(src, names, landings, parts, bounds)
+        streams = [read_log_stream(spark, str(landings[n]), n, max_files_per_trigger=1) for n in names]
+        q = start(*streams, out, ck)
+        q.awaitTermination(600)
+        assert q.exception() is None
+    return out
+
+
+def test_sensor_rolling_stream_matches_batch(spark, tmp_path, src):
+    from pyspark.sql import functions as F
+    from tideline.plans import sensors
+    from tideline.streaming import stateful
+    out = run_by_seq(spark, tmp_path, src, ["sensor_feed"], stateful.start_sensor_rolling_stream)
+    got = spark.read.parquet(out).drop("batch_id")
+    same(got.select("seq", "id", "vc", "vc_sum"), sensors.rolling_vc_sum(spark, src))
+    same(got.select("seq", "id", "vc", "vc_max"), sensors.rolling_vc_max(spark, src))
+    same(got.select("seq", "id", "vc", "vc_min"), sensors.rolling_vc_min(spark, src))
+    same(got.select("seq", "id", F.col("first_ts").alias("ts"), "vc_sum"), sensors.rolling_reduce(spark, src))
+    same(got.select("seq", "id", F.col("best_first_seq").alias("best_seq")),
+         sensors.rolling_max_by_first(spark, src).select("seq", "id", "best_seq"))
+    same(got.select("seq", "id", F.col("best_last_seq").alias("best_seq")),
+         sensors.rolling_max_by_last(spark, src).select("seq", "id", "best_seq"))
+    same(got.filter("block_sum IS NOT NULL").select("id", (F.col("k") / 5).cast("long").alias("block"), "block_sum"),
+         event_time.sensor_count_tumbling(spark, src).select("id", "block", F.col("vc_sum").alias("block_sum")))
+    same(got.filter("window_sum IS NOT NULL").select("id", "k", F.col("window_sum").alias("vc_sum")),
+         event_time.sensor_count_sliding(spark, src).select("id", "k", "vc_sum"))
+
+
+def test_match_once_stream_matches_batch(spark, tmp_path, src):
+    from tideline.streaming import stateful
+    out = run_by_seq(spark, tmp_path, src, ["order_log", "receipt_log"], stateful.start_match_once_stream)
+    same(spark.read.parquet(out).drop("batch_id"), reconcile.order_receipt_match_once(spark, src))

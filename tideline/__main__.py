@@ -15,8 +15,9 @@ import inspect
 from tideline.plans import clicks, custom, event_time, marketing, reconcile, sensors, traffic, words
 from tideline.session import build_session
 from tideline.streaming import jobs as streams
+from tideline.streaming import stateful
 
-MODULES = [words, traffic, marketing, clicks, reconcile, sensors, event_time, custom, streams]
+MODULES = [words, traffic, marketing, clicks, reconcile, sensors, event_time, custom, streams, stateful]
 
 # Jobs whose writers also deliver side outputs.
 WRITERS = {
