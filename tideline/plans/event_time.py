@@ -195,12 +195,14 @@ def sensor_event_timers(spark: SparkSession, data_dir: str, after: int = TIMER_A
     that the watermark ``M * 1000 - delay * 1000 - 1`` ms has reached by the
     end of the input. Unreached timers stay pending and emit nothing."""
     readings = read_readings(spark, data_dir)
-    final_max = readings.agg(F.max("ts").alias("_m"))
+    final_max = readings.agg(F.max("ts")).first()[0]
     timers = readings.select("id", (F.col("ts") + F.lit(after)).alias("timer_ts")).distinct()
-    # final_max has exactly one row, so the broadcast is a fixed-size lookup.
-    fired = timers.join(F.broadcast(final_max),
-                        F.col("timer_ts") * 1000 <= F.col("_m") * 1000 - F.lit(delay * 1000 + 1))
-    return fired.select("id", "timer_ts")
+    if final_max is None:
+        return timers.limit(0)
+    # The watermark reached at the end of input, in ms; a timer at T fires
+    # when T * 1000 is at or below it.
+    reached = final_max * 1000 - (delay * 1000 + 1)
+    return timers.filter(F.col("timer_ts") * 1000 <= F.lit(reached))
 
 
 def sensor_processing_timers(spark: SparkSession, data_dir: str, after: int = TIMER_AFTER) -> DataFrame:
