@@ -198,7 +198,7 @@ def sensor_event_timers(spark: SparkSession, data_dir: str, after: int = TIMER_A
     final_max = readings.agg(F.max("ts")).first()[0]
     timers = readings.select("id", (F.col("ts") + F.lit(after)).alias("timer_ts")).distinct()
     if final_max is None:
-        return timers.limit(0)
+        return timers.filter(F.lit(False))
     # The watermark reached at the end of input, in ms; a timer at T fires
     # when T * 1000 is at or below it.
     reached = final_max * 1000 - (delay * 1000 + 1)
