@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from tideline.functions.text import json_of, reading_text
 from tideline.operators.parse import parse_sensor_lines, quarantined, tag_sensor_lines
 from tideline.operators.running import RunAgg, running_by_seq
+from tideline.session import new_work_dir
+from tideline.sinks.local import DERBY_DRIVER, JsonLinesRowWriter, local_derby_url
+from tideline.sinks.writers import append_jdbc, write_rows
 from tideline.sources.tables import read_log
 
 WARN_LEVEL = 5
@@ -272,8 +275,6 @@ def sensor_jdbc_append(spark: SparkSession, data_dir: str, url: str | None = Non
     Without ``url`` (local runs only) a fresh in-process database is used,
     so the read-back holds exactly this run's rows.
     """
-    from tideline.sinks.local import DERBY_DRIVER, local_derby_url
-    from tideline.sinks.writers import append_jdbc
     if url is None:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("pass the JDBC url of the target database")
@@ -292,9 +293,6 @@ def sensor_row_writer(spark: SparkSession, data_dir: str, writer_factory=None,
     The default writer keeps JSON lines in a fresh folder under the session's
     checkpoint folder, which is then read back.
     """
-    from tideline.session import new_work_dir
-    from tideline.sinks.local import JsonLinesRowWriter
-    from tideline.sinks.writers import write_rows
     rows = sensor_jdbc_rows(spark, data_dir)
     if writer_factory is None:
         out_dir = out_dir or new_work_dir(spark, "sensor_row_writer")

@@ -15,15 +15,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tideline.operators.parse import parse_sensor_lines
 from tideline.plans.reconcile import usable_tx_id
-from tideline.session import ship_package
-from tideline.streaming.changelog import batch_writer
+from tideline.session import new_work_dir, ship_package
+from tideline.sources.landing import read_log_stream
+from tideline.streaming.changelog import BATCH, batch_writer, run_available
 
 # Per-reading output of the running sensor stream.
 ROLLING_SCHEMA = ("seq long, id string, ts long, vc int, k long, vc_sum long, vc_max int, vc_min int, "
@@ -133,23 +134,17 @@ def start_match_once_stream(orders: DataFrame, receipts: DataFrame, out_dir: str
     return writer.start()
 
 
-def sensor_rolling_stream(spark, data_dir: str) -> DataFrame:
+def sensor_rolling_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the running-values stream over the landed sensor feed; one row per
     reading with its running values."""
-    from tideline.session import new_work_dir
-    from tideline.sources.landing import read_log_stream
-    from tideline.streaming.changelog import BATCH, run_available
     work = new_work_dir(spark, "sensor_rolling_stream")
     feed = read_log_stream(spark, data_dir, "sensor_feed", only_named_file=True)
     run_available(lambda: start_sensor_rolling_stream(feed, f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out").drop(BATCH)
 
 
-def order_receipt_match_once_stream(spark, data_dir: str) -> DataFrame:
+def order_receipt_match_once_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the match-once pairing stream over both landed logs; the pairs."""
-    from tideline.session import new_work_dir
-    from tideline.sources.landing import read_log_stream
-    from tideline.streaming.changelog import BATCH, run_available
     work = new_work_dir(spark, "match_once_stream")
     orders = read_log_stream(spark, data_dir, "order_log", only_named_file=True)
     receipts = read_log_stream(spark, data_dir, "receipt_log", only_named_file=True)
