@@ -48,3 +48,25 @@ def test_window_function(spark, data_dir):
     df["w"] = df.ts - df.ts % 60
     want = {(i, int(w), len(g), float(statistics.median(g.vc)), g.vc.nunique()) for (i, w), g in df.groupby(["id", "w"])}
     assert got == want
+
+
+def test_keyed_fold_walks_each_key_in_order(spark, data_dir):
+    """A running level sum per sensor through the generic keyed fold."""
+    from pyspark.sql import functions as F
+
+    from tideline.operators.udfs import keyed_fold
+    from tideline.plans import sensors
+
+    def step(key, total, rows):
+        sums = total + rows["vc"].cumsum()
+        return int(sums.iloc[-1]), pd.DataFrame({"seq": rows["seq"], "id": key[0], "vc_sum": sums})
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        readings = sensors.read_readings(spark, data_dir).select("seq", "id", "vc")
+        got = {tuple(r) for r in keyed_fold(readings, ["id"], ["seq"], lambda k: 0, step,
+                                            "seq long, id string, vc_sum long").collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {tuple(r) for r in sensors.rolling_vc_sum(spark, data_dir).select("seq", "id", F.col("vc_sum")).collect()}
+    assert got == want

@@ -12,7 +12,9 @@ user logic that has none. Each keeps the work distributed:
   costs one accumulator per task, not all its rows in one place;
 * window functions receive a key, its window bounds and all rows of that
   window, walked window by window inside ``mapInPandas`` over rows
-  partitioned and sorted by key and window.
+  partitioned and sorted by key and window;
+* keyed folds (ordered stateful logic per key) walk each key's rows in order,
+  chunk by chunk, carrying a state, so a hot key never has to fit in memory.
 """
 
 from __future__ import annotations
@@ -153,3 +155,40 @@ def window_apply(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
             yield pd.concat(apply(carry), ignore_index=True)[names]
 
     return arranged.mapInPandas(run, schema)
+
+
+def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], init: Callable[[tuple], Any],
+               step: Callable[[tuple, Any, pd.DataFrame], tuple[Any, pd.DataFrame]], schema: str) -> DataFrame:
+    """Ordered stateful logic per key: ``step(key, state, rows)`` receives a
+    key's rows in ``order``, chunk by chunk, and returns the new state and
+    the output rows (of ``schema``) for that chunk; ``init(key)`` gives the
+    first state.
+
+    Rows are hash-partitioned by key and sorted within each partition, so a
+    key's rows are contiguous; only one Arrow batch and one state are held
+    at a time, so memory stays bounded even for a key with very many rows.
+    Key columns must not be null.
+    """
+    ship_package(df.sparkSession)
+    keys, order = list(keys), list(order)
+    arranged = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, None
+        for batch in batches:
+            if batch.empty:
+                continue
+            change = (batch[keys] != batch[keys].shift()).any(axis=1)
+            out = []
+            for _, chunk in batch.groupby(change.cumsum(), sort=False):
+                key = tuple(chunk[c].iloc[0] for c in keys)
+                if key != current:
+                    current, state = key, init(key)
+                state, rows = step(key, state, chunk)
+                if rows is not None and len(rows):
+                    out.append(rows)
+            if out:
+                yield pd.concat(out, ignore_index=True)[names]
+
+    return arranged.mapInPandas(run, schema)
