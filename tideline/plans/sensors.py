@@ -268,7 +268,8 @@ SENSOR_FEED_PARSE_SQL = with_readings("SELECT seq, arrived, id, ts, vc FROM sens
 
 
 def sensor_jdbc_append(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "sensor",
-                       batch_size: int = 1000, properties: dict[str, str] | None = None) -> DataFrame:
+                       batch_size: int = 1000, properties: dict[str, str] | None = None,
+                       connections: int | None = None) -> DataFrame:
     """Append every reading as (id, ts, vc) to a relational table in batches
     and return the rows this run appended (read back from the table).
 
@@ -279,7 +280,8 @@ def sensor_jdbc_append(spark: SparkSession, data_dir: str, url: str | None = Non
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("pass the JDBC url of the target database")
         url, properties = local_derby_url(), {"driver": DERBY_DRIVER, **(properties or {})}
-    append_jdbc(sensor_jdbc_rows(spark, data_dir), url, table, batch_size, properties)
+        connections = connections or spark.sparkContext.defaultParallelism
+    append_jdbc(sensor_jdbc_rows(spark, data_dir), url, table, batch_size, properties, connections)
     back = spark.read.jdbc(url, table, properties=properties or {})
     return back.select(F.col("id").cast("string").alias("id"), F.col("ts").cast("long").alias("ts"),
                        F.col("vc").cast("int").alias("vc"))
