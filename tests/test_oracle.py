@@ -46,3 +46,22 @@ CASES = [
 def test_matches_sql(spark, tables_root, folder, job, sql):
     data_dir = f"{tables_root}/{folder}"
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_distinct_estimates_within_ten_percent(spark, tables_root, folder):
+    from pyspark.sql import functions as F
+    data_dir = f"{tables_root}/{folder}"
+    cases = [(traffic.unique_visitors_hourly_approx, traffic.unique_visitors_hourly, "hour_start"),
+             (clicks.ad_unique_clickers_approx, None, "ad_id")]
+    for approx, exact, key in cases:
+        est = approx(spark, data_dir).withColumnRenamed("users", "est")
+        if exact is None:
+            truth = spark.read.parquet(f"{data_dir}/ad_click_log.parquet").groupBy("ad_id").agg(
+                F.count_distinct("user_id").alias("users"))
+        else:
+            truth = exact(spark, data_dir)
+        joined = est.join(truth, est[key].eqNullSafe(truth[key]), "full")
+        assert joined.count() == truth.count() == est.count()
+        worst = joined.select(F.max(F.abs(F.col("est") - F.col("users")) / F.col("users"))).first()[0]
+        assert worst <= 0.1

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.functions.sketches import approx_distinct
 from tideline.functions.time import floor_to
 from tideline.operators.lateness import event_time_disorder
 from tideline.sources.tables import read_log
 
-APPROX_RSD = 0.01
 
 
 def clicks_per_region(clicks: DataFrame, region: str = "city") -> DataFrame:
@@ -35,9 +35,9 @@ def ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_unique_clickers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct clicking users per ad (HyperLogLog++, ~1% RSD)."""
+    """Estimated distinct clicking users per ad, from one HLL sketch per ad."""
     return (read_log(spark, data_dir, "ad_click_log")
-            .groupBy("ad_id").agg(F.approx_count_distinct("user_id", APPROX_RSD).alias("users")))
+            .groupBy("ad_id").agg(approx_distinct("user_id").alias("users")))
 
 
 def classify_late_clicks(clicks: DataFrame, size: int = 3600, delay: int = 300,

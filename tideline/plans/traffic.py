@@ -3,7 +3,8 @@ visitors, totals, running counters, per category and per event-time hour.
 
 A page view is a row whose ``behavior`` is exactly ``"pv"`` (case and spaces
 matter). Totals and per-group counts use partial aggregation, which absorbs
-the crawler account that holds a large share of all rows. Running counters
+the crawler account that holds a large share of all rows; estimated distinct
+counts use mergeable HLL sketches. Running counters
 use the bucketed running operator instead of one table-wide window.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tideline.functions.sketches import approx_distinct
 from tideline.functions.time import hour_start_of_seconds
 from tideline.operators.rebalance import rebalance
 from tideline.operators.running import RunAgg, running_by_seq
@@ -19,12 +21,6 @@ from tideline.sources.tables import read_log
 
 PAGE_VIEW = "pv"
 
-# Relative standard deviation for the approximate distinct counts: about
-# 1%, so a 10% error is ten standard deviations away; 2^14 registers (about
-# 12 KB) per group.
-APPROX_RSD = 0.01
-
-
 def page_views(behavior: DataFrame) -> DataFrame:
     """Rows whose behaviour is exactly ``pv``."""
     return behavior.filter(F.col("behavior") == PAGE_VIEW)
@@ -95,10 +91,9 @@ def unique_visitors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_visitors_hourly_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct visitors per event-time hour (HyperLogLog++, about
-    1% relative standard deviation, fixed small memory per hour)."""
-    return _hourly_visitors(spark, data_dir).groupBy("hour_start").agg(
-        F.approx_count_distinct("user_id", APPROX_RSD).alias("users"))
+    """Estimated distinct visitors per event-time hour, from one HLL sketch
+    per hour (a few KB each, about 0.8% relative error)."""
+    return _hourly_visitors(spark, data_dir).groupBy("hour_start").agg(approx_distinct("user_id").alias("users"))
 
 
 # Reference SQL (DuckDB dialect) stating what the exact jobs return.
