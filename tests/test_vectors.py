@@ -33,6 +33,7 @@ def ordered(df, *cols):
 
 
 def test_tokenize_keeps_leading_and_inner_empty_tokens(spark, log_dir):
+    # Lines with stray spaces and tabs made up for the test.
     d = log_dir("text_lines", [(1, at(0), " a  b  "), (2, at(1), ""), (3, at(2), "  "),
                                (4, at(3), "Be be\tBE")])
     assert ordered(words.tokenize_lines(spark, d), "seq", "pos") == [
@@ -42,6 +43,7 @@ def test_tokenize_keeps_leading_and_inner_empty_tokens(spark, log_dir):
 
 
 def test_parse_is_strict(spark, log_dir):
+    # Malformed sensor lines made up for the test.
     d = sensor_log(log_dir, ["s,1,2,x", "s,1", "s,x,2", "s, 1,2", "", "# c,1,2x", ",1,2", "S,+3,-0",
                              "s,99999999999999999999,1", "s,1,2147483648", "s,1,12.5"])
     got = ordered(sensors.sensor_feed_parse(spark, d).select("seq", "id", "ts", "vc"), "seq")
@@ -131,6 +133,7 @@ def test_rising_alert(spark, log_dir, readings, alerts):
 
 def test_schema_driven_parser_for_other_records(spark, log_dir):
     from tideline.operators.parse import ORDER_FIELDS, tag_delimited
+    # Order lines made up for the test, two of them malformed.
     d = log_dir("text_lines", [(1, at(0), "34729,create,,1558430842"), (2, at(1), "34729,pay,sd76f87d6,1558430844"),
                                (3, at(2), "x,pay,a,1"), (4, at(3), "1,pay")])
     lines = spark.read.parquet(f"{d}/text_lines.parquet")
