@@ -156,3 +156,26 @@ def test_match_once_stream_matches_batch(spark, tmp_path, src):
     from tideline.streaming import stateful
     out = run_by_seq(spark, tmp_path, src, ["order_log", "receipt_log"], stateful.start_match_once_stream)
     same(spark.read.parquet(out).drop("batch_id"), reconcile.order_receipt_match_once(spark, src))
+
+
+@pytest.mark.parametrize("kind", ["tumbling", "sliding"])
+def test_word_window_stream_matches_batch(spark, tmp_path, src, kind):
+    slide = "3 seconds" if kind == "sliding" else None
+    size = "6 seconds" if kind == "sliding" else "5 seconds"
+
+    def start(lines, out, ck):
+        return jobs.start_word_window_stream(lines, out, ck, size=size, slide=slide, lateness="1000 days")
+    out = run_twice(spark, tmp_path, src, ["text_lines"], start)
+    batch = words.word_window_sliding if slide else words.word_window_tumbling
+    same(jobs.word_window_table(spark, out), batch(spark, src))
+
+
+def test_word_session_stream_emits_closed_sessions(spark, tmp_path, src):
+    def start(lines, out, ck):
+        return jobs.start_word_window_stream(lines, out, ck, session_gap="5 seconds")
+    out = run_twice(spark, tmp_path, src, ["text_lines"], start)
+    got = {tuple(r) for r in jobs.word_window_table(spark, out).collect()}
+    want = {tuple(r) for r in words.word_window_session(spark, src).collect()}
+    # Sessions still open when input stops are not emitted in append mode;
+    # every emitted session is final and equals the batch one.
+    assert got and got <= want

@@ -68,6 +68,31 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count_table(spark, out)
 
 
+def start_word_window_stream(lines: DataFrame, out_dir: str, checkpoint: str, size: str = "5 seconds",
+                             slide: str | None = None, session_gap: str | None = None,
+                             lateness: str = "0 seconds", available_now: bool = True) -> StreamingQuery:
+    """Word counts per arrival-time window on a line stream.
+
+    Tumbling (``size``) and sliding (``size``, ``slide``) windows are kept
+    current in update mode. Sessions (``session_gap``) are emitted in append
+    mode once the arrival-time watermark (trailing by ``lateness``) passes
+    their end; the last open sessions wait for later input.
+    """
+    tokens = tokenize(lines.select("seq", "arrived", "line"), keep=("seq", "arrived")) \
+        .withWatermark("arrived", lateness)
+    if session_gap:
+        w, mode = F.session_window("arrived", session_gap), "append"
+    else:
+        w, mode = (F.window("arrived", size, slide) if slide else F.window("arrived", size)), "update"
+    counts = (tokens.groupBy("word", w.alias("w")).agg(F.count(F.lit(1)).alias("n"))
+              .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"))
+    return _start(counts, out_dir, checkpoint, mode, available_now, "word_windows")
+
+
+def word_window_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return latest_per_key(spark, out_dir, ["word", "window_start"], ["window_end", "n"])
+
+
 # --- ad clicks ---------------------------------------------------------------------
 
 def start_ad_clicks_stream(clicks: DataFrame, out_dir: str, checkpoint: str,
