@@ -20,8 +20,10 @@ def rows(data_dir: str, name: str) -> list[dict]:
     table = pq.read_table(f"{data_dir}/{name}.parquet")
     out = table.to_pylist()
     for r in out:
-        if r.get("arrived") is not None:
-            r["arrived_us"] = (r["arrived"] - EPOCH) // timedelta(microseconds=1)
+        a = r.get("arrived")
+        if a is not None:
+            a = a if a.tzinfo is not None else a.replace(tzinfo=timezone.utc)
+            r["arrived_us"] = (a - EPOCH) // timedelta(microseconds=1)
     return sorted(out, key=lambda r: r["seq"])
 
 
