@@ -179,3 +179,31 @@ def test_word_session_stream_emits_closed_sessions(spark, tmp_path, src):
     # Sessions still open when input stops are not emitted in append mode;
     # every emitted session is final and equals the batch one.
     assert got and got <= want
+
+
+@pytest.mark.parametrize("size,slide,gap", [(5, None, None), (6, 3, None), (None, None, 3)])
+def test_native_event_windows_in_one_batch(spark, tmp_path, src, size, slide, gap):
+    """Fed in one micro-batch nothing is behind the watermark, so every
+    window the final watermark has passed is emitted with all its rows."""
+    from pyspark.sql import functions as F
+    feed = read_log_stream(spark, src, "sensor_feed", only_named_file=True)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    q = jobs.start_sensor_event_window_stream(feed, out, ck, size=size or 5, slide=slide, session_gap=gap)
+    q.awaitTermination(600)
+    assert q.exception() is None
+    got = jobs.sensor_event_window_table(spark, out)
+    readings = event_time.read_readings(spark, src)
+    last = readings.agg(F.max("ts")).first()[0]
+    if gap:
+        expected = event_time.sensor_event_sessions(spark, src, gap=gap).select(
+            "id", F.col("session_start").alias("window_start"), F.col("session_end").alias("window_end"),
+            "n", "vc_max")
+    else:
+        tagged = readings.select("id", "ts", "vc", F.explode(F.sequence(
+            F.col("ts") - F.pmod("ts", F.lit(slide or size)) - F.lit(size - (slide or size)),
+            F.col("ts") - F.pmod("ts", F.lit(slide or size)), F.lit(slide or size))).alias("window_start"))
+        expected = (tagged.groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("n"), F.max("vc").alias("vc_max"))
+                    .select("id", "window_start", (F.col("window_start") + size).alias("window_end"), "n", "vc_max"))
+    expected = expected.filter(F.col("window_end") <= F.lit(last - 3))
+    same(got.select("id", "window_start", "window_end", "n", "vc_max"),
+         expected.select("id", "window_start", "window_end", "n", "vc_max"))

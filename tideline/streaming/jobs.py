@@ -252,6 +252,35 @@ def sensor_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_window_table(spark, out)
 
 
+def start_sensor_event_window_stream(feed: DataFrame, out_dir: str, checkpoint: str, size: int = 5,
+                                     slide: int | None = None, session_gap: int | None = None, delay: int = 3,
+                                     available_now: bool = True) -> StreamingQuery:
+    """Readings per sensor and event-time window with Spark's own watermark.
+
+    The watermark trails the largest event time of earlier micro-batches by
+    ``delay`` seconds; each window is emitted once, in append mode, when the
+    watermark passes its end, and rows behind the watermark are dropped.
+    Tumbling (``size``), sliding (``size``, ``slide``) or session
+    (``session_gap``) windows; bounds are reported in epoch seconds.
+    """
+    readings = (parse_sensor_lines(feed).withColumn("event_time", F.timestamp_seconds("ts"))
+                .withWatermark("event_time", f"{delay} seconds"))
+    if session_gap:
+        w = F.session_window("event_time", f"{session_gap} seconds")
+    elif slide:
+        w = F.window("event_time", f"{size} seconds", f"{slide} seconds")
+    else:
+        w = F.window("event_time", f"{size} seconds")
+    counts = (readings.groupBy("id", w.alias("w")).agg(F.count(F.lit(1)).alias("n"), F.max("vc").alias("vc_max"))
+              .select("id", F.unix_seconds("w.start").alias("window_start"),
+                      F.unix_seconds("w.end").alias("window_end"), "n", "vc_max"))
+    return _start(counts, out_dir, checkpoint, "append", available_now, "sensor_event_windows")
+
+
+def sensor_event_window_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, out_dir).drop(BATCH)
+
+
 # --- rising-level alerts -------------------------------------------------------------------------
 
 ALERT_SCHEMA = "id string, alert_at_us long, armed_seq long"
