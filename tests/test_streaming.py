@@ -207,3 +207,18 @@ def test_native_event_windows_in_one_batch(spark, tmp_path, src, size, slide, ga
     expected = expected.filter(F.col("window_end") <= F.lit(last - 3))
     same(got.select("id", "window_start", "window_end", "n", "vc_max"),
          expected.select("id", "window_start", "window_end", "n", "vc_max"))
+
+
+def test_event_timer_stream_fires_like_batch(spark, tmp_path, src):
+    from pyspark.sql import functions as F
+    from tideline.streaming import timers
+    out = run_by_seq(spark, tmp_path, src, ["sensor_feed"], timers.start_sensor_timer_stream)
+    rows = spark.read.parquet(out)
+    passed = rows.filter(F.col("kind") == "reading").select("seq", "id", "ts", "vc")
+    same(passed, event_time.read_readings(spark, src).select("seq", "id", "ts", "vc"))
+    fired = {tuple(r) for r in rows.filter(F.col("kind") == "timer").select("id", "timer_ts").collect()}
+    batch = {tuple(r) for r in event_time.sensor_event_timers(spark, src).collect()}
+    # The stream's watermark only counts earlier micro-batches, so it may
+    # still hold back timers the batch job fires; none fires twice or early.
+    assert fired and fired <= batch
+    assert rows.filter(F.col("kind") == "timer").count() == len(fired)

@@ -61,14 +61,23 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers, as ``--py-files``
-    would: the package is zipped once per application and added with
-    ``addPyFile``, which distributes it to every executor."""
+    """Make this package's functions usable in the Python workers.
+
+    The package is zipped once per application and added with
+    ``addPyFile``, as ``--py-files`` would, so every executor can import it;
+    and its functions and classes are serialized by value, so Python
+    processes that do not see added files (the runner that drives stateful
+    stream processors) need no import of it either.
+    """
     import os
     import zipfile
 
+    from pyspark import cloudpickle
+
     import tideline
 
+    cloudpickle.register_pickle_by_value(tideline)
+
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
