@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.sketches import approx_distinct
-from tideline.functions.time import floor_to
+from tideline.functions.time import exact_div, floor_to
 from tideline.operators.lateness import event_time_disorder
 from tideline.sources.tables import read_log
 
@@ -101,7 +101,7 @@ def click_blacklist(clicks: DataFrame, limit: int = BLACKLIST_CLICKS) -> DataFra
     """(user, ad, UTC day) triples with more than ``limit`` clicks: the
     candidates for a click-fraud blacklist. Counting is a partial aggregate,
     so a click bot's burst is combined before the shuffle."""
-    day = F.to_date(F.timestamp_seconds(floor_to(F.col("ts"), 86400)))
+    day = F.date_from_unix_date(exact_div(F.col("ts"), 86400).cast("int"))
     counts = (clicks.filter(F.col("ad_id").isNotNull())
               .groupBy("user_id", "ad_id", day.alias("day")).agg(F.count(F.lit(1)).alias("n")))
     return counts.filter(F.col("n") > limit)
