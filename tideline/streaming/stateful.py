@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,38 +36,58 @@ ROLLING_STATE = ("k long, vc_sum long, vc_max int, vc_min int, first_ts long, "
 
 
 def _rolling_step(block: int, window: int, slide: int):
-    """Fold one sensor's new readings into its running state."""
+    """Fold one sensor's new readings into its running state, vectorised over
+    the micro-batch: cumulative sums, maxima and minima continue from the
+    state, the highest reading is forward-filled from the rows that set a new
+    maximum, and window sums come from a prefix sum over the carried last
+    readings followed by the new ones."""
+    keep = max(block, window)
+    columns = [c.split(" ")[0] for c in ROLLING_SCHEMA.split(", ")]
 
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(frames)).sort_values("seq")
+        seq = rows["seq"].to_numpy(dtype="int64")
+        ts = rows["ts"].to_numpy(dtype="int64")
+        vc = rows["vc"].to_numpy(dtype="int64")
         if state.exists:
-            (k, total, top, low, first_ts, bf_vc, bf_seq, bl_vc, bl_seq, block_total, recent) = state.get
-            recent = list(recent)
+            k0, total0, top0, low0, first_ts, bf_vc, bf_seq, bl_vc, bl_seq, _, recent = state.get
+            recent = [int(v) for v in recent]
         else:
-            k, total, top, low, first_ts = 0, 0, None, None, None
+            k0, total0, top0, low0, first_ts = 0, 0, None, None, int(ts[0])
             bf_vc = bf_seq = bl_vc = bl_seq = None
-            block_total, recent = 0, []
-        out = []
-        for seq, ts, vc in zip(rows["seq"], rows["ts"], rows["vc"]):
-            seq, ts, vc = int(seq), int(ts), int(vc)
-            k += 1
-            total += vc
-            top = vc if top is None else max(top, vc)
-            low = vc if low is None else min(low, vc)
-            first_ts = ts if first_ts is None else first_ts
-            if bf_vc is None or vc > bf_vc:
-                bf_vc, bf_seq = vc, seq
-            if bl_vc is None or vc >= bl_vc:
-                bl_vc, bl_seq = vc, seq
-            block_total += vc
-            recent = (recent + [vc])[-window:]
-            block_sum = block_total if k % block == 0 else None
-            if k % block == 0:
-                block_total = 0
-            window_sum = sum(recent) if k % slide == 0 else None
-            out.append((seq, key[0], ts, vc, k, total, top, low, first_ts, bf_seq, bl_seq, block_sum, window_sum))
-        state.update((k, total, top, low, first_ts, bf_vc, bf_seq, bl_vc, bl_seq, block_total, recent))
-        yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in ROLLING_SCHEMA.split(", ")])
+            recent = []
+        n = len(vc)
+        k = k0 + np.arange(1, n + 1, dtype="int64")
+        total = total0 + np.cumsum(vc)
+        top = np.maximum.accumulate(vc if top0 is None else vc.clip(min=top0))
+        low = np.minimum.accumulate(vc if low0 is None else vc.clip(max=low0))
+        # Highest level before each row (state included), to find new maxima.
+        before = np.concatenate([[bf_vc if bf_vc is not None else np.iinfo("int64").min], top[:-1]])
+        first_best = pd.Series(np.where(vc > before, seq, np.nan)).ffill()
+        last_best = pd.Series(np.where(vc >= before, seq, np.nan)).ffill()
+        if bf_seq is not None:
+            first_best, last_best = first_best.fillna(bf_seq), last_best.fillna(bl_seq)
+        # Prefix sums over the carried readings and the new ones.
+        values = np.concatenate([np.array(recent, dtype="int64"), vc])
+        prefix = np.concatenate([[0], np.cumsum(values)])
+        pos = len(recent) + np.arange(1, n + 1)
+
+        def last_sum(length: int) -> np.ndarray:
+            start = np.maximum(pos - np.minimum(k, length), 0)
+            return prefix[pos] - prefix[start]
+
+        block_sum = np.where(k % block == 0, last_sum(block), np.nan)
+        window_sum = np.where(k % slide == 0, last_sum(window), np.nan)
+        out = pd.DataFrame({
+            "seq": seq, "id": key[0], "ts": ts, "vc": vc.astype("int32"), "k": k, "vc_sum": total,
+            "vc_max": top.astype("int32"), "vc_min": low.astype("int32"), "first_ts": first_ts,
+            "best_first_seq": first_best.astype("int64").to_numpy(), "best_last_seq": last_best.astype("int64").to_numpy(),
+            "block_sum": pd.array(block_sum, dtype="Int64"), "window_sum": pd.array(window_sum, dtype="Int64")})
+        best_first_vc = int(top[-1])
+        state.update((int(k[-1]), int(total[-1]), int(top[-1]), int(low[-1]), int(first_ts), best_first_vc,
+                      int(first_best.iloc[-1]), best_first_vc, int(last_best.iloc[-1]), 0,
+                      [int(v) for v in values[-keep:]]))
+        yield out[columns]
 
     return step
 
