@@ -1,4 +1,4 @@
-"""Sequential reference models: plain Python walks over the rows in arrival
+"""Sequential models: plain Python walks over the rows in arrival
 order, written for clarity, not speed. The Spark jobs must agree with them."""
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ next batch needs. The state is checkpointed with the query, so a restarted
 stream continues each key where it stopped.
 
 Rows of one key must arrive in ``seq`` order across micro-batches, which
-holds when files land in arrival order (the landing folder's contract).
+holds when files land in the folder in arrival order.
 """
 
 from __future__ import annotations
