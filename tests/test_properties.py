@@ -16,7 +16,7 @@ from tideline.plans import event_time, reconcile
 from tideline.schemas import LOG_SCHEMAS
 
 T0 = datetime(2026, 11, 2, tzinfo=timezone.utc)
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
 @pytest.fixture(autouse=True)
