@@ -222,3 +222,18 @@ def test_event_timer_stream_fires_like_batch(spark, tmp_path, src):
     # still hold back timers the batch job fires; none fires twice or early.
     assert fired and fired <= batch
     assert rows.filter(F.col("kind") == "timer").count() == len(fired)
+
+
+def test_word_count_over_plain_text_files(spark, tmp_path, src):
+    """Text files streamed line by line give the same counts as the log."""
+    from tideline.sources.landing import read_text_stream
+    landing = tmp_path / "text"
+    landing.mkdir()
+    lines = [r["line"] for r in pq.read_table(f"{src}/text_lines.parquet").to_pylist()]
+    with open(landing / "part-0.txt", "w", encoding="utf-8", newline="\n") as fh:
+        fh.write("\n".join(line.replace("\n", " ") for line in lines) + "\n")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    q = jobs.start_word_count_stream(read_text_stream(spark, str(landing)), out, ck)
+    q.awaitTermination(600)
+    assert q.exception() is None
+    same(jobs.word_count_table(spark, out), words.word_count_batch(spark, src))

@@ -51,8 +51,10 @@ def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 def start_word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Word counts kept current per word (update mode)."""
-    counts = tokenize(lines.select("seq", "line")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    """Word counts kept current per word (update mode). ``lines`` is a line
+    log (``line`` column) or a plain text stream (``value`` column)."""
+    line_col = "line" if "line" in lines.columns else "value"
+    counts = tokenize(lines, line_col=line_col, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, out_dir, checkpoint, "update", available_now, "word_count")
 
 
