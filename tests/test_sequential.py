@@ -95,3 +95,14 @@ def test_match_once_pending_latency(spark, data_dir):
     assert as_set(reconcile.payment_latency(spark, data_dir)) == {
         (*p[:4], p[5], p[6], p[6] - p[5]) for p in pairs}
     assert as_set(reconcile.order_receipt_pending(spark, data_dir)) == pending
+
+
+def test_rising_alert_long_runs_walked_in_chunks(spark, data_dir):
+    """With a collect limit of 2 readings most runs take the chunked walk."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        readings = event_time.read_readings(spark, data_dir)
+        got = as_set(event_time.rising_alerts(readings, collect_limit=2))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == models.rising_alerts(data_dir)

@@ -158,11 +158,13 @@ def window_apply(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
 
 
 def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], init: Callable[[tuple], Any],
-               step: Callable[[tuple, Any, pd.DataFrame], tuple[Any, pd.DataFrame]], schema: str) -> DataFrame:
+               step: Callable[[tuple, Any, pd.DataFrame], tuple[Any, pd.DataFrame]], schema: str,
+               finish: Callable[[tuple, Any], pd.DataFrame | None] | None = None) -> DataFrame:
     """Ordered stateful logic per key: ``step(key, state, rows)`` receives a
     key's rows in ``order``, chunk by chunk, and returns the new state and
     the output rows (of ``schema``) for that chunk; ``init(key)`` gives the
-    first state.
+    first state and ``finish(key, state)``, if given, the rows to emit after
+    the key's last row.
 
     Rows are hash-partitioned by key and sorted within each partition, so a
     key's rows are contiguous; only one Arrow batch and one state are held
@@ -184,11 +186,17 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], init: C
             for _, chunk in batch.groupby(change.cumsum(), sort=False):
                 key = tuple(chunk[c].iloc[0] for c in keys)
                 if key != current:
+                    if current is not None and finish is not None:
+                        out.append(finish(current, state))
                     current, state = key, init(key)
                 state, rows = step(key, state, chunk)
-                if rows is not None and len(rows):
-                    out.append(rows)
+                out.append(rows)
+            out = [o for o in out if o is not None and len(o)]
             if out:
                 yield pd.concat(out, ignore_index=True)[names]
+        if current is not None and finish is not None:
+            last = finish(current, state)
+            if last is not None and len(last):
+                yield last[names]
 
     return arranged.mapInPandas(run, schema)

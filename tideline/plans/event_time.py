@@ -9,7 +9,8 @@ maxima and per-sensor orderings go through the bucketed running operator.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.time import floor_to
@@ -17,6 +18,7 @@ from tideline.operators.lateness import (LATE, MAX_SO_FAR, ON_TIME, PREV_MAX, TO
                                          first_seq_reaching, lateness_class, watermark_ms)
 from tideline.operators.running import RunAgg, running, running_by_seq, seq_buckets
 from tideline.operators.sessions import SESSION, assign_sessions
+from tideline.operators.udfs import keyed_fold
 from tideline.plans.sensors import read_readings
 from tideline.session import materialize
 
@@ -248,15 +250,52 @@ def _alert_fold(delay_us: int) -> str:
     return f"aggregate(_run_rows, {_FOLD_STATE}, {step}, {finish})"
 
 
-def rising_alerts(readings: DataFrame, delay: int = RISE_FOR,
-                  rows_per_bucket: int | None = None) -> DataFrame:
+# Rising runs up to this many readings are folded in the JVM from one
+# collected array; longer runs are walked in bounded-memory chunks.
+RUN_COLLECT_LIMIT = 10_000
+
+_LONG_RUN_ALERTS = "id string, _run long, alert_at long, armed_seq long"
+
+
+def _alert_step(delay_us: int):
+    """Step of the chunked walk over one long rising run: the same rules as
+    the JVM fold; the state is (deadline, arming seq)."""
+
+    def step(key: tuple, state: tuple, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
+        deadline, armed = state
+        out = []
+        for seq, t, rise in zip(rows["seq"], rows["t"], rows["rise"]):
+            if deadline is not None and deadline <= t:
+                out.append((key[0], key[1], deadline, armed))
+                deadline = armed = None
+            if not rise:
+                deadline = armed = None
+            elif deadline is None:
+                deadline, armed = int(t) + delay_us, int(seq)
+        return (deadline, armed), pd.DataFrame(out, columns=["id", "_run", "alert_at", "armed_seq"])
+
+    return step
+
+
+def _alert_finish(key: tuple, state: tuple) -> pd.DataFrame:
+    """A deadline still armed after the run's last reading fires."""
+    deadline, armed = state
+    rows = [(key[0], key[1], deadline, armed)] if deadline is not None else []
+    return pd.DataFrame(rows, columns=["id", "_run", "alert_at", "armed_seq"])
+
+
+def rising_alerts(readings: DataFrame, delay: int = RISE_FOR, rows_per_bucket: int | None = None,
+                  collect_limit: int = RUN_COLLECT_LIMIT) -> DataFrame:
     """Alerts (id, alert_at, armed_seq) for levels rising for ``delay`` seconds
     of arrival time, per sensor.
 
     A reading is a rise when it is the sensor's first or exceeds the previous
     level. Every non-rise disarms, so the state restarts after each one: the
     readings are cut into runs of rises (each with the non-rise that ends it)
-    and each run, short by construction, is folded on its own.
+    and each run is folded on its own. Runs up to ``collect_limit`` readings
+    (all runs of real levels, which rise strictly) are folded in the JVM from
+    one array; longer runs are walked in order, chunk by chunk, so no run is
+    ever held whole in memory.
     """
     base = readings.select("seq", "id", "vc", F.unix_micros("arrived").alias("t"))
     # Both passes follow seq, so they share one set of buckets.
@@ -268,11 +307,17 @@ def rising_alerts(readings: DataFrame, delay: int = RISE_FOR,
     runs = running(rises, ["id"], [F.col("seq")],
                    [RunAgg("_run", "sum", F.when(F.col("rise"), 0).otherwise(1).cast("long"), inclusive=False)],
                    bucket, nb)
-    grouped = (runs.groupBy("id", F.coalesce(F.col("_run"), F.lit(0)).alias("_run"))
-               .agg(F.array_sort(F.collect_list(F.struct("seq", "t", "rise"))).alias("_run_rows")))
-    alerts = grouped.select("id", F.explode(F.expr(_alert_fold(delay * 1_000_000))).alias("_a"))
-    return alerts.select("id", F.timestamp_micros(F.col("_a.at")).alias("alert_at"),
-                         F.col("_a.armed").alias("armed_seq"))
+    runs = (runs.withColumn("_run", F.coalesce(F.col("_run"), F.lit(0)))
+            .withColumn("_len", F.count(F.lit(1)).over(Window.partitionBy("id", "_run"))))
+    short = (runs.filter(F.col("_len") <= collect_limit).groupBy("id", "_run")
+             .agg(F.array_sort(F.collect_list(F.struct("seq", "t", "rise"))).alias("_run_rows"))
+             .select("id", F.explode(F.expr(_alert_fold(delay * 1_000_000))).alias("_a"))
+             .select("id", F.col("_a.at").alias("alert_at"), F.col("_a.armed").alias("armed_seq")))
+    long = keyed_fold(runs.filter(F.col("_len") > collect_limit).select("id", "_run", "seq", "t", "rise"),
+                      ["id", "_run"], ["seq"], lambda key: (None, None), _alert_step(delay * 1_000_000),
+                      _LONG_RUN_ALERTS, finish=_alert_finish)
+    alerts = short.unionByName(long.drop("_run"))
+    return alerts.select("id", F.timestamp_micros("alert_at").alias("alert_at"), "armed_seq")
 
 
 def sensor_rising_alert(spark: SparkSession, data_dir: str) -> DataFrame:
