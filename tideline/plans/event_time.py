@@ -293,9 +293,10 @@ def rising_alerts(readings: DataFrame, delay: int = RISE_FOR, rows_per_bucket: i
     level. Every non-rise disarms, so the state restarts after each one: the
     readings are cut into runs of rises (each with the non-rise that ends it)
     and each run is folded on its own. Runs up to ``collect_limit`` readings
-    (all runs of real levels, which rise strictly) are folded in the JVM from
-    one array; longer runs are walked in order, chunk by chunk, so no run is
-    ever held whole in memory.
+    are folded in the JVM from one array; longer runs are walked in order,
+    chunk by chunk, so no run is ever held whole in memory. Levels rise
+    strictly within a run, so when the range of levels is below the limit
+    (as for real water levels) no run can be long and only the JVM fold runs.
     """
     base = readings.select("seq", "id", "vc", F.unix_micros("arrived").alias("t"))
     # Both passes follow seq, so they share one set of buckets.
@@ -307,12 +308,15 @@ def rising_alerts(readings: DataFrame, delay: int = RISE_FOR, rows_per_bucket: i
     runs = running(rises, ["id"], [F.col("seq")],
                    [RunAgg("_run", "sum", F.when(F.col("rise"), 0).otherwise(1).cast("long"), inclusive=False)],
                    bucket, nb)
-    runs = (runs.withColumn("_run", F.coalesce(F.col("_run"), F.lit(0)))
-            .withColumn("_len", F.count(F.lit(1)).over(Window.partitionBy("id", "_run"))))
-    short = (runs.filter(F.col("_len") <= collect_limit).groupBy("id", "_run")
-             .agg(F.array_sort(F.collect_list(F.struct("seq", "t", "rise"))).alias("_run_rows"))
-             .select("id", F.explode(F.expr(_alert_fold(delay * 1_000_000))).alias("_a"))
-             .select("id", F.col("_a.at").alias("alert_at"), F.col("_a.armed").alias("armed_seq")))
+    runs = runs.withColumn("_run", F.coalesce(F.col("_run"), F.lit(0)))
+    # Levels rise strictly within a run, so a run holds at most
+    # (highest level - lowest level + 1) rises and the reading that ends it.
+    spread = rises.agg(F.max("vc").cast("long") - F.min("vc").cast("long")).first()[0]
+    if spread is None or spread + 2 <= collect_limit:
+        return _fold_runs(runs, delay).select(
+            "id", F.timestamp_micros("alert_at").alias("alert_at"), "armed_seq")
+    runs = runs.withColumn("_len", F.count(F.lit(1)).over(Window.partitionBy("id", "_run")))
+    short = _fold_runs(runs.filter(F.col("_len") <= collect_limit), delay)
     long = keyed_fold(runs.filter(F.col("_len") > collect_limit).select("id", "_run", "seq", "t", "rise"),
                       ["id", "_run"], ["seq"], lambda key: (None, None), _alert_step(delay * 1_000_000),
                       _LONG_RUN_ALERTS, finish=_alert_finish)
@@ -320,6 +324,14 @@ def rising_alerts(readings: DataFrame, delay: int = RISE_FOR, rows_per_bucket: i
     return alerts.select("id", F.timestamp_micros("alert_at").alias("alert_at"), "armed_seq")
 
 
+def _fold_runs(runs: DataFrame, delay: int) -> DataFrame:
+    """Fold each collected run in the JVM: (id, alert_at in µs, armed_seq)."""
+    return (runs.groupBy("id", "_run")
+            .agg(F.array_sort(F.collect_list(F.struct("seq", "t", "rise"))).alias("_run_rows"))
+            .select("id", F.explode(F.expr(_alert_fold(delay * 1_000_000))).alias("_a"))
+            .select("id", F.col("_a.at").alias("alert_at"), F.col("_a.armed").alias("armed_seq")))
+
+
 def sensor_rising_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising-level alerts per sensor (5 s of arrival time)."""
     return rising_alerts(read_readings(spark, data_dir))
