@@ -112,10 +112,11 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], acc: Accumulator, result_
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
-                 fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame],
+                 fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], Any],
                  schema: str) -> DataFrame:
     """Run ``fn(key, window_start, window_end, rows)`` over every key and
-    tumbling window of ``time_col``; ``fn`` returns rows of ``schema``.
+    tumbling window of ``time_col``; ``fn`` returns the window's output rows
+    of ``schema`` as a dict (one row), a list of dicts or a DataFrame.
 
     Rows are hash-partitioned by (key, window) and sorted within each
     partition, so every window is a contiguous run; each task walks its
@@ -131,12 +132,20 @@ def window_apply(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
 
     def apply(rows: pd.DataFrame) -> list[pd.DataFrame]:
-        out = []
+        frames, records = [], []
         for _, g in rows.groupby(group, sort=False):
             key = tuple(g[c].iloc[0] for c in keys)
-            out.append(fn(key, g["window_start"].iloc[0], g["window_end"].iloc[0],
-                          g.drop(columns=["window_start", "window_end"])))
-        return out
+            result = fn(key, g["window_start"].iloc[0], g["window_end"].iloc[0],
+                        g.drop(columns=["window_start", "window_end"]))
+            if isinstance(result, dict):
+                records.append(result)
+            elif isinstance(result, list):
+                records.extend(result)
+            elif result is not None:
+                frames.append(result)
+        if records:
+            frames.append(pd.DataFrame(records, columns=names))
+        return frames
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None

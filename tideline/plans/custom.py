@@ -75,11 +75,11 @@ def user_aggregate_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_with(readings, ["id"], LEVEL_STATS, "id string, n long, mean_vc double, range_vc long")
 
 
-def level_profile(key: tuple, start, end, rows: pd.DataFrame) -> pd.DataFrame:
+def level_profile(key: tuple, start, end, rows: pd.DataFrame) -> dict:
     """User window function: readings, median and distinct levels of a window."""
-    return pd.DataFrame([{"id": key[0], "window_start": start, "window_end": end, "n": len(rows),
-                          "median_vc": float(statistics.median(rows["vc"])),
-                          "distinct_vc": int(rows["vc"].nunique())}])
+    levels = rows["vc"].tolist()
+    return {"id": key[0], "window_start": start, "window_end": end, "n": len(levels),
+            "median_vc": float(statistics.median(levels)), "distinct_vc": len(set(levels))}
 
 
 def user_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
