@@ -12,6 +12,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from tideline.plans import clicks, custom, event_time, marketing, reconcile, sensors, traffic, words
 from tideline.session import build_session
 from tideline.streaming import jobs as streams
@@ -62,12 +64,14 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job}")
     if not (args.data_dir and args.out):
         parser.error("--data-dir and --out are required")
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session(f"tideline-{args.job}", master=args.master)
     if args.job in WRITERS:
         WRITERS[args.job](spark, args.data_dir, args.out)
     else:
         available[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.out)
-    spark.stop()
+    if not already_running:
+        spark.stop()
 
 
 if __name__ == "__main__":
