@@ -127,6 +127,13 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     """
     keys = list(keys)
     base_cols = df.columns
+    if n_buckets == 1:
+        # One bucket: nothing comes before it, so there is no carry to join.
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        frames = {True: whole.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+                  False: whole.rowsBetween(Window.unboundedPreceding, -1)}
+        return df.select(*[F.col(c) for c in base_cols],
+                         *[_AGG[a.fn](a.expr).over(frames[a.inclusive]).alias(a.name) for a in aggs])
     data = df.withColumn(_BUCKET, bucket)
 
     partial = data.groupBy(*keys, _BUCKET).agg(
