@@ -1,0 +1,31 @@
+"""Seeded generators: the same seed gives the same rows, values stay in
+their ranges, and generation runs in parallel partitions."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from tideline.sources import generators
+
+
+def test_sensor_generator_is_seeded_and_bounded(spark):
+    a = generators.sensor_readings(spark, 5000, seed=7, partitions=4)
+    b = generators.sensor_readings(spark, 5000, seed=7, partitions=2)
+    c = generators.sensor_readings(spark, 5000, seed=8, partitions=4)
+    assert a.rdd.getNumPartitions() == 4
+    rows_a = sorted(map(tuple, a.collect()))
+    assert rows_a == sorted(map(tuple, b.collect())) and rows_a != sorted(map(tuple, c.collect()))
+    stats = a.agg(F.countDistinct("id"), F.min("vc"), F.max("vc"), F.countDistinct("seq")).first()
+    assert stats[0] == 100 and stats[1] >= 0 and stats[2] <= 999 and stats[3] == 5000
+
+
+def test_marketing_generator_covers_channels_and_actions(spark):
+    df = generators.marketing_actions(spark, 4000, seed=1, users=50)
+    assert {r.channel for r in df.select("channel").distinct().collect()} == set(generators.CHANNELS)
+    assert {r.behavior for r in df.select("behavior").distinct().collect()} == set(generators.APP_ACTIONS)
+    assert df.agg(F.max("user_id")).first()[0] < 50
+
+
+def test_inline_table(spark):
+    df = generators.inline_table(spark, [(1, "a"), (2, "漢")], "n int, s string")
+    assert [tuple(r) for r in df.orderBy("n").collect()] == [(1, "a"), (2, "漢")]
