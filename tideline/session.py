@@ -63,34 +63,18 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package's functions usable in the Python workers.
 
-    The package is zipped once per application and added with
-    ``addPyFile``, as ``--py-files`` would, so every executor can import it;
-    and its functions and classes are serialized by value, so Python
-    processes that do not see added files (the runner that drives stateful
-    stream processors) need no import of it either.
+    Its functions and classes are serialized by value (code included), so
+    executors and the Python processes that drive stateful stream
+    processors run them without importing the package or receiving files.
     """
-    import os
-    import zipfile
-
     from pyspark import cloudpickle
 
     import tideline
 
-    cloudpickle.register_pickle_by_value(tideline)
-
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if spark.sparkContext.applicationId in _SHIPPED:
         return
-    package_dir = os.path.dirname(os.path.abspath(tideline.__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="tideline-pkg-"), "tideline.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    cloudpickle.register_pickle_by_value(tideline)
+    _SHIPPED.add(spark.sparkContext.applicationId)
 
 
 def materialize(df: DataFrame) -> DataFrame:
