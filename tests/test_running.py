@@ -50,3 +50,34 @@ def test_buckets_stay_balanced_with_outliers(spark):
     assert nb >= 20 and max(sizes.values()) <= 3000
     ordered = [r[0] for r in df.orderBy("seq").select(bucket).collect()]
     assert ordered == sorted(ordered)
+
+
+def test_running_property(spark):
+    """Random rows, one hot key, random bucket sizes and partition counts."""
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    rows_strategy = st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(-20, 20)),
+                             min_size=1, max_size=60)
+
+    @settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+    @given(rows=rows_strategy, bucket_rows=st.integers(1, 15), partitions=st.integers(1, 5))
+    def check(rows, bucket_rows, partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        data = [(i * 10 + 3, k, v) for i, (k, v) in enumerate(rows)]
+        got = running_by_seq(frame(spark, data), ["k"], [
+            RunAgg("s", "sum", F.col("v")), RunAgg("mx", "max", F.col("v")),
+            RunAgg("prev", "max", F.struct(F.col("seq"), F.col("v")), inclusive=False)],
+            rows_per_bucket=bucket_rows).toPandas().sort_values("seq")
+        pdf = pd.DataFrame(data, columns=["seq", "k", "v"])
+        g = pdf.groupby("k").v
+        assert got["s"].tolist() == g.cumsum().tolist()
+        assert got["mx"].tolist() == g.cummax().tolist()
+        prev = [None if p is None else p["v"] for p in got["prev"]]
+        assert prev == [None if pd.isna(x) else int(x) for x in g.shift(1).tolist()]
+
+    partitions_before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        check()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions_before)
