@@ -70,3 +70,16 @@ def test_keyed_fold_walks_each_key_in_order(spark, data_dir):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     want = {tuple(r) for r in sensors.rolling_vc_sum(spark, data_dir).select("seq", "id", F.col("vc_sum")).collect()}
     assert got == want
+
+
+def test_row_and_batch_accumulators_agree(spark, data_dir):
+    """The same accumulator folded row by row and batch by batch."""
+    from dataclasses import replace
+
+    from tideline.operators.udfs import aggregate_with
+    from tideline.plans import sensors
+    readings = sensors.read_readings(spark, data_dir).select("id", "vc")
+    schema = "id string, n long, mean_vc double, range_vc long"
+    by_row = aggregate_with(readings, ["id"], replace(custom.LEVEL_STATS, add_batch=None), schema)
+    by_batch = aggregate_with(readings, ["id"], custom.LEVEL_STATS, schema)
+    assert {tuple(r) for r in by_row.collect()} == {tuple(r) for r in by_batch.collect()}

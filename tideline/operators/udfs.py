@@ -71,12 +71,15 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterator[dict]], schema: str) -
 
 @dataclass(frozen=True)
 class Accumulator:
-    """A mergeable user aggregate."""
+    """A mergeable user aggregate. ``add`` folds one row (a dict) into the
+    accumulator; the optional ``add_batch`` folds a pandas frame of one key's
+    rows at once and, when given, is used instead of ``add``."""
 
     create: Callable[[], Any]
     add: Callable[[Any, dict], Any]
     merge: Callable[[Any, Any], Any]
     result: Callable[[Any], dict]
+    add_batch: Callable[[Any, pd.DataFrame], Any] | None = None
 
 
 def aggregate_with(df: DataFrame, keys: Sequence[str], acc: Accumulator, result_schema: str) -> DataFrame:
@@ -92,6 +95,11 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], acc: Accumulator, result_
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         states: dict[tuple, Any] = {}
         for batch in batches:
+            if acc.add_batch is not None:
+                for k, rows in batch.groupby(keys, sort=False, dropna=False):
+                    k = k if isinstance(k, tuple) else (k,)
+                    states[k] = acc.add_batch(states[k] if k in states else acc.create(), rows)
+                continue
             for rec in batch.to_dict("records"):
                 k = tuple(rec[c] for c in keys)
                 states[k] = acc.add(states[k] if k in states else acc.create(), rec)

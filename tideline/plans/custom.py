@@ -65,6 +65,9 @@ LEVEL_STATS = Accumulator(
                         b[3] if a[3] is None else (a[3] if b[3] is None else max(a[3], b[3]))),
     result=lambda a: {"n": a[0], "mean_vc": a[1] / a[0] if a[0] else None,
                       "range_vc": (a[3] - a[2]) if a[0] else None},
+    add_batch=lambda a, rows: (a[0] + len(rows), a[1] + int(rows["vc"].sum()),
+                               int(rows["vc"].min()) if a[2] is None else min(a[2], int(rows["vc"].min())),
+                               int(rows["vc"].max()) if a[3] is None else max(a[3], int(rows["vc"].max()))),
 )
 
 
