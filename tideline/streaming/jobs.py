@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -200,15 +201,16 @@ def _window_batch(out_dir: str, size: int, delay: int, lateness: int):
             try:
                 marks = spark.read.parquet(f"{out_dir}/high_water").filter(F.col(BATCH) < batch_id)
                 prior = marks.agg(F.max("max_ts")).first()[0]
-            except Exception:
-                prior = None
-        tagged = event_time_disorder(batch.select("seq", "id", "ts", "vc"))
+            except AnalysisException:
+                prior = None  # no earlier batch has written a high-water mark yet
+        # The micro-batch is read once and reused for sizing and all writes.
+        batch = batch.select("seq", "id", "ts", "vc").persist()
+        tagged = event_time_disorder(batch)
         if prior is not None:
             tagged = tagged.withColumn(PREV_MAX, F.greatest(F.col(PREV_MAX), F.lit(prior)))
         start = F.col("ts") - F.pmod(F.col("ts"), F.lit(size))
         tagged = tagged.withColumn("window_start", start).withColumn(
-            "too_late", F.coalesce(F.col(PREV_MAX) >= start + F.lit(size + delay + lateness), F.lit(False)))
-        tagged = tagged.persist()
+            "too_late", F.coalesce(F.col(PREV_MAX) >= start + F.lit(size + delay + lateness), F.lit(False))).persist()
         (tagged.filter(~F.col("too_late")).groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(f"{out_dir}/windows/{BATCH}={batch_id}"))
         (tagged.filter(F.col("too_late")).select("seq", "id", "ts", "vc")
@@ -216,6 +218,7 @@ def _window_batch(out_dir: str, size: int, delay: int, lateness: int):
         (tagged.agg(F.max("ts").alias("max_ts")).filter(F.col("max_ts").isNotNull())
          .write.mode("overwrite").parquet(f"{out_dir}/high_water/{BATCH}={batch_id}"))
         tagged.unpersist()
+        batch.unpersist()
 
     return process
 
