@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm import (
+    backoff_lm,
     decontaminate,
     line_cleaning,
     near_duplicates,
     packing,
+    repeated_text,
     secret_tagger,
     token_counts,
     toxicity,
@@ -108,3 +110,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda x: x["kind"] != "tagged")
     return found.select("doc_id", *map(count, secret_tagger.KINDS[:3]), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document's words are under a word model of the corpus;
+    the model never learns from the tenth that is held out."""
+    aside = held_out(F.col("doc_id"), 10, 0)
+    scores = backoff_lm.score_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), ~aside)
+    return scores.select("doc_id", aside.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that stand earlier."""
+    rest = repeated_text.remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
