@@ -160,7 +160,8 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id
         .dropDuplicates(["id", "set_a", "set_b"])
     loose = materialize(_loose_clusters(leaders))
     sizes = loose.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    members = rows.join(loose.withColumnRenamed("node", "id"), "id").join(sizes, "component")
+    # Members grow with the documents, so they are never broadcast.
+    members = rows.join(loose.withColumnRenamed("node", "id").hint("merge"), "id").join(sizes, "component")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     tasks = max(1, loose.count() // BLOCK_DOCS)
     pairs = members.withColumn("block", block).withColumn(
@@ -182,4 +183,4 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id
 def drop_near_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each group, the one of smallest id."""
     gone = group_near_duplicates(docs, text, id).filter("not kept").select(id)
-    return docs.join(gone, id, "left_anti").select(*docs.columns)
+    return docs.join(gone.hint("merge"), id, "left_anti").select(*docs.columns)
