@@ -159,8 +159,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_WO
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id), F.col(text).cast("string").alias("text"), F.lit(0).cast("long").alias("n_words"),
                        F.array().cast("array<bigint>").alias("spans"), F.array().cast("array<string>").alias("items"))
-    schema = f"`{id}` {rows.schema[0].dataType.simpleString()}, text string, n_words long, spans array<long>, " \
-             "items array<string>"
+    schema = rows.schema
     texts = rows.select("text")
     blocks = 0
     for ids, bodies in _blocks(benchmark, item_text, item_id):
@@ -178,8 +177,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_WO
     return rows
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows that hold a benchmark passage; rows whose id
-    is null can't be told apart and stay."""
-    found = find_passages(docs, benchmark, id=id, text=text).filter(F.size("spans") > 0)
-    return docs.join(found.select(id).distinct(), id, "left_anti").select(*docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold a benchmark passage."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("text"))
+    return find_passages(rows, benchmark, id="row").filter(F.size("spans") == 0).select("row.*")

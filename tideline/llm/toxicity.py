@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideline.session import materialize, ship_package
 
@@ -118,8 +119,8 @@ def with_features(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
                     [pa.array(values, pa.list_(pa.float64())), *part.columns[1:]],
                     names=["features", *part.schema.names[1:]])
 
-    rest = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema[1:])
-    rows = docs.mapInArrow(compute, f"features array<double>, {rest}")
+    schema = T.StructType([T.StructField("features", T.ArrayType(T.DoubleType())), *docs.schema.fields[1:]])
+    rows = docs.mapInArrow(compute, schema)
     return rows.withColumn("features", array_to_vector("features"))
 
 
@@ -155,20 +156,26 @@ class ToxicityModel:
             scored.select(F.col("toxic").cast("double"), "raw"))
         return cls(weights, trees, calibration)
 
-    def score(self, docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
-        """(id, score) for every row: the probability that the text is toxic.
-        Null texts count as empty; nothing but the text is looked at."""
+    def with_scores(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """(row, score): each row of ``docs`` as a struct, and the probability
+        that its text is toxic. Null texts count as empty; nothing but the
+        text is looked at."""
+        row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "_text"]).alias("row")
         if self.trees is None:
-            return docs.select(id, F.lit(0.0).alias("score"))
-        rows = with_features(docs.select(F.col(text).cast("string").alias("text"), F.col(id).alias("id")), self.weights)
-        rows = self.trees.transform(rows).select("id", vector_to_array("probability")[1].alias("raw"))
+            return docs.select(row, F.lit(0.0).alias("score"))
+        rows = with_features(docs.select(F.col(text).cast("string").alias("text"), row), self.weights)
+        rows = self.trees.transform(rows).select("row", vector_to_array("probability")[1].alias("raw"))
         rows = self.calibration.transform(rows)
         # Calibration has few steps; the trees' own score orders texts inside one.
-        score: Column = 0.99 * F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)) + 0.01 * F.col("raw")
-        return rows.select(F.col("id").alias(id), score.alias("score"))
+        score = 0.99 * F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)) + 0.01 * F.col("raw")
+        return rows.select("row", score.alias("score"))
+
+    def score(self, docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
+        """(id, score) for every row of ``docs``."""
+        ids = docs.select(F.col(id), F.col(text).alias("_text"))
+        return self.with_scores(ids, "_text").select(F.col("row")[id].alias(id), "score")
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", id: str = "doc_id") -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """``docs`` without the rows that score ``REJECT_SCORE`` or more."""
-    bad = model.score(docs, text, id).filter(F.col("score") >= REJECT_SCORE)
-    return docs.join(bad.select(id).distinct(), id, "left_anti").select(*docs.columns)
+    return model.with_scores(docs, text).filter(F.col("score") < REJECT_SCORE).select("row.*")
