@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "tideline", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -81,7 +83,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared checkpoint
     folder and read it back, cutting the lineage. For intermediate results
     that several later steps read: they are computed once, survive the loss
-    of an executor (unlike a cache), and are read column-pruned."""
-    path = new_work_dir(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    of an executor (unlike a cache), and are read column-pruned. The shuffle
+    files behind the table go as soon as it is written."""
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, "stage")
+    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEAN_SHUFFLES)
+        else:
+            spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.parquet(path)
