@@ -28,7 +28,7 @@ from tideline.session import materialize, ship_package
 
 BLOCK_TOKENS = 1_000_000
 #: Keys that one task merges, about.
-RANGE_KEYS = 3_000_000
+RANGE_KEYS = 1_000_000
 #: Counts above this one are trusted as they are.
 TRUSTED = 5
 END, START = np.uint64(0x5E0D), np.uint64(0x57A27)
@@ -100,7 +100,7 @@ def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(
             [pa.array([number]), pa.ListArray.from_arrays(one, ids), pa.array([learned.tobytes()]),
              pa.array([sizes.astype(np.int32).tobytes()]), pa.array([kb.pack(words)]),
-             pa.array([places.astype(np.int32).tobytes()])],
+             pa.array([kb.planes(places.astype(np.int32))])],
             names=["block", "ids", "learned", "sizes", "words", "places"])
 
     for batch in batches:
@@ -124,7 +124,7 @@ class Block:
     def __init__(self, row: dict):
         self.learned = np.frombuffer(row["learned"], bool)
         self.sizes = np.frombuffer(row["sizes"], np.int32)
-        self.words, self.places = kb.unpack(row["words"]), np.frombuffer(row["places"], np.int32)
+        self.words, self.places = kb.unpack(row["words"]), kb.from_planes(row["places"], np.int32)
         self.taught = np.repeat(self.learned, self.sizes)
         self.begins = np.cumsum(self.sizes) - self.sizes
 
@@ -194,11 +194,11 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
     ranges = max(1, int(size // RANGE_KEYS))
 
     def ask_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
+        for row in kb.rows(batches):
             block = Block(row)
             counts = np.bincount(block.places[block.taught], minlength=len(block.words))
             yield kb.requests(row["block"], ranges, block.words, counts=counts.astype(np.uint32),
-                              kinds=np.zeros(0, np.uint8))
+                              kinds=np.zeros(len(counts), np.uint8))
 
     cut = blocks.drop("ids")
     words = materialize(cut.mapInArrow(ask_words, _REQUEST).groupBy("range").applyInArrow(_merge(False, None), _ANSWER))
@@ -211,7 +211,7 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
     chances = class_chances(*kinds)
 
     def ask_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
+        for row in kb.rows(batches):
             block = Block(row)
             keys, places, second = block.pairs()
             counts = np.bincount(places[block.taught], minlength=len(keys)).astype(np.uint32)

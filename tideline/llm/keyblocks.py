@@ -8,6 +8,8 @@ documents share arrives once per block and never piles up in a task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,17 +41,23 @@ def unpack(data: bytes) -> np.ndarray:
 def requests(block: int, ranges: int, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
     """A block's sorted keys with values for each, cut into ``ranges`` equal
     parts of the key space."""
-    edges = np.searchsorted(keys, np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64))
-    parts = np.split(keys, edges)
-    some = [r for r in range(ranges) if len(parts[r])]
-    columns = [[planes(x) if len(x) else b"" for x in np.split(v, edges)] for v in values.values()]
+    part = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    edges = np.flatnonzero(part[1:] != part[:-1]) + 1
+    some = part[np.r_[0, edges]] if len(keys) else part
     return pa.RecordBatch.from_arrays(
-        [pa.array(some, pa.int32()), pa.array([block] * len(some), pa.int64()),
-         pa.array([pack(parts[r]) for r in some], pa.binary()),
-         *(pa.array([c[r] for r in some], pa.binary()) for c in columns)],
+        [pa.array(some.astype(np.int32)), pa.array(np.full(len(some), block)),
+         pa.array([pack(k) for k in np.split(keys, edges)][:len(some)], pa.binary()),
+         *(pa.array([planes(x) for x in np.split(v, edges)][:len(some)], pa.binary()) for v in values.values())],
         names=["range", "block", "keys", *values])
 
 
+def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of some batches, one at a time, since a block can be large."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def split_like(values: np.ndarray, sizes: list[int]) -> list[bytes]:
     """Answers to all keys of a range, as one value for each block."""
     return [planes(x) for x in np.split(values, np.cumsum(sizes)[:-1])]

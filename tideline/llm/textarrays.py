@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _STEP = 0x9E3779B97F4A7C15 | 5  # odd, 5 modulo 8: shifts keep 62 bits apart
 _STEP_BACK = pow(_STEP, -1, 1 << 64)
 
@@ -41,7 +41,7 @@ def powers(base: int, n: int) -> np.ndarray:
         known = np.full(size, base, dtype=np.uint64)
         known[0] = 1
         known = np.cumprod(known, dtype=np.uint64)
-        if size <= 4 * CHUNK_BYTES:
+        if size <= 16 * CHUNK_BYTES:
             _powers[base] = known
     return known[:n]
 
