@@ -32,9 +32,9 @@ from tideline.session import materialize, ship_package
 
 LENGTH = 100
 BUCKET = 32
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Text whose anchors, and whose single strings, one task compares.
-RANGE_BYTES = 64 << 20
+RANGE_BYTES = 16 << 20
 _VALUES = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64)
 #: Low bits that hold a place in a text; the rest order the buckets.
 _PLACE = np.uint64((1 << 28) - 1)
@@ -126,12 +126,6 @@ class Stretches:
         return np.concatenate(found), places
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(len(batch)):
-            yield batch.slice(i, 1).to_pylist()[0]
-
-
 def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
@@ -199,7 +193,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id") -> D
     ranges = int((blocks.agg(F.sum(F.length("data"))).first()[0] or 0) // RANGE_BYTES) + 1
 
     def ask_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
+        for row in kb.rows(batches):
             found = Stretches(row)
             yield kb.requests(row["block"], ranges, found.keys, rest=found.rest)
 
@@ -209,7 +203,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id") -> D
                             .groupBy("range").applyInArrow(_compare_stretches, answer))
 
     def ask_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
+        for row in kb.rows(batches):
             found = Stretches(row)
             refine = found.judge(kb.answers(row["stretches"], np.uint8))[1]
             yield kb.requests(row["block"], ranges, np.unique(found.strings(refine)[0]))
