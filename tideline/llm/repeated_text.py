@@ -95,9 +95,10 @@ class Stretches:
             [None, pa.py_buffer(np.r_[0, np.cumsum(np.frombuffer(row["sizes"], np.int64))].tobytes()),
              pa.py_buffer(row["data"])])
         self.chunks = [(data, starts) for _, _, data, starts in ta.chunks(data)]
-        found = [anchors(*c)[:4] for c in self.chunks]
+        found = [anchors(*c) for c in self.chunks]
+        self.ids = [f[4] for f in found]
         self.count = [len(f[0]) for f in found]
-        self.first, self.size, bucket, whole = (np.concatenate(x) for x in zip(*found))
+        self.first, self.size, bucket, whole = (np.concatenate(x) for x in zip(*(f[:4] for f in found)))
         # Each distinct stretch is asked for once, at its first place.
         _, one, self.same = np.unique(whole, return_index=True, return_inverse=True)
         key = (bucket[one] >> np.uint64(32) << np.uint64(32)) | (whole[one] >> np.uint64(32))
@@ -117,12 +118,11 @@ class Stretches:
         """Identifiers of all strings of the chosen stretches, and where they
         start in each chunk."""
         found, places = [np.zeros(0, np.uint64)], []
-        for chunk, own in zip(self.chunks, np.split(np.arange(len(refine)), np.cumsum(self.count)[:-1])):
+        for ids, own in zip(self.ids, np.split(np.arange(len(refine)), np.cumsum(self.count)[:-1])):
             own = own[refine[own]]
             n = self.size[own]
             places.append(np.repeat(self.first[own] - np.cumsum(n) + n, n) + np.arange(n.sum()))
-            if len(own):
-                found.append(anchors(*chunk)[4][places[-1]])
+            found.append(ids[places[-1]])
         return np.concatenate(found), places
 
 
