@@ -21,7 +21,7 @@ def test_sensor_generator_is_seeded_and_bounded(spark):
 
 def test_marketing_generator_covers_channels_and_actions(spark):
     df = generators.marketing_actions(spark, 4000, seed=1, users=50)
-    assert {r.channel for r in df.select("channel").distinct().collect()} == set(generators.CHANNELS)
+    assert {r.channel for r in df.select("channel").distinct().collect()} == {f"channel{i}" for i in range(7)}
     assert {r.behavior for r in df.select("behavior").distinct().collect()} == set(generators.APP_ACTIONS)
     assert df.agg(F.max("user_id")).first()[0] < 50
 

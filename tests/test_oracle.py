@@ -37,6 +37,8 @@ CASES = [
     (traffic.unique_visitors_hourly, traffic.UNIQUE_VISITORS_HOURLY_SQL),
     (traffic.hot_items_hourly, traffic.HOT_ITEMS_HOURLY_SQL),
     (reconcile.order_pay_timeout, reconcile.ORDER_PAY_TIMEOUT_SQL),
+    (reconcile.order_ledger, reconcile.ORDER_LEDGER_SQL),
+    (traffic.shop_visits, traffic.SHOP_VISITS_SQL),
     (clicks.ad_click_blacklist, clicks.AD_CLICK_BLACKLIST_SQL),
 ]
 

@@ -134,9 +134,9 @@ def test_rising_alert(spark, log_dir, readings, alerts):
 def test_schema_driven_parser_for_other_records(spark, log_dir):
     from tideline.operators.parse import ORDER_FIELDS, tag_delimited
     # Order lines made up for the test, two of them malformed.
-    d = log_dir("text_lines", [(1, at(0), "34729,create,,1558430842"), (2, at(1), "34729,pay,sd76f87d6,1558430844"),
+    d = log_dir("text_lines", [(1, at(0), "815,create,,1793577600"), (2, at(1), "815,pay,tx00000abc,1793577660"),
                                (3, at(2), "x,pay,a,1"), (4, at(3), "1,pay")])
     lines = spark.read.parquet(f"{d}/text_lines.parquet")
     got = ordered(tag_delimited(lines, ORDER_FIELDS).select("seq", "order_id", "tx_id", "reason"), "seq")
-    assert got == [(1, 34729, "", None), (2, 34729, "sd76f87d6", None), (3, None, "a", "bad_order_id"),
+    assert got == [(1, 815, "", None), (2, 815, "tx00000abc", None), (3, None, "a", "bad_order_id"),
                    (4, 1, None, "too_few_fields")]

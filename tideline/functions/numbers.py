@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by digits; no spaces, no decimal point, no exponent.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+# An optional sign followed by digits; no spaces or line breaks, no decimal
+# point, no exponent.
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def strict_long(text: Column) -> Column:

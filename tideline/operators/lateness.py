@@ -35,8 +35,9 @@ def event_time_disorder(df: DataFrame, ts: str = "ts", seq: str = "seq",
 
 
 def watermark_ms(max_ts_seconds: Column, delay_seconds: int) -> Column:
-    """Watermark after a row, in ms: ``M * 1000 - delay * 1000 - 1``."""
-    return max_ts_seconds * 1000 - F.lit(delay_seconds * 1000 + 1)
+    """Watermark after a row, in ms: ``M * 1000 - delay * 1000 - 1``; null for
+    times too large to count in ms."""
+    return F.try_subtract(F.try_multiply(max_ts_seconds, F.lit(1000)), F.lit(delay_seconds * 1000 + 1))
 
 
 def lateness_class(window_end: Column, delay: int, lateness: int) -> Column:

@@ -142,8 +142,6 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     carry = partial.select(*keys, _BUCKET,
                            *[_AGG[a.fn](F.col(a.name)).over(before).alias(f"_carry_{a.name}")
                              for a in aggs])
-    if not keys and n_buckets is not None:
-        carry = F.broadcast(carry)   # at most n_buckets rows
     joined = data.join(carry, on=keys + [_BUCKET], how="inner")
 
     inner = Window.partitionBy(*keys, _BUCKET).orderBy(*order)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tideline.functions.sketches import approx_distinct
 from tideline.functions.time import exact_div, floor_to
 from tideline.operators.lateness import event_time_disorder
+from tideline.session import materialize
 from tideline.sources.tables import read_log
 
 
@@ -75,10 +76,9 @@ def ad_clicks_windowed_late(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ad_clicks_windowed_late(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the hourly window counts and the side table of too-late clicks."""
     clicks = read_log(spark, data_dir, "ad_click_log")
-    tagged = classify_late_clicks(clicks).persist()
+    tagged = materialize(classify_late_clicks(clicks))
     windowed_clicks(tagged).write.mode("overwrite").parquet(f"{out_dir}/windows")
     too_late_clicks(tagged, clicks.columns).write.mode("overwrite").parquet(f"{out_dir}/too_late")
-    tagged.unpersist()
 
 
 AD_CLICKS_BY_CITY_SQL = "SELECT city, ad_id, count(*) AS n FROM ad_click_log GROUP BY city, ad_id"

@@ -198,13 +198,12 @@ def sensor_event_timers(spark: SparkSession, data_dir: str, after: int = TIMER_A
     end of the input. Unreached timers stay pending and emit nothing."""
     readings = read_readings(spark, data_dir)
     final_max = readings.agg(F.max("ts")).first()[0]
-    timers = readings.select("id", (F.col("ts") + F.lit(after)).alias("timer_ts")).distinct()
+    timers = readings.select("id", F.try_add("ts", F.lit(after)).alias("timer_ts")).distinct()
     if final_max is None:
         return timers.filter(F.lit(False))
-    # The watermark reached at the end of input, in ms; a timer at T fires
-    # when T * 1000 is at or below it.
-    reached = final_max * 1000 - (delay * 1000 + 1)
-    return timers.filter(F.col("timer_ts") * 1000 <= F.lit(reached))
+    # The watermark trails the largest time by the delay and a millisecond, so
+    # in whole seconds a timer fires when the largest time is past T + delay.
+    return timers.filter(F.try_add("timer_ts", F.lit(delay)) < F.lit(final_max))
 
 
 def sensor_processing_timers(spark: SparkSession, data_dir: str, after: int = TIMER_AFTER) -> DataFrame:

@@ -18,12 +18,10 @@ receipts repeat. Either side may arrive first and there is no time bound.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.time import seconds_of_millis
-from tideline.operators.running import RunAgg, running, seq_buckets
-from tideline.session import materialize
 from tideline.sources.tables import read_log
 
 ORDER_SIDE, RECEIPT_SIDE = 0, 1
@@ -31,7 +29,7 @@ ORDER_SIDE, RECEIPT_SIDE = 0, 1
 
 def usable_tx_id(col: str = "tx_id") -> Column:
     """Ids that can match: not null, not empty and not only spaces."""
-    return F.col(col).isNotNull() & ~F.col(col).rlike("^ *$")
+    return F.col(col).isNotNull() & (F.rtrim(F.col(col)) != "")
 
 
 def match_transactions(orders: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -58,27 +56,23 @@ def _sides(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     return o.unionByName(r)
 
 
-def walk_pairs(orders: DataFrame, receipts: DataFrame,
-               rows_per_bucket: int | None = None) -> DataFrame:
+def walk_pairs(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Both logs merged per id in (seq, side) order with the walk's outcome.
 
     Columns: tx_id, seq, side, order_id, event_time, pay_channel, ``prev``
     (the id's previous row), ``idx`` (1-based position) and ``paired`` (the
-    row pairs with ``prev``).
+    row pairs with ``prev``). A transaction id has a handful of rows, so one
+    shuffle by id serves all windows.
     """
-    both = _sides(orders, receipts)
-    order = [F.col("seq"), F.col("side")]
-    # Both passes follow the same order, so they share one set of buckets.
-    bucket, nb = seq_buckets(both, "seq", rows_per_bucket)
-    prev_row = F.struct("seq", "side", "order_id", "event_time", "pay_channel")
-    step1 = running(both, ["tx_id"], order, [RunAgg("prev", "max", prev_row, inclusive=False),
-                                              RunAgg("idx", "sum", F.lit(1).cast("long"))], bucket, nb)
+    each = Window.partitionBy("tx_id").orderBy("seq", "side")
+    walked = _sides(orders, receipts).select(
+        "*", F.lag(F.struct("seq", "side", "order_id", "event_time", "pay_channel")).over(each).alias("prev"),
+        F.row_number().over(each).cast("long").alias("idx"))
     changed = F.col("prev").isNotNull() & (F.col("prev.side") != F.col("side"))
-    step1 = materialize(step1.withColumn("_changed", changed))
-    step2 = running(step1, ["tx_id"], order,
-                    [RunAgg("_run_start", "max", F.when(~F.col("_changed"), F.col("idx")))], bucket, nb)
-    paired = F.col("_changed") & (F.pmod(F.col("idx") - F.col("_run_start"), F.lit(2)) == 1)
-    return step2.withColumn("paired", paired).drop("_changed", "_run_start")
+    walked = walked.withColumn("_changed", changed)
+    start = F.max(F.when(~F.col("_changed"), F.col("idx"))).over(each)
+    paired = F.col("_changed") & (F.pmod(F.col("idx") - start, F.lit(2)) == 1)
+    return walked.withColumn("paired", paired).drop("_changed")
 
 
 def pairs(walked: DataFrame) -> DataFrame:
@@ -177,6 +171,8 @@ def unpaid_orders(orders: DataFrame, within: int = PAY_WITHIN) -> DataFrame:
     """Orders whose payment did not come within ``within`` seconds of their
     first ``create`` event: order_id, create_time, first_pay_time (null when
     never paid). Event types are compared after trimming and case folding.
+    Orders younger than that when the log ends may still be paid and are not
+    reported.
 
     One grouped aggregate per order (earliest create, earliest pay), combined
     map-side; no join.
@@ -186,7 +182,9 @@ def unpaid_orders(orders: DataFrame, within: int = PAY_WITHIN) -> DataFrame:
         F.min(F.when(kind == "create", F.col("event_time"))).alias("create_time"),
         F.min(F.when(kind == "pay", F.col("event_time"))).alias("first_pay_time"))
     late = F.col("first_pay_time").isNull() | (F.col("first_pay_time") > F.col("create_time") + F.lit(within))
-    return per_order.filter(F.col("create_time").isNotNull() & late)
+    log_end = orders.agg(F.max("event_time")).first()[0]
+    due = F.col("create_time") + F.lit(within) < F.lit(log_end).cast("long")
+    return per_order.filter(F.coalesce(due & late, F.lit(False)))
 
 
 def order_pay_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,6 +192,38 @@ def order_pay_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpaid_orders(read_log(spark, data_dir, "order_log"))
 
 
+def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order: when it was created, paid and confirmed by the
+    payment provider, and whether it is unpaid, unconfirmed or settled."""
+    orders, receipts = read_log(spark, data_dir, "order_log"), read_log(spark, data_dir, "receipt_log")
+    kind = F.lower("event_type")
+    orders = orders.filter(kind.isin("create", "pay")).select("order_id", "event_time", "tx_id", kind.alias("kind"))
+    known = orders.groupBy("order_id").agg(
+        F.min(F.when(F.col("kind") == "create", F.col("event_time"))).alias("created_at"),
+        F.min(F.when(F.col("kind") == "pay", F.col("event_time"))).alias("paid_at"))
+    payments = orders.filter((F.col("kind") == "pay") & usable_tx_id()).select("order_id", "tx_id").distinct()
+    confirmed = receipts.filter(usable_tx_id()).groupBy("tx_id").agg(F.min("event_time").alias("receipt_at"))
+    per_order = payments.join(confirmed, "tx_id", "left").groupBy("order_id") \
+        .agg(F.count("*").alias("payments"), F.min("receipt_at").alias("receipt_at"))
+    status = F.when(F.col("paid_at").isNull(), "unpaid").when(F.col("receipt_at").isNotNull(), "settled") \
+        .otherwise("unconfirmed")
+    return known.join(per_order, "order_id", "left").select(
+        "order_id", "created_at", "paid_at", F.coalesce("payments", F.lit(0).cast("long")).alias("payments"),
+        "receipt_at", status.alias("status"))
+
+
+ORDER_LEDGER_SQL = """
+WITH o AS (SELECT order_id, event_time, tx_id, lower(event_type) AS kind FROM order_log
+           WHERE lower(event_type) IN ('create', 'pay')),
+p AS (SELECT DISTINCT order_id, tx_id FROM o WHERE kind = 'pay' AND rtrim(tx_id, ' ') <> ''),
+r AS (SELECT order_id, count(DISTINCT tx_id) AS payments, min(receipt_log.event_time) AS receipt_at
+      FROM p LEFT JOIN receipt_log USING (tx_id) GROUP BY order_id),
+k AS (SELECT order_id, min(event_time) FILTER (kind = 'create') AS created_at,
+             min(event_time) FILTER (kind = 'pay') AS paid_at FROM o GROUP BY order_id)
+SELECT order_id, created_at, paid_at, coalesce(payments, 0) AS payments, receipt_at,
+       CASE WHEN paid_at IS NULL THEN 'unpaid' WHEN receipt_at IS NOT NULL THEN 'settled' ELSE 'unconfirmed' END AS status
+FROM k LEFT JOIN r USING (order_id)
+"""
 ORDER_PAY_TIMEOUT_SQL = """
 SELECT order_id, create_time, first_pay_time FROM (
   SELECT order_id,
@@ -201,4 +231,5 @@ SELECT order_id, create_time, first_pay_time FROM (
          min(CASE WHEN lower(trim(event_type)) = 'pay' THEN event_time END) AS first_pay_time
   FROM order_log GROUP BY order_id)
 WHERE create_time IS NOT NULL AND (first_pay_time IS NULL OR first_pay_time > create_time + 900)
+  AND create_time + 900 < (SELECT max(event_time) FROM order_log)
 """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tideline.functions.text import json_of, reading_text
 from tideline.operators.parse import parse_sensor_lines, quarantined, tag_sensor_lines
 from tideline.operators.running import RunAgg, running_by_seq
-from tideline.session import new_work_dir
+from tideline.session import materialize, new_work_dir
 from tideline.sinks.local import DERBY_DRIVER, JsonLinesRowWriter, local_derby_url
 from tideline.sinks.writers import append_jdbc, write_rows
 from tideline.sources.tables import read_log
@@ -38,14 +38,13 @@ def sensor_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_sensor_feed_parse(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the typed readings table and the quarantine of invalid lines.
 
-    The tagged projection is persisted once so the feed is parsed once for
+    The tagged projection is written once so the feed is parsed once for
     both outputs.
     """
-    tagged = tag_sensor_lines(read_log(spark, data_dir, "sensor_feed")).persist()
+    tagged = materialize(tag_sensor_lines(read_log(spark, data_dir, "sensor_feed")))
     tagged.filter(F.col("reason").isNull()).select("seq", "arrived", "id", "ts", "vc") \
         .write.mode("overwrite").parquet(f"{out_dir}/readings")
     quarantined(tagged).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    tagged.unpersist()
 
 
 def sensor_record_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,20 +270,18 @@ def sensor_jdbc_append(spark: SparkSession, data_dir: str, url: str | None = Non
                        batch_size: int = 1000, properties: dict[str, str] | None = None,
                        connections: int | None = None) -> DataFrame:
     """Append every reading as (id, ts, vc) to a relational table in batches
-    and return the rows this run appended (read back from the table).
+    and return the rows this run appended.
 
-    Without ``url`` (local runs only) a fresh in-process database is used,
-    so the read-back holds exactly this run's rows.
+    Without ``url`` (local runs only) a fresh in-process database is used.
     """
     if url is None:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("pass the JDBC url of the target database")
         url, properties = local_derby_url(), {"driver": DERBY_DRIVER, **(properties or {})}
         connections = connections or spark.sparkContext.defaultParallelism
-    append_jdbc(sensor_jdbc_rows(spark, data_dir), url, table, batch_size, properties, connections)
-    back = spark.read.jdbc(url, table, properties=properties or {})
-    return back.select(F.col("id").cast("string").alias("id"), F.col("ts").cast("long").alias("ts"),
-                       F.col("vc").cast("int").alias("vc"))
+    rows = materialize(sensor_jdbc_rows(spark, data_dir))
+    append_jdbc(rows, url, table, batch_size, properties, connections)
+    return rows.select("id", "ts", "vc")
 
 
 def sensor_row_writer(spark: SparkSession, data_dir: str, writer_factory=None,

@@ -17,6 +17,7 @@ from tideline.functions.sketches import approx_distinct
 from tideline.functions.time import hour_start_of_seconds
 from tideline.operators.rebalance import rebalance
 from tideline.operators.running import RunAgg, running_by_seq
+from tideline.operators.sessions import SESSION, assign_sessions
 from tideline.sources.tables import read_log
 
 PAGE_VIEW = "pv"
@@ -97,6 +98,33 @@ def unique_visitors_hourly_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 
 # Reference SQL (DuckDB dialect) stating what the exact jobs return.
+VISIT_GAP = 1800
+
+
+def shop_visits(spark: SparkSession, data_dir: str, gap: int = VISIT_GAP) -> DataFrame:
+    """Each user's visits to the shop and what was done in them. A visit ends
+    when nothing follows within ``gap`` seconds; re-sent rows count once."""
+    events = read_log(spark, data_dir, "behavior_log").filter("user_id IS NOT NULL AND ts IS NOT NULL") \
+        .select("user_id", "item_id", "category_id", "behavior", "ts").distinct()
+    events = events.withColumn("_until", F.coalesce(F.try_add("ts", F.lit(gap)), F.lit(2**63 - 1)))
+    counts = [F.count_if(F.col("behavior") == kind).alias(name)
+              for kind, name in (("pv", "views"), ("cart", "carts"), ("fav", "favs"), ("buy", "buys"))]
+    return assign_sessions(events, ["user_id"], "ts", "_until").groupBy("user_id", SESSION).agg(
+        F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count("*").alias("events"), *counts) \
+        .drop(SESSION)
+
+
+SHOP_VISITS_SQL = """
+WITH e AS (SELECT DISTINCT user_id, item_id, category_id, behavior, ts FROM behavior_log
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+o AS (SELECT *, CASE WHEN ts - lag(ts) OVER w <= 1800 THEN 0 ELSE 1 END AS opens FROM e
+      WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+v AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM o)
+SELECT user_id, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS events,
+       count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'cart') AS carts,
+       count(*) FILTER (behavior = 'fav') AS favs, count(*) FILTER (behavior = 'buy') AS buys
+FROM v GROUP BY user_id, visit
+"""
 PAGE_VIEW_TOTAL_SQL = """
 SELECT 'pv' AS behavior, count(*) AS n FROM behavior_log WHERE behavior = 'pv'
 """

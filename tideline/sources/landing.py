@@ -19,14 +19,12 @@ def read_log_stream(spark: SparkSession, folder: str, name: str, only_named_file
 
     By default every Parquet file in ``folder`` belongs to the log. With
     ``only_named_file`` the folder holds several logs side by side and only
-    the file ``<name>.parquet`` is read.
+    ``<name>.parquet`` is read, a single file or a folder of part files.
     """
     reader = spark.readStream.schema(LOG_SCHEMAS[name])
-    if only_named_file:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}.parquet*" if only_named_file else folder)
 
 
 def read_text_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,13 +39,10 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: Sequence[str],
     return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def run_available(query_start: Callable[[], object], timeout_s: float | None = None) -> None:
+def run_available(query_start: Callable[[], object]) -> None:
     """Start a query with ``availableNow`` and wait until it has consumed all
     input available at its start; raises if the query failed."""
     query = query_start()
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("streaming query did not finish in time")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

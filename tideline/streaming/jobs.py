@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,8 +31,6 @@ from tideline.session import new_work_dir, ship_package
 from tideline.sources.landing import read_log_stream
 from tideline.streaming.changelog import BATCH, batch_writer, latest_per_key, read_batches, run_available
 
-_TIMEOUT_S = 900
-
 
 def _start(df: DataFrame, out_dir: str, checkpoint: str, mode: str, available_now: bool,
            name: str) -> StreamingQuery:
@@ -67,7 +64,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the word-count stream over the landed text lines; current counts."""
     out, ck = _folders(spark, "word_count_stream")
     lines = read_log_stream(spark, data_dir, "text_lines", only_named_file=True)
-    run_available(lambda: start_word_count_stream(lines, out, ck), _TIMEOUT_S)
+    run_available(lambda: start_word_count_stream(lines, out, ck))
     return word_count_table(spark, out)
 
 
@@ -113,10 +110,35 @@ def ad_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the click-count stream over the landed click log; current counts."""
     out, ck = _folders(spark, "ad_clicks_stream")
     clicks = read_log_stream(spark, data_dir, "ad_click_log", only_named_file=True)
-    run_available(lambda: start_ad_clicks_stream(clicks, out, ck), _TIMEOUT_S)
+    run_available(lambda: start_ad_clicks_stream(clicks, out, ck))
     return ad_clicks_table(spark, out)
 
 
+# --- app marketing -------------------------------------------------------------------
+
+def start_marketing_counts_stream(actions: DataFrame, out_dir: str, checkpoint: str,
+                                  available_now: bool = True) -> StreamingQuery:
+    """Actions per (channel, behavior) kept current (update mode)."""
+    counts = actions.groupBy("channel", "behavior").agg(F.count(F.lit(1)).alias("n"))
+    return _start(counts, out_dir, checkpoint, "update", available_now, "marketing_counts")
+
+
+def marketing_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Both levels of the report: per channel, and over all channels."""
+    by_channel = latest_per_key(spark, out_dir, ["channel", "behavior"], ["n"])
+    overall = by_channel.groupBy("behavior").agg(F.sum("n").alias("n"))
+    return by_channel.select(F.lit("channel").alias("level"), "channel", "behavior", "n").unionByName(
+        overall.select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("channel"), "behavior", "n"))
+
+
+def marketing_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the marketing-count stream over the landed action log."""
+    out, ck = _folders(spark, "marketing_counts_stream")
+    actions = read_log_stream(spark, data_dir, "app_actions", only_named_file=True)
+    run_available(lambda: start_marketing_counts_stream(actions, out, ck))
+    return marketing_counts_table(spark, out)
+
+
 # --- unique visitors -----------------------------------------------------------------
 
 def start_unique_visitor_stream(behavior: DataFrame, out_dir: str, checkpoint: str,
@@ -137,7 +159,7 @@ def unique_visitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the unique-visitor stream over the landed behaviour log."""
     out, ck = _folders(spark, "unique_visitor_stream")
     behavior = read_log_stream(spark, data_dir, "behavior_log", only_named_file=True)
-    run_available(lambda: start_unique_visitor_stream(behavior, out, ck), _TIMEOUT_S)
+    run_available(lambda: start_unique_visitor_stream(behavior, out, ck))
     return unique_visitor_table(spark, out)
 
 
@@ -169,6 +191,8 @@ def start_order_receipt_stream(orders: DataFrame, receipts: DataFrame, out_dir:
         r = r.withWatermark("receipt_time", f"{before + after} seconds")
         condition = condition & F.expr(
             f"receipt_time BETWEEN pay_time - INTERVAL {before} SECONDS AND pay_time + INTERVAL {after} SECONDS")
+    else:
+        r = r.dropDuplicates(["r_tx_id"])  # one receipt is enough to match an order
     matches = o.join(r, condition).select("tx_id", "order_id", "order_seq")
     return _start(matches, out_dir, checkpoint, "append", available_now, "order_receipt")
 
@@ -183,10 +207,40 @@ def order_receipt_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _folders(spark, "order_receipt_stream")
     orders = read_log_stream(spark, data_dir, "order_log", only_named_file=True)
     receipts = read_log_stream(spark, data_dir, "receipt_log", only_named_file=True)
-    run_available(lambda: start_order_receipt_stream(orders, receipts, out, ck), _TIMEOUT_S)
+    run_available(lambda: start_order_receipt_stream(orders, receipts, out, ck))
     return order_receipt_table(spark, out)
 
 
+# --- warning routing -----------------------------------------------------------------------
+
+def start_sensor_warn_stream(feed: DataFrame, out_dir: str, checkpoint: str, above: int = 5,
+                             available_now: bool = True) -> StreamingQuery:
+    """Write readings above a level to ``warn`` and the others to ``main``.
+    A repeated micro-batch replaces its own rows in both outputs."""
+    def route(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select("seq", "id", "ts", "vc")
+        for name, rows in (("warn", batch.filter(F.col("vc") > above)), ("main", batch.filter(F.col("vc") <= above))):
+            rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/{BATCH}={batch_id}")
+
+    writer = parse_sensor_lines(feed).writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def sensor_warn_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    warn, main = (spark.read.parquet(f"{out_dir}/{name}").drop(BATCH).withColumn("route", F.lit(name))
+                  for name in ("warn", "main"))
+    return warn.unionByName(main)
+
+
+def sensor_warn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the routing stream over the landed feed; both outputs together."""
+    out, ck = _folders(spark, "sensor_warn_stream")
+    feed = read_log_stream(spark, data_dir, "sensor_feed", only_named_file=True)
+    run_available(lambda: start_sensor_warn_stream(feed, out, ck))
+    return sensor_warn_table(spark, out)
+
+
 # --- sensor windows with lateness ------------------------------------------------------------
 
 def _window_batch(out_dir: str, size: int, delay: int, lateness: int):
@@ -196,13 +250,8 @@ def _window_batch(out_dir: str, size: int, delay: int, lateness: int):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = None
-        if batch_id > 0:
-            try:
-                marks = spark.read.parquet(f"{out_dir}/high_water").filter(F.col(BATCH) < batch_id)
-                prior = marks.agg(F.max("max_ts")).first()[0]
-            except AnalysisException:
-                prior = None  # no earlier batch has written a high-water mark yet
+        # Each batch carries the mark of all earlier ones forward.
+        prior = spark.read.parquet(f"{out_dir}/high_water/{BATCH}={batch_id - 1}").first()[0] if batch_id else None
         # The micro-batch is read once and reused for sizing and all writes.
         batch = batch.select("seq", "id", "ts", "vc").persist()
         tagged = event_time_disorder(batch)
@@ -215,7 +264,7 @@ def _window_batch(out_dir: str, size: int, delay: int, lateness: int):
          .write.mode("overwrite").parquet(f"{out_dir}/windows/{BATCH}={batch_id}"))
         (tagged.filter(F.col("too_late")).select("seq", "id", "ts", "vc")
          .write.mode("overwrite").parquet(f"{out_dir}/too_late/{BATCH}={batch_id}"))
-        (tagged.agg(F.max("ts").alias("max_ts")).filter(F.col("max_ts").isNotNull())
+        (tagged.agg(F.greatest(F.max("ts"), F.lit(prior).cast("long")).alias("max_ts"))
          .write.mode("overwrite").parquet(f"{out_dir}/high_water/{BATCH}={batch_id}"))
         tagged.unpersist()
         batch.unpersist()
@@ -253,7 +302,7 @@ def sensor_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the windowed sensor stream over the landed feed; window counts."""
     out, ck = _folders(spark, "sensor_window_stream")
     feed = read_log_stream(spark, data_dir, "sensor_feed", only_named_file=True)
-    run_available(lambda: start_sensor_window_stream(feed, out, ck), _TIMEOUT_S)
+    run_available(lambda: start_sensor_window_stream(feed, out, ck))
     return sensor_window_table(spark, out)
 
 
@@ -347,5 +396,5 @@ def sensor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the alert stream over the landed feed; alerts fired so far."""
     out, ck = _folders(spark, "sensor_alert_stream")
     feed = read_log_stream(spark, data_dir, "sensor_feed", only_named_file=True)
-    run_available(lambda: start_sensor_alert_stream(feed, out, ck), _TIMEOUT_S)
+    run_available(lambda: start_sensor_alert_stream(feed, out, ck))
     return sensor_alert_table(spark, out)

@@ -63,10 +63,12 @@ def _rolling_step(block: int, window: int, slide: int):
         low = np.minimum.accumulate(vc if low0 is None else vc.clip(max=low0))
         # Highest level before each row (state included), to find new maxima.
         before = np.concatenate([[bf_vc if bf_vc is not None else np.iinfo("int64").min], top[:-1]])
-        first_best = pd.Series(np.where(vc > before, seq, np.nan)).ffill()
-        last_best = pd.Series(np.where(vc >= before, seq, np.nan)).ffill()
-        if bf_seq is not None:
-            first_best, last_best = first_best.fillna(bf_seq), last_best.fillna(bl_seq)
+
+        def holder(new_best: np.ndarray, carried: int | None) -> np.ndarray:
+            at = np.maximum.accumulate(np.where(new_best, np.arange(n), -1))
+            return np.where(at >= 0, seq[at], carried if carried is not None else 0)
+
+        first_best, last_best = holder(vc > before, bf_seq), holder(vc >= before, bl_seq)
         # Prefix sums over the carried readings and the new ones.
         values = np.concatenate([np.array(recent, dtype="int64"), vc])
         prefix = np.concatenate([[0], np.cumsum(values)])
@@ -76,16 +78,15 @@ def _rolling_step(block: int, window: int, slide: int):
             start = np.maximum(pos - np.minimum(k, length), 0)
             return prefix[pos] - prefix[start]
 
-        block_sum = np.where(k % block == 0, last_sum(block), np.nan)
-        window_sum = np.where(k % slide == 0, last_sum(window), np.nan)
+        block_sum = pd.arrays.IntegerArray(last_sum(block), k % block != 0)
+        window_sum = pd.arrays.IntegerArray(last_sum(window), k % slide != 0)
         out = pd.DataFrame({
             "seq": seq, "id": key[0], "ts": ts, "vc": vc.astype("int32"), "k": k, "vc_sum": total,
             "vc_max": top.astype("int32"), "vc_min": low.astype("int32"), "first_ts": first_ts,
-            "best_first_seq": first_best.astype("int64").to_numpy(), "best_last_seq": last_best.astype("int64").to_numpy(),
-            "block_sum": pd.array(block_sum, dtype="Int64"), "window_sum": pd.array(window_sum, dtype="Int64")})
+            "best_first_seq": first_best, "best_last_seq": last_best, "block_sum": block_sum, "window_sum": window_sum})
         best_first_vc = int(top[-1])
         state.update((int(k[-1]), int(total[-1]), int(top[-1]), int(low[-1]), int(first_ts), best_first_vc,
-                      int(first_best.iloc[-1]), best_first_vc, int(last_best.iloc[-1]), 0,
+                      int(first_best[-1]), best_first_vc, int(last_best[-1]), 0,
                       [int(v) for v in values[-keep:]]))
         yield out[columns]
 
@@ -110,7 +111,9 @@ def start_sensor_rolling_stream(feed: DataFrame, out_dir: str, checkpoint: str,
 
 
 PAIR_SCHEMA = "tx_id string, order_id long, order_seq long, receipt_seq long, pay_channel string"
-PAIR_STATE = "side int, seq long, order_id long, pay_channel string"
+# Order ids pass through pandas as text: a nullable BIGINT would become a float.
+PAIR_TEXT_SCHEMA = PAIR_SCHEMA.replace("order_id long", "order_id string")
+PAIR_STATE = "side int, seq long, order_id string, pay_channel string"
 
 
 def _pair_step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -121,7 +124,7 @@ def _pair_step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) ->
     out = []
     for side, seq, order_id, channel in zip(rows["side"], rows["seq"], rows["order_id"], rows["pay_channel"]):
         side, seq = int(side), int(seq)
-        order_id = None if pd.isna(order_id) else int(order_id)
+        order_id = None if pd.isna(order_id) else order_id
         channel = None if pd.isna(channel) else channel
         if waiting is not None and waiting[0] != side:
             if side == 1:
@@ -135,7 +138,8 @@ def _pair_step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) ->
         state.remove()
     else:
         state.update(waiting)
-    yield pd.DataFrame(out, columns=["tx_id", "order_id", "order_seq", "receipt_seq", "pay_channel"])
+    yield pd.DataFrame(out, columns=["tx_id", "order_id", "order_seq", "receipt_seq", "pay_channel"]) \
+        .astype({"order_id": object, "pay_channel": object})
 
 
 def start_match_once_stream(orders: DataFrame, receipts: DataFrame, out_dir: str, checkpoint: str,
@@ -143,12 +147,14 @@ def start_match_once_stream(orders: DataFrame, receipts: DataFrame, out_dir: str
     """Match-once pairing of two log streams keyed by transaction id, with
     one waiting slot per id in the state store."""
     ship_package(orders.sparkSession)
-    o = orders.filter(usable_tx_id()).select("tx_id", "seq", F.lit(0).alias("side"), "order_id",
+    o = orders.filter(usable_tx_id()).select("tx_id", "seq", F.lit(0).alias("side"),
+                                             F.col("order_id").cast("string").alias("order_id"),
                                              F.lit(None).cast("string").alias("pay_channel"))
     r = receipts.filter(usable_tx_id()).select("tx_id", "seq", F.lit(1).alias("side"),
-                                               F.lit(None).cast("long").alias("order_id"), "pay_channel")
+                                               F.lit(None).cast("string").alias("order_id"), "pay_channel")
     pairs = o.unionByName(r).groupBy("tx_id").applyInPandasWithState(
-        _pair_step, PAIR_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
+        _pair_step, PAIR_TEXT_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout) \
+        .withColumn("order_id", F.col("order_id").cast("long"))
     writer = (pairs.writeStream.outputMode("append").foreachBatch(batch_writer(out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
