@@ -67,6 +67,8 @@ class WindowIndex:
 
     def search(self, words: np.ndarray, of_doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row, first word, window) of every occurrence."""
+        if not len(self.keys):
+            return (np.zeros(0, np.int64),) * 3
         at = np.searchsorted(self.keys, words)
         at[at == len(self.keys)] = 0
         places = np.flatnonzero(self.keys[at] == words)

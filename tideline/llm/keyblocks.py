@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 def planes(values: np.ndarray) -> bytes:
     """Numbers with their first bytes together, then their second ones, and so
     on, which compresses well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
 
 def from_planes(data: bytes, kind: type) -> np.ndarray:

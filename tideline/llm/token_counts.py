@@ -69,7 +69,7 @@ class MergeTable:
     def count(self, texts: list[str]) -> np.ndarray:
         """Surviving symbols of each pre-token."""
         out = np.zeros(len(texts), np.int64)
-        sizes = np.array([len(t) for t in texts])
+        sizes = np.array([len(t) for t in texts], np.int64)
         low = 0
         for high in (4, 8, 12, 16, 24, 48, 128, 1024, sizes.max(initial=0)):
             rows = np.flatnonzero((sizes > low) & (sizes <= high))
