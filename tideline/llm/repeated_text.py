@@ -101,7 +101,8 @@ class Stretches:
         self.first, self.size, bucket, whole = (np.concatenate(x) for x in zip(*(f[:4] for f in found)))
         # Each distinct stretch is asked for once, at its first place.
         _, one, self.same = np.unique(whole, return_index=True, return_inverse=True)
-        key = (bucket[one] >> np.uint64(32) << np.uint64(32)) | (whole[one] >> np.uint64(32))
+        # Anchors are small by choice, so they are mixed to fill all ranges.
+        key = (ta.mix(bucket[one]) >> np.uint64(32) << np.uint64(32)) | (whole[one] >> np.uint64(32))
         order = np.argsort(key, kind="stable")
         self.keys, self.rest = key[order], whole[one][order].astype(np.uint32)
         self.one, self.place = one, np.empty_like(order)
