@@ -17,9 +17,9 @@ from pyspark.sql import SparkSession
 from tideline.plans import clicks, custom, event_time, marketing, reconcile, sensors, traffic, words
 from tideline.session import build_session
 from tideline.streaming import jobs as streams
-from tideline.streaming import stateful
+from tideline.streaming import live_sensors, stateful
 
-MODULES = [words, traffic, marketing, clicks, reconcile, sensors, event_time, custom, streams, stateful]
+MODULES = [words, traffic, marketing, clicks, reconcile, sensors, event_time, custom, streams, stateful, live_sensors]
 
 # Jobs whose writers also deliver side outputs.
 WRITERS = {

@@ -93,6 +93,14 @@ def word_window_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(spark, out_dir, ["word", "window_start"], ["window_end", "n"])
 
 
+def word_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the word windows over the landed text lines; current counts."""
+    out, ck = _folders(spark, "word_window_stream")
+    lines = read_log_stream(spark, data_dir, "text_lines", only_named_file=True)
+    run_available(lambda: start_word_window_stream(lines, out, ck))
+    return word_window_table(spark, out)
+
+
 # --- ad clicks ---------------------------------------------------------------------
 
 def start_ad_clicks_stream(clicks: DataFrame, out_dir: str, checkpoint: str,
