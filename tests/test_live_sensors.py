@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.test_sinks import FileClient, calls
 from tideline.plans import event_time, sensors, words
 from tideline.sources.landing import read_log_stream
-from tideline.streaming import jobs, live_sensors
+from tideline.streaming import jobs, live_sensors, ordering
 
 
 def rows(df) -> Counter:
@@ -78,3 +78,30 @@ def test_delivery(spark, source, tmp_path):
     indexed = [(a["id"], json.loads(a["source"])) for _, actions in calls(folders["search"]) for a in actions]
     assert all((key, value) in indexed for key, value in final.items())
     assert rows(live_sensors.sensor_delivery_stream(spark, source)) == rows(held)
+
+
+@pytest.mark.parametrize("disorder", [4 * 86_400, 60])
+def test_files_out_of_order(spark, source, tmp_path, disorder):
+    """Four files picked up as 1, 0, 3, 2: all rows count if they may be that
+    late, else those that came too late are kept aside."""
+    feed = spark.read.parquet(f"{source}/sensor_feed.parquet")
+    cuts = [-1, *feed.approxQuantile("seq", [0.25, 0.5, 0.75], 0.01), 2**62]
+    for i in (1, 0, 3, 2):
+        part = feed.filter((F.col("seq") > cuts[i]) & (F.col("seq") <= cuts[i + 1]))
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        stream = read_log_stream(spark, f"{tmp_path}/feed", "sensor_feed")
+        for name, start in (("alert", jobs.start_sensor_alert_stream), ("window", jobs.start_sensor_window_stream)):
+            start(stream, f"{tmp_path}/{name}", f"{tmp_path}/{name}_ck", disorder=disorder).awaitTermination()
+    alerts = rows(jobs.sensor_alert_table(spark, f"{tmp_path}/alert", ended=True))
+    late = ordering.late_rows(spark, f"{tmp_path}/alert")
+    readings = event_time.read_readings(spark, source)
+    if disorder > 86_400:
+        assert late.count() == 0
+    else:
+        assert late.count() > 0
+        readings = readings.join(late.select("seq"), "seq", "left_anti")
+    assert alerts == rows(event_time.rising_alerts(readings))
+    out = f"{tmp_path}/window"
+    counted = jobs.sensor_window_table(spark, out).agg(F.sum("n")).first()[0] or 0
+    assert counted + jobs.sensor_too_late_table(spark, out).count() + ordering.waiting_rows(spark, out).count() \
+        + ordering.late_rows(spark, out).count() == event_time.read_readings(spark, source).count()

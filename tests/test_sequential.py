@@ -97,12 +97,12 @@ def test_match_once_pending_latency(spark, data_dir):
     assert as_set(reconcile.order_receipt_pending(spark, data_dir)) == pending
 
 
-def test_rising_alert_long_runs_walked_in_chunks(spark, data_dir):
-    """With a collect limit of 2 readings most runs take the chunked walk."""
+def test_rising_alert_runs_span_batches(spark, data_dir):
+    """Batches of 3 readings cut most runs."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     try:
         readings = event_time.read_readings(spark, data_dir)
-        got = as_set(event_time.rising_alerts(readings, collect_limit=2))
+        got = as_set(event_time.rising_alerts(readings))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == models.rising_alerts(data_dir)

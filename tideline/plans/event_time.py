@@ -9,8 +9,11 @@ maxima and per-sensor orderings go through the bucketed running operator.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import itertools
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.time import floor_to
@@ -18,9 +21,8 @@ from tideline.operators.lateness import (LATE, MAX_SO_FAR, ON_TIME, PREV_MAX, TO
                                          first_seq_reaching, lateness_class, watermark_ms)
 from tideline.operators.running import RunAgg, running, running_by_seq, seq_buckets
 from tideline.operators.sessions import SESSION, assign_sessions
-from tideline.operators.udfs import keyed_fold
 from tideline.plans.sensors import read_readings
-from tideline.session import materialize
+from tideline.session import materialize, ship_package
 
 WINDOW = 5          # tumbling event-time window, seconds
 DELAY = 3           # watermark delay (bounded out-of-orderness), seconds
@@ -223,81 +225,60 @@ def run_sensor_timers(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 # --- rising-level alert ----------------------------------------------------------
 
-_FOLD_STATE = ("named_struct('d', CAST(NULL AS BIGINT), 'armed', CAST(NULL AS BIGINT), "
-               "'alerts', CAST(array() AS ARRAY<STRUCT<at: BIGINT, armed: BIGINT>>))")
-
-
-def _alert_fold(delay_us: int) -> str:
-    """Fold over one rising run (and the reading that ends it), in seq order.
+def _walk_runs(delay_us: int):
+    """Walk readings sorted by (id, _run, seq), holding one batch and one
+    deadline at a time.
 
     Per reading: an armed deadline at or before its time fires first; then a
     rise arms ``t + delay`` unless armed, and a non-rise disarms. A deadline
-    still armed at the end fires.
+    still armed after a run's last reading is ``pending``. Rows without a
+    time bring a deadline that was armed before.
     """
-    step = f"""(acc, x) -> named_struct(
-        'd', CASE WHEN NOT x.rise THEN CAST(NULL AS BIGINT)
-                  WHEN acc.d IS NOT NULL AND acc.d > x.t THEN acc.d
-                  ELSE x.t + {delay_us} END,
-        'armed', CASE WHEN NOT x.rise THEN CAST(NULL AS BIGINT)
-                      WHEN acc.d IS NOT NULL AND acc.d > x.t THEN acc.armed
-                      ELSE x.seq END,
-        'alerts', CASE WHEN acc.d IS NOT NULL AND acc.d <= x.t
-                       THEN concat(acc.alerts, array(named_struct('at', acc.d, 'armed', acc.armed)))
-                       ELSE acc.alerts END)"""
-    finish = """acc -> CASE WHEN acc.d IS NULL THEN acc.alerts
-                          ELSE concat(acc.alerts, array(named_struct('at', acc.d, 'armed', acc.armed))) END"""
-    return f"aggregate(_run_rows, {_FOLD_STATE}, {step}, {finish})"
-
-
-# Rising runs up to this many readings are folded in the JVM from one
-# collected array; longer runs are walked in bounded-memory chunks.
-RUN_COLLECT_LIMIT = 10_000
-
-_LONG_RUN_ALERTS = "id string, _run long, alert_at long, armed_seq long"
-
-
-def _alert_step(delay_us: int):
-    """Step of the chunked walk over one long rising run: the same rules as
-    the JVM fold; the state is (deadline, arming seq)."""
-
-    def step(key: tuple, state: tuple, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
-        deadline, armed = state
-        out = []
-        for seq, t, rise in zip(rows["seq"], rows["t"], rows["rise"]):
-            if deadline is not None and deadline <= t:
-                out.append((key[0], key[1], deadline, armed))
-                deadline = armed = None
-            if not rise:
-                deadline = armed = None
-            elif deadline is None:
-                deadline, armed = int(t) + delay_us, int(seq)
-        return (deadline, armed), pd.DataFrame(out, columns=["id", "_run", "alert_at", "armed_seq"])
-
-    return step
-
-
-def _alert_finish(key: tuple, state: tuple) -> pd.DataFrame:
-    """A deadline still armed after the run's last reading fires."""
-    deadline, armed = state
-    rows = [(key[0], key[1], deadline, armed)] if deadline is not None else []
-    return pd.DataFrame(rows, columns=["id", "_run", "alert_at", "armed_seq"])
-
-
-def rising_alerts(readings: DataFrame, delay: int = RISE_FOR, rows_per_bucket: int | None = None,
-                  collect_limit: int = RUN_COLLECT_LIMIT) -> DataFrame:
-    """Alerts (id, alert_at, armed_seq) for levels rising for ``delay`` seconds
-    of arrival time, per sensor.
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = deadline = armed = None
+        for batch in itertools.chain(batches, [None]):
+            out = []
+            rows = zip(*(c.to_pylist() for c in batch.columns)) if batch is not None else [(None,) * 7]
+            for sensor, run, seq, t, rise, old_deadline, old_armed in rows:
+                if (sensor, run) != key:
+                    if deadline is not None:
+                        out.append((key[0], deadline, armed, True))
+                    key, deadline, armed = (sensor, run), None, None
+                if t is None:
+                    deadline, armed = old_deadline, old_armed
+                    continue
+                if deadline is not None and deadline <= t:
+                    out.append((sensor, deadline, armed, False))
+                    deadline = None
+                if not rise:
+                    deadline = None
+                elif deadline is None:
+                    deadline, armed = t + delay_us, seq
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)],
+                                                 names=["id", "alert_us", "armed_seq", "pending"])
+
+    return walk
+
+
+def walk_rises(readings: DataFrame, delay: int = RISE_FOR, rows_per_bucket: int | None = None,
+               carried: DataFrame | None = None) -> DataFrame:
+    """Deadlines (id, alert_us, armed_seq, pending) of levels rising for
+    ``delay`` seconds of arrival time, per sensor; all but the ``pending``
+    ones fired.
 
     A reading is a rise when it is the sensor's first or exceeds the previous
     level. Every non-rise disarms, so the state restarts after each one: the
-    readings are cut into runs of rises (each with the non-rise that ends it)
-    and each run is folded on its own. Runs up to ``collect_limit`` readings
-    are folded in the JVM from one array; longer runs are walked in order,
-    chunk by chunk, so no run is ever held whole in memory. Levels rise
-    strictly within a run, so when the range of levels is below the limit
-    (as for real water levels) no run can be long and only the JVM fold runs.
+    readings are cut into runs of rises (each with the non-rise that ends it),
+    which are spread over the tasks and walked in order. ``carried`` (seq, id,
+    vc, deadline, armed) is each sensor's last reading of earlier input, with
+    the deadline then armed.
     """
-    base = readings.select("seq", "id", "vc", F.unix_micros("arrived").alias("t"))
+    none = F.lit(None).cast("long")
+    base = readings.select("seq", "id", "vc", F.unix_micros("arrived").alias("t"), none.alias("deadline"),
+                           none.alias("armed"))
+    if carried is not None:
+        base = base.unionByName(carried.select("seq", "id", "vc", none.alias("t"), "deadline", "armed"))
     # Both passes follow seq, so they share one set of buckets.
     bucket, nb = seq_buckets(base, "seq", rows_per_bucket)
     prev = running(base, ["id"], [F.col("seq")], [RunAgg("_prev", "max", F.struct(F.col("seq"), F.col("vc")),
@@ -307,28 +288,17 @@ def rising_alerts(readings: DataFrame, delay: int = RISE_FOR, rows_per_bucket: i
     runs = running(rises, ["id"], [F.col("seq")],
                    [RunAgg("_run", "sum", F.when(F.col("rise"), 0).otherwise(1).cast("long"), inclusive=False)],
                    bucket, nb)
-    runs = runs.withColumn("_run", F.coalesce(F.col("_run"), F.lit(0)))
-    # Levels rise strictly within a run, so a run holds at most
-    # (highest level - lowest level + 1) rises and the reading that ends it.
-    spread = rises.agg(F.max("vc").cast("long") - F.min("vc").cast("long")).first()[0]
-    if spread is None or spread + 2 <= collect_limit:
-        return _fold_runs(runs, delay).select(
-            "id", F.timestamp_micros("alert_at").alias("alert_at"), "armed_seq")
-    runs = runs.withColumn("_len", F.count(F.lit(1)).over(Window.partitionBy("id", "_run")))
-    short = _fold_runs(runs.filter(F.col("_len") <= collect_limit), delay)
-    long = keyed_fold(runs.filter(F.col("_len") > collect_limit).select("id", "_run", "seq", "t", "rise"),
-                      ["id", "_run"], ["seq"], lambda key: (None, None), _alert_step(delay * 1_000_000),
-                      _LONG_RUN_ALERTS, finish=_alert_finish)
-    alerts = short.unionByName(long.drop("_run"))
-    return alerts.select("id", F.timestamp_micros("alert_at").alias("alert_at"), "armed_seq")
-
-
-def _fold_runs(runs: DataFrame, delay: int) -> DataFrame:
-    """Fold each collected run in the JVM: (id, alert_at in µs, armed_seq)."""
-    return (runs.groupBy("id", "_run")
-            .agg(F.array_sort(F.collect_list(F.struct("seq", "t", "rise"))).alias("_run_rows"))
-            .select("id", F.explode(F.expr(_alert_fold(delay * 1_000_000))).alias("_a"))
-            .select("id", F.col("_a.at").alias("alert_at"), F.col("_a.armed").alias("armed_seq")))
+    ship_package(readings.sparkSession)
+    return (runs.select("id", F.coalesce("_run", F.lit(0)).alias("_run"), "seq", "t", "rise", "deadline", "armed")
+            .repartition("id", "_run").sortWithinPartitions("id", "_run", "seq")
+            .mapInArrow(_walk_runs(delay * 1_000_000), "id string, alert_us long, armed_seq long, pending boolean"))
+
+
+def rising_alerts(readings: DataFrame, delay: int = RISE_FOR, rows_per_bucket: int | None = None) -> DataFrame:
+    """Alerts (id, alert_at, armed_seq) for levels rising for ``delay`` seconds
+    of arrival time, per sensor. Deadlines still armed at the end fire."""
+    return walk_rises(readings, delay, rows_per_bucket).select(
+        "id", F.timestamp_micros("alert_us").alias("alert_at"), "armed_seq")
 
 
 def sensor_rising_alert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,22 +14,20 @@ file.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tideline.operators.lateness import PREV_MAX, event_time_disorder
 from tideline.operators.parse import parse_sensor_lines
+from tideline.plans.event_time import walk_rises
 from tideline.plans.reconcile import usable_tx_id
 from tideline.plans.traffic import page_views
 from tideline.plans.words import tokenize
-from tideline.session import new_work_dir, ship_package
+from tideline.session import materialize, new_work_dir
 from tideline.sources.landing import read_log_stream
 from tideline.streaming.changelog import BATCH, batch_writer, latest_per_key, read_batches, run_available
+from tideline.streaming.ordering import in_order, last_batch, waiting_rows
 
 
 def _start(df: DataFrame, out_dir: str, checkpoint: str, mode: str, available_now: bool,
@@ -251,46 +249,48 @@ def sensor_warn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- sensor windows with lateness ------------------------------------------------------------
 
+def _tag_too_late(rows: DataFrame, prior: int | None, size: int, delay: int, lateness: int) -> DataFrame:
+    """Readings with ``window_start`` and ``too_late``, decided by the largest
+    event time before each; ``prior`` is that of earlier micro-batches."""
+    tagged = event_time_disorder(rows.select("seq", "id", "ts", "vc"))
+    if prior is not None:
+        tagged = tagged.withColumn(PREV_MAX, F.greatest(F.col(PREV_MAX), F.lit(prior)))
+    start = F.col("ts") - F.pmod(F.col("ts"), F.lit(size))
+    return tagged.withColumn("window_start", start).withColumn(
+        "too_late", F.coalesce(F.col(PREV_MAX) >= start + F.lit(size + delay + lateness), F.lit(False)))
+
+
 def _window_batch(out_dir: str, size: int, delay: int, lateness: int):
-    """``foreachBatch`` body classifying one micro-batch against the largest
-    event time of all earlier batches (stored per batch, so a retry of the
-    same batch sees the same value)."""
+    """Body classifying one micro-batch. Each carries the largest event time
+    of all earlier ones forward, so a retry sees the same value."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Each batch carries the mark of all earlier ones forward.
         prior = spark.read.parquet(f"{out_dir}/high_water/{BATCH}={batch_id - 1}").first()[0] if batch_id else None
-        # The micro-batch is read once and reused for sizing and all writes.
-        batch = batch.select("seq", "id", "ts", "vc").persist()
-        tagged = event_time_disorder(batch)
-        if prior is not None:
-            tagged = tagged.withColumn(PREV_MAX, F.greatest(F.col(PREV_MAX), F.lit(prior)))
-        start = F.col("ts") - F.pmod(F.col("ts"), F.lit(size))
-        tagged = tagged.withColumn("window_start", start).withColumn(
-            "too_late", F.coalesce(F.col(PREV_MAX) >= start + F.lit(size + delay + lateness), F.lit(False))).persist()
+        tagged = materialize(_tag_too_late(batch, prior, size, delay, lateness))
         (tagged.filter(~F.col("too_late")).groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(f"{out_dir}/windows/{BATCH}={batch_id}"))
         (tagged.filter(F.col("too_late")).select("seq", "id", "ts", "vc")
          .write.mode("overwrite").parquet(f"{out_dir}/too_late/{BATCH}={batch_id}"))
         (tagged.agg(F.greatest(F.max("ts"), F.lit(prior).cast("long")).alias("max_ts"))
          .write.mode("overwrite").parquet(f"{out_dir}/high_water/{BATCH}={batch_id}"))
-        tagged.unpersist()
-        batch.unpersist()
 
     return process
 
 
 def start_sensor_window_stream(feed: DataFrame, out_dir: str, checkpoint: str, size: int = 5, delay: int = 3,
-                               lateness: int = 3, available_now: bool = True) -> StreamingQuery:
+                               lateness: int = 3, disorder: int = 0, available_now: bool = True) -> StreamingQuery:
     """Event-time windows over the raw feed with a watermark delay and an
-    allowed lateness; too-late readings go to a side table.
+    allowed lateness; too-late readings go to a side table. Files may be
+    picked up out of order within ``disorder`` seconds of arrival.
 
     Each micro-batch is classified exactly as the batch job would (the
     largest earlier event time decides), window counts are written as
     per-batch partial counts and the side table receives the too-late rows.
     """
-    readings = parse_sensor_lines(feed)
-    writer = (readings.writeStream.foreachBatch(_window_batch(out_dir, size, delay, lateness))
+    readings = parse_sensor_lines(feed).select("seq", "arrived", "id", "ts", "vc")
+    process = _window_batch(out_dir, size, delay, lateness)
+    writer = (readings.writeStream.foreachBatch(in_order(out_dir, process, disorder))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -345,64 +345,55 @@ def sensor_event_window_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- rising-level alerts -------------------------------------------------------------------------
 
-ALERT_SCHEMA = "id string, alert_at_us long, armed_seq long"
-ALERT_STATE = "last int, deadline long, armed long"
-
-
-def _alert_step(delay_us: int):
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sensor = key[0]
-        if state.hasTimedOut:
-            last, deadline, armed = state.get
-            state.update((last, None, None))
-            yield pd.DataFrame({"id": [sensor], "alert_at_us": [deadline], "armed_seq": [armed]})
-            return
-        last, deadline, armed = state.get if state.exists else (None, None, None)
-        rows = pd.concat(list(frames)).sort_values("seq")
-        out: list[tuple] = []
-        for seq, t, vc in zip(rows["seq"], rows["t"], rows["vc"]):
-            if deadline is not None and deadline <= t:
-                out.append((sensor, deadline, armed))
-                deadline = armed = None
-            if last is None or vc > last:
-                if deadline is None:
-                    deadline, armed = int(t) + delay_us, int(seq)
-            else:
-                deadline = armed = None
-            last = int(vc)
-        state.update((last, deadline, armed))
-        if deadline is not None:
-            state.setTimeoutTimestamp(deadline // 1000)
-        yield pd.DataFrame(out, columns=["id", "alert_at_us", "armed_seq"])
-
-    return step
-
-
-def start_sensor_alert_stream(feed: DataFrame, out_dir: str, checkpoint: str, delay: int = 5,
+def _alert_batch(out_dir: str, delay: int):
+    """Body finding the alerts of one micro-batch. One row per sensor (last
+    reading, armed deadline) goes on to the next."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last, carried = batch.select("id", "seq", "vc"), None
+        if batch_id:
+            carried = spark.read.parquet(f"{out_dir}/sensors/{BATCH}={batch_id - 1}")
+            last = last.unionByName(carried.select("id", "seq", "vc"))
+        now = F.lit(batch.agg(F.max(F.unix_micros("arrived"))).first()[0]).cast("long")
+        found = materialize(walk_rises(batch, delay, carried=carried))
+        fired = ~F.col("pending") | F.coalesce(F.col("alert_us") <= now, F.lit(False))
+        found.filter(fired).drop("pending").write.mode("overwrite").parquet(f"{out_dir}/alerts/{BATCH}={batch_id}")
+        armed = found.filter(~fired).select("id", F.col("alert_us").alias("deadline"), F.col("armed_seq").alias("armed"))
+        (last.groupBy("id").agg(F.max(F.struct("seq", "vc")).alias("r")).select("id", "r.*").join(armed, "id", "left")
+         .write.mode("overwrite").parquet(f"{out_dir}/sensors/{BATCH}={batch_id}"))
+
+    return process
+
+
+def start_sensor_alert_stream(feed: DataFrame, out_dir: str, checkpoint: str, delay: int = 5, disorder: int = 0,
                               available_now: bool = True) -> StreamingQuery:
     """Rising-level alerts with per-sensor state and timers on arrival time.
 
-    The state (last level, armed deadline, arming seq) is checkpointed per
-    sensor. A deadline is a timer on the arrival-time watermark: it fires
-    when later input moves the watermark past it; deadlines still armed when
-    input stops stay pending until more input arrives.
+    A deadline fires when later input, of any sensor, has reached it; those
+    still armed when input stops stay pending until more input arrives. Files
+    may be picked up out of order within ``disorder`` seconds of arrival.
     """
-    ship_package(feed.sparkSession)
-    readings = (parse_sensor_lines(feed).select("seq", "arrived", "id", "vc")
-                .withColumn("t", F.unix_micros("arrived")).withWatermark("arrived", "0 seconds"))
-    alerts = readings.groupBy("id").applyInPandasWithState(
-        _alert_step(delay * 1_000_000), ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return _start(alerts, out_dir, checkpoint, "append", available_now, "sensor_alerts")
+    readings = parse_sensor_lines(feed).select("seq", "arrived", "id", "vc")
+    writer = (readings.writeStream.foreachBatch(in_order(out_dir, _alert_batch(out_dir, delay), disorder))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
-def sensor_alert_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_batches(spark, out_dir)
-    return rows.select("id", F.timestamp_micros("alert_at_us").alias("alert_at"), "armed_seq").distinct()
+def sensor_alert_table(spark: SparkSession, out_dir: str, ended: bool = False, delay: int = 5) -> DataFrame:
+    """Alerts fired so far; with ``ended`` also those that follow from waiting
+    readings and armed deadlines if no more input comes."""
+    alerts = spark.read.parquet(f"{out_dir}/alerts").drop(BATCH)
+    if ended:
+        carried = spark.read.parquet(f"{out_dir}/sensors/{BATCH}={last_batch(spark, out_dir)}")
+        alerts = alerts.unionByName(walk_rises(waiting_rows(spark, out_dir), delay, carried=carried).drop("pending"))
+    return alerts.select("id", F.timestamp_micros("alert_us").alias("alert_at"), "armed_seq")
 
 
 def sensor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the alert stream over the landed feed; alerts fired so far."""
+    """Run the alert stream over the landed feed until it ends; all alerts."""
     out, ck = _folders(spark, "sensor_alert_stream")
     feed = read_log_stream(spark, data_dir, "sensor_feed", only_named_file=True)
     run_available(lambda: start_sensor_alert_stream(feed, out, ck))
-    return sensor_alert_table(spark, out)
+    return sensor_alert_table(spark, out, ended=True)
