@@ -295,7 +295,8 @@ def sensor_row_writer(spark: SparkSession, data_dir: str, writer_factory=None,
     rows = sensor_jdbc_rows(spark, data_dir)
     if writer_factory is None:
         out_dir = out_dir or new_work_dir(spark, "sensor_row_writer")
-        folder = out_dir.removeprefix("file:")
+        # "file:/x" is a path to Spark, but not a URI elsewhere.
+        folder = out_dir if "://" in out_dir else out_dir.removeprefix("file:")
 
         def writer_factory():
             return JsonLinesRowWriter(folder)
