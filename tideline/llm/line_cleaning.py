@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
+SPACE = r"[\x20\x09-\x0D]"
+WORD_SIGN = r"[^\x20\x09-\x0D]"
+SYMBOL = r"[#*$%&|<>]"
 #: Phrases of legal notices, navigation and scripts; none is part of a text.
 BOILERPLATE = (
     r"(?i)\b(cookie policy|privacy policy|terms of (use|service)|all rights reserved|enable javascript|"
@@ -28,8 +29,7 @@ WINDOW = 8
 def line_fails(line: Column) -> Column:
     """True for lines that are boilerplate, navigation, or short without any
     closing mark (headings, menu entries, labels)."""
-    size = F.greatest(F.length(line), F.lit(1))
-    bars = size - F.length(F.translate(line, "|<>»›", ""))
+    bars = F.regexp_count(line, F.lit("[|<>»›]"))
     n_words = F.size(F.split(F.trim(line), " +"))
     closed = line.rlike(r"[.!?…。！？:;][\"'”’»)\]#*$%&|<>]*\s*$")
     return (line.rlike(BOILERPLATE)
@@ -37,8 +37,12 @@ def line_fails(line: Column) -> Column:
             | (~closed & (n_words < LONG_LINE_WORDS)))
 
 
-def _plain(text: Column) -> Column:
-    return F.translate(text, " \t\n\x0b\x0c\r", "")
+def _word_chars(words: Column) -> Column:
+    return F.length(F.array_join(words, ""))
+
+
+def _split_words(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"{SPACE}+"), "")
 
 
 def _repeated_words(hashes: Column) -> Column:
@@ -63,10 +67,10 @@ def measure_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = [c for c in docs.columns if c not in
             {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "lost"}]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], body.alias("_body"))
-    rows = rows.select("*",
-                       F.transform(F.regexp_extract_all("_body", F.lit(f"({WORD})"), 1), lambda w: F.xxhash64(w))
-                       .alias("_words"),
-                       F.filter(F.split("_body", "\n", -1), lambda x: F.length(_plain(x)) > 0).alias("_lines"))
+    rows = rows.select("*", _split_words(F.col("_body")).alias("_spelled"),
+                       F.filter(F.split("_body", "\n", -1), lambda x: x.rlike(WORD_SIGN)).alias("_lines"))
+    rows = rows.select("*", F.transform("_spelled", lambda w: F.xxhash64(w)).alias("_words"),
+                       _word_chars(F.col("_spelled")).alias("_chars")).drop("_spelled")
     rows = rows.select("*", _repeated_words(F.col("_words")).alias("_windows"),
                        F.filter("_lines", lambda x: ~line_fails(x)).alias("_good"))
     # Windows that are all different need no search for the repeated ones.
@@ -78,17 +82,19 @@ def measure_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = rows.withColumn("_starts", F.array_sort(F.transform(repeated, lambda x: x["i"])))
     covered = F.aggregate(F.transform("_starts", lambda s, k: F.least(
         F.coalesce(F.get("_starts", k + 1) - s, F.lit(WINDOW)), F.lit(WINDOW))), F.lit(0), lambda a, b: a + b)
-    chars = F.length(_plain(F.col("_body")))
+    chars = F.col("_chars")
     clean = F.array_join("_good", "\n")
+    # Where no line fails there is nothing to measure.
+    lost = F.when(F.size("_good") < F.size("_lines"), 1 - _word_chars(_split_words(clean)) / chars).otherwise(0.0)
     return rows.select(
         *[F.col(f"`{c}`") for c in kept],
         F.size("_words").cast("long").alias("n_words"),
         chars.cast("long").alias("word_chars"),
-        (F.length("_body") - F.length(F.translate("_body", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.regexp_count("_body", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         clean.alias("clean_text"),
-        F.when(chars > 0, 1 - F.length(_plain(clean)) / chars).otherwise(0.0).alias("lost"),
+        lost.alias("lost"),
     )
 
 
