@@ -3,10 +3,14 @@ laws: nothing lost, nothing counted twice."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.plans import clicks, event_time, sensors
+from tideline.plans import clicks, event_time, purchases, sensors
+
+T0 = datetime(2026, 11, 2, tzinfo=timezone.utc)
 
 
 @pytest.fixture()
@@ -58,3 +62,21 @@ def test_routing_delivers_each_reading_once(spark, src, tmp_path):
     main = spark.read.parquet(f"{out}/route=main")
     assert warn.count() + main.count() == sensors.read_readings(spark, src).count()
     assert warn.filter(F.col("vc") <= 5).count() == 0 and main.filter(F.col("vc") > 5).count() == 0
+
+
+def test_purchases_per_ad(spark, log_dir, tmp_path):
+    log_dir("behavior_log", [(1, T0, 7, 1, 1, "buy", 50), (2, T0, 7, 1, 1, "buy", 50), (3, T0, 7, 2, 1, "buy", 9),
+                             (4, T0, 8, None, 1, "buy", 60), (5, T0, 8, 1, 1, "Buy", 60)])
+    d = log_dir("ad_click_log", [(1, T0, 7, 5, "p", "c", 50), (2, T0, 7, 6, "p", "c", 10), (3, T0, 8, None, "p", "c", 1)])
+    purchases.run_ad_purchase_attribution(spark, d, f"{tmp_path}/out")
+    credited = spark.read.parquet(f"{tmp_path}/out/purchases").select("seq", "click_seq", "ad_id")
+    assert {tuple(r) for r in credited.collect()} == {(1, 1, 5), (3, None, None), (4, 3, None)}
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/ads").collect()} == {(5, 1, 1), (None, 1, 1)}
+
+
+def test_a_hot_buyer_is_spread_over_tasks(spark, tables_root):
+    behavior, clicks = (spark.read.parquet(f"{tables_root}/sf0.001/{log}.parquet").withColumn("user_id", F.lit(1).cast("long"))
+                        for log in ("behavior_log", "ad_click_log"))
+    bought = purchases.purchases(behavior)
+    whole, split = (purchases.credit_last_click(bought, clicks, n).collect() for n in (None, 50))
+    assert sorted(map(str, whole)) == sorted(map(str, split)) and len(whole) > 50

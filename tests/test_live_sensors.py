@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.test_sinks import FileClient, calls
 from tideline.plans import event_time, sensors, words
 from tideline.sources.landing import read_log_stream
-from tideline.streaming import jobs, live_sensors, ordering
+from tideline.streaming import firings, jobs, live_sensors, ordering
 
 
 def rows(df) -> Counter:
@@ -105,3 +105,11 @@ def test_files_out_of_order(spark, source, tmp_path, disorder):
     counted = jobs.sensor_window_table(spark, out).agg(F.sum("n")).first()[0] or 0
     assert counted + jobs.sensor_too_late_table(spark, out).count() + ordering.waiting_rows(spark, out).count() \
         + ordering.late_rows(spark, out).count() == event_time.read_readings(spark, source).count()
+
+
+def test_window_firings(spark, source, tmp_path):
+    want = rows(event_time.sensor_lateness_firings(spark, source))
+    out = in_three_runs(spark, source, tmp_path, firings.start_sensor_firings)
+    assert rows(firings.firing_table(spark, out).select("id", "window_start", "window_end", "fired_seq", "kind", "n")) == want
+    assert rows(spark.read.parquet(f"{out}/too_late").select("seq", "id", "ts", "vc")) == \
+        rows(event_time.sensor_too_late_rows(spark, source))

@@ -12,7 +12,7 @@ from tideline.functions.numbers import strict_long
 from tideline.operators import parse
 from tideline.plans import event_time, marketing, reconcile, sensors
 from tideline.schemas import LOG_SCHEMAS
-from tideline.streaming import jobs, stateful
+from tideline.streaming import firings, jobs, stateful
 
 T0 = datetime(2026, 11, 2, tzinfo=timezone.utc)
 BIG = 1844674407370955161
@@ -22,7 +22,7 @@ STREAMS = [
     (jobs.unique_visitor_stream, ["behavior_log"]), (jobs.order_receipt_stream, ["order_log", "receipt_log"]),
     (jobs.sensor_window_stream, ["sensor_feed"]), (jobs.sensor_alert_stream, ["sensor_feed"]),
     (jobs.marketing_counts_stream, ["app_actions"]), (jobs.sensor_warn_stream, ["sensor_feed"]),
-    (stateful.sensor_rolling_stream, ["sensor_feed"]),
+    (firings.sensor_firings_stream, ["sensor_feed"]), (stateful.sensor_rolling_stream, ["sensor_feed"]),
     (stateful.order_receipt_match_once_stream, ["order_log", "receipt_log"]),
 ]
 

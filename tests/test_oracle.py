@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tideline.plans import clicks, marketing, reconcile, sensors, traffic
+from tideline.plans import clicks, marketing, purchases, reconcile, sensors, traffic
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -40,6 +40,9 @@ CASES = [
     (reconcile.order_ledger, reconcile.ORDER_LEDGER_SQL),
     (traffic.shop_visits, traffic.SHOP_VISITS_SQL),
     (clicks.ad_click_blacklist, clicks.AD_CLICK_BLACKLIST_SQL),
+    (purchases.ad_purchase_attribution, purchases.AD_PURCHASE_ATTRIBUTION_SQL),
+    (purchases.channel_install_purchases, purchases.CHANNEL_INSTALL_PURCHASES_SQL),
+    (purchases.item_recommendations, purchases.ITEM_RECOMMENDATIONS_SQL),
 ]
 
 

@@ -19,13 +19,14 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tideline.plans import clicks, custom, event_time, marketing, reconcile, sensors, traffic, words
+from tideline.plans import clicks, custom, event_time, marketing, purchases, reconcile, sensors, traffic, words
 from tideline.session import build_session
 from tideline.sinks import writers
 from tideline.streaming import jobs as streams
-from tideline.streaming import live_sensors, stateful
+from tideline.streaming import firings, live_sensors, stateful
 
-MODULES = [words, traffic, marketing, clicks, reconcile, sensors, event_time, custom, streams, stateful, live_sensors]
+MODULES = [words, traffic, purchases, marketing, clicks, reconcile, sensors, event_time, custom, streams, stateful,
+           live_sensors, firings]
 
 # Jobs whose writers also deliver side outputs.
 WRITERS = {
@@ -33,6 +34,7 @@ WRITERS = {
     "sensor_warn_routing": sensors.run_sensor_warn_routing,
     "parity_rolling_labelled": sensors.run_parity_rolling_labelled,
     "ad_clicks_windowed_late": clicks.run_ad_clicks_windowed_late,
+    "ad_purchase_attribution": purchases.run_ad_purchase_attribution,
     "sensor_lateness_firings": event_time.run_sensor_lateness,
     "sensor_too_late_rows": event_time.run_sensor_lateness,
     "sensor_event_timers": event_time.run_sensor_timers,

@@ -139,9 +139,12 @@ def sensor_count_sliding(spark: SparkSession, data_dir: str, size: int = 5, slid
 # --- lateness ----------------------------------------------------------------
 
 def classify_readings(readings: DataFrame, size: int = WINDOW, delay: int = DELAY,
-                      lateness: int = LATENESS) -> DataFrame:
-    """Readings with their window and class (on_time, late, too_late)."""
+                      lateness: int = LATENESS, before: int | None = None) -> DataFrame:
+    """Readings with their window and class (on_time, late, too_late).
+    ``before`` is the largest event time of readings that came earlier."""
     tagged = event_time_disorder(readings)
+    if before is not None:
+        tagged = tagged.withColumn(PREV_MAX, F.greatest(F.col(PREV_MAX), F.lit(before)))
     start = floor_to(F.col("ts"), size)
     return (tagged.withColumn("window_start", start)
             .withColumn("window_end", start + F.lit(size))
