@@ -5,8 +5,11 @@ permutations yields two signature values, the smallest and the largest
 shingle under it, which halves the hashing. Signature values in threes form
 bands; documents that share a band meet at the band's first and last
 document, and those whose sketches agree well enough form loose clusters.
-Inside each loose cluster all pairs are compared on their full sets. Large
-clusters are cut into blocks, and pairs of blocks go to different tasks.
+Inside each loose cluster documents are compared on their full sets. Large
+clusters are cut into blocks: each block is compared in itself, then one
+document of each group found joins the groups of different blocks. After that
+the largest group of a cluster is compared only with documents outside it, so
+a group of very many near copies costs no more than its share.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm import textarrays as ta
@@ -90,7 +93,8 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(frame: pa.Table) -> pa.Table:
-    """Links between documents of the same cluster, fewer than documents."""
+    """Links between documents of the same cluster: each member of a group
+    with the group's first."""
     ids = frame.column("id").to_numpy()
     cluster = frame.column("cluster").to_numpy()
     block = frame.column("block").to_numpy()
@@ -110,7 +114,6 @@ def _links(frame: pa.Table) -> pa.Table:
             root[i] = i = root[root[i]]
         return i
 
-    left, right = [], []
     for i in range(len(sets)):
         if apart and block[i] != block[0]:
             continue
@@ -122,9 +125,9 @@ def _links(frame: pa.Table) -> pa.Table:
         for j in np.flatnonzero(near & (both > 0)).tolist():
             if (a := find(i)) != (b := find(j)):
                 root[max(a, b)] = min(a, b)
-                left.append(ids[i])
-                right.append(ids[j])
-    return pa.table({"u": pa.array(left, pa.int64()), "v": pa.array(right, pa.int64())})
+    first_of = ids[[find(i) for i in range(len(sets))]]
+    other = first_of != ids
+    return pa.table({"u": pa.array(first_of[other], pa.int64()), "v": pa.array(ids[other], pa.int64())})
 
 
 def _loose_clusters(signed: DataFrame) -> DataFrame:
@@ -138,6 +141,50 @@ def _loose_clusters(signed: DataFrame) -> DataFrame:
                       .select(F.col("doc.id").alias("u"), F.col("end.id").alias("v")))
 
 
+def _compare_blocks(members: DataFrame, main: Column | None = None) -> DataFrame:
+    """Links between all members of a cluster, compared in pairs of blocks;
+    those that are ``main`` are compared only with those that aren't."""
+    members = members.withColumn("main", F.lit(False) if main is None else main)
+    sizes = members.groupBy("cluster").agg(*[F.ceil(F.count_if(which) / BLOCK_DOCS).cast("int").alias(name) for name, which
+                                             in (("mains", F.col("main")), ("rests", ~F.col("main")))]).filter("rests > 0")
+    place = F.when(F.col("main"), F.pmod(F.xxhash64("id"), "mains")) \
+        .otherwise(F.col("mains") + F.pmod(F.xxhash64("id"), "rests")).cast("int")
+    others = F.sequence(F.when(F.col("main"), F.col("mains")).otherwise(0), F.col("mains") + F.col("rests") - 1)
+    pairs = members.join(sizes, "cluster").withColumn("block", place).withColumn("other", F.explode(others))
+    return pairs.select("id", "text", "block", "cluster", F.xxhash64(
+        "cluster", F.least("block", "other"), F.greatest("block", "other")).alias("pair")) \
+        .groupBy("pair").applyInArrow(_links, "u long, v long")
+
+
+def _cluster_links(rows: DataFrame, loose: DataFrame) -> DataFrame:
+    """Links that join all similar documents of each loose cluster."""
+    sizes = loose.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
+    loose = loose.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("cluster"), "blocks")
+    # Members grow with the documents, so they are never broadcast.
+    members = materialize(rows.join(loose.hint("merge"), "id"))
+    tasks = max(1, loose.count() // BLOCK_DOCS)
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    inside = members.withColumn("block", block).select("id", "text", "block", "cluster", F.when(
+        F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(tasks))).otherwise(
+        F.xxhash64("cluster", "block")).alias("pair"))
+    links = materialize(inside.groupBy("pair").applyInArrow(_links, "u long, v long"))
+    large = members.filter("blocks > 1").select("id", "text", "cluster")
+    if large.isEmpty():
+        return links
+    firsts = large.join(links.select(F.col("v").alias("id")).distinct().hint("merge"), "id", "left_anti")
+    links = materialize(links.unionByName(_compare_blocks(firsts)))
+    group = components(links).withColumnRenamed("node", "id").withColumnRenamed("component", "found")
+    grouped = large.select("id", "cluster").join(group, "id", "left").withColumn("found", F.coalesce("found", "id"))
+    grouped = materialize(grouped.distinct())
+    largest = grouped.groupBy("cluster", "found").count().groupBy("cluster") \
+        .agg(F.max(F.struct("count", "found"))["found"].alias("largest"))
+    # Clusters that are one group are done.
+    open_ = grouped.join(largest, "cluster").withColumn("main", F.col("found") == F.col("largest"))
+    split = open_.filter("not main").select("cluster").distinct()
+    rest = large.join(open_.join(split, "cluster", "left_semi").select("id", "main").hint("merge"), "id")
+    return links.unionByName(_compare_blocks(rest, F.col("main")))
+
+
 def group_near_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -159,18 +206,7 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id
     leaders = signed.join(same.select("set_a", "set_b", F.col("first").alias("id")), ["set_a", "set_b", "id"]) \
         .dropDuplicates(["id", "set_a", "set_b"])
     loose = materialize(_loose_clusters(leaders))
-    sizes = loose.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    # Members grow with the documents, so they are never broadcast.
-    members = rows.join(loose.withColumnRenamed("node", "id").hint("merge"), "id").join(sizes, "component")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    tasks = max(1, loose.count() // BLOCK_DOCS)
-    pairs = members.withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "id", "text", "block", F.col("component").alias("cluster"),
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(
-            F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))).alias("pair"))
-    links = pairs.groupBy("pair").applyInArrow(_links, "u long, v long")
-    found = components(links)
+    found = components(_cluster_links(rows, loose))
     grouped = same.join(found, F.col("first") == F.col("node"), "left") \
         .select("set_a", "set_b", F.coalesce("component", "first").alias("component"))
     out = signed.join(grouped, ["set_a", "set_b"], "left")
