@@ -3,9 +3,9 @@
 Documents are sets of five-word shingles. Each of a number of random
 permutations yields two signature values, the smallest and the largest
 shingle under it, which halves the hashing. Signature values in threes form
-bands; documents that share a band meet at the band's first and last
-document, and those whose sketches agree well enough form loose clusters.
-Inside each loose cluster all pairs are compared on their full sets. Large
+bands; documents that share a band and whose sketches agree well enough form
+loose clusters. Most meet at the band's first or last document; where some
+agree with neither, the band's members are compared with each other. Inside each loose cluster all pairs are compared on their full sets. Large
 clusters are cut into blocks, and pairs of blocks go to different tasks.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm import textarrays as ta
@@ -31,6 +31,8 @@ BANDS, BAND_VALUES = 28, 3
 LEAST_BITS = 92
 #: Documents compared with each other in one task.
 BLOCK_DOCS = 1000
+#: Members of one band whose sketches are compared in one task.
+BLOCK_SKETCHES = 20_000
 
 _RANDOM = np.random.default_rng(6)
 _FACTORS = (_RANDOM.integers(1, 1 << 32, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)[:, None]
@@ -127,15 +129,59 @@ def _links(frame: pa.Table) -> pa.Table:
     return pa.table({"u": pa.array(left, pa.int64()), "v": pa.array(right, pa.int64())})
 
 
+def _meet(frame: pa.Table) -> pa.Table:
+    """Links between members of the same band whose sketches agree, fewer than
+    members. Those ``near`` the band's first document are linked by it."""
+    band, near = frame.column("band").to_numpy(), frame.column("near").to_numpy()
+    order = np.lexsort((near, band))
+    band, near, ids = band[order], near[order], frame.column("id").to_numpy()[order]
+    bits_a, bits_b = (frame.column(c).to_numpy()[order].view(np.uint64) for c in ("bits_a", "bits_b"))
+    edges = np.flatnonzero(np.r_[True, band[1:] != band[:-1], True])
+    left, right = [], []
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        far = b - a - int(near[a:b].sum())
+        group = np.minimum(np.arange(b - a), far)
+        for i in range(far):
+            differ = np.bitwise_count(bits_a[a + i + 1:b] ^ bits_a[a + i]) \
+                + np.bitwise_count(bits_b[a + i + 1:b] ^ bits_b[a + i])
+            met = i + 1 + np.flatnonzero((differ <= 128 - LEAST_BITS) & (group[i + 1:] != group[i]))
+            if len(met):
+                joined, one = np.unique(group[met], return_index=True)
+                left += [ids[a + i]] * len(one)
+                right += ids[a + met[one]].tolist()
+                group[np.isin(group, joined)] = group[i]
+    return pa.table({"u": pa.array(left, pa.int64()), "v": pa.array(right, pa.int64())})
+
+
 def _loose_clusters(signed: DataFrame) -> DataFrame:
     """(node, component): documents that may be similar, directly or not."""
     bands = signed.select(F.explode("bands").alias("band"), F.struct("id", "bits_a", "bits_b").alias("doc"))
-    ends = bands.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low.id < high.id")
-    met = bands.join(ends, "band").select("doc", F.explode(F.array("low", "high")).alias("end"))
-    agree = 128 - F.bit_count(F.col("doc.bits_a").bitwiseXOR(F.col("end.bits_a"))) \
-        - F.bit_count(F.col("doc.bits_b").bitwiseXOR(F.col("end.bits_b")))
-    return components(met.filter((F.col("doc.id") != F.col("end.id")) & (agree >= LEAST_BITS))
-                      .select(F.col("doc.id").alias("u"), F.col("end.id").alias("v")))
+    ends = bands.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("n")) \
+        .filter("low.id < high.id")
+
+    def agrees(end: str) -> Column:
+        return 128 - F.bit_count(F.col("doc.bits_a").bitwiseXOR(F.col(f"{end}.bits_a"))) \
+            - F.bit_count(F.col("doc.bits_b").bitwiseXOR(F.col(f"{end}.bits_b"))) >= LEAST_BITS
+
+    met = materialize(bands.join(ends, "band").select(
+        "band", "doc.*", "n", F.col("low.id").alias("low"), F.col("high.id").alias("high"),
+        agrees("low").alias("near"), agrees("high").alias("near_high")))
+    links = met.select(F.col("id").alias("u"), F.explode(F.array(
+        F.when(F.col("near"), F.col("low")), F.when(F.col("near_high"), F.col("high")))).alias("v")).filter("u <> v")
+    # Each member has met both ends. Left are pairs between them, unless all
+    # are linked by the first document.
+    between = met.filter("n > 3 and (near or id <> high)").select("band", "id", "bits_a", "bits_b", "near")
+    sizes = between.groupBy("band").agg(F.count("*").alias("n"), F.bool_and("near").alias("linked")) \
+        .filter("n > 1 and not linked").select("band", "n", F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int").alias("blocks"))
+    tasks = max(1, (sizes.agg(F.sum("n")).first()[0] or 0) // BLOCK_DOCS)
+    # Blocks of a large band meet in pairs, which covers each block itself.
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    pairs = between.join(sizes, "band").withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("blocks = 1 or block <> other").select(
+        "band", "id", "bits_a", "bits_b", "near",
+        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("band"), F.lit(tasks))).otherwise(
+            F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other"))).alias("task"))
+    return components(links.unionByName(pairs.groupBy("task").applyInArrow(_meet, "u long, v long")))
 
 
 def group_near_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
