@@ -2,10 +2,10 @@
 
 Texts are gathered into blocks of about a million tokens. A block asks for
 each of its distinct words and word pairs once: the sorted keys are cut into
-ranges, and one task merges the counts of one range from all blocks, which
-makes it that range's partition of the model, and answers every block. All
-pairs with the same first word lie in one range, so the task that holds them
-can normalise their backoff weight exactly.
+ranges, and one task merges the counts of one range from all blocks and answers
+every block. The pairs of one first word may lie in many ranges. Each range adds
+up what it holds of a first word, and those sums, merged in the same way, give
+the word's exact backoff weight under discounts that hold for the whole corpus.
 
 The probability of a token after another is its Good-Turing discounted share
 if the pair was seen, else the first word's backoff weight times the token's
@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +35,18 @@ TRUSTED = 5
 END, START = np.uint64(0x5E0D), np.uint64(0x57A27)
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
+#: What is added up over the seen pairs of a first word: pairs seen 1 to
+#: ``TRUSTED`` + 1 times, tokens, and the second words' own probabilities.
+SUMS = np.dtype([("times", np.int32, TRUSTED + 1), ("tokens", np.int64), ("singles", np.float32)])
+WEIGHTS = np.dtype([("seen", np.float32), ("unseen", np.float32)])
+
+
+def discounts(times: np.ndarray) -> np.ndarray:
     """Katz's factors for counts 0 to ``TRUSTED`` + 1 and beyond, by
-    Good-Turing; half an observation less where too few counts are there."""
+    Good-Turing, from how many pairs were seen 1 to ``TRUSTED`` + 1 times; half
+    an observation less where too few counts are there."""
     r = np.arange(TRUSTED + 2, dtype=float)
-    n = np.bincount(np.minimum(counts, TRUSTED + 2), minlength=TRUSTED + 3)[:TRUSTED + 2].astype(float)
+    n = np.r_[0, times].astype(float)
     factors = np.ones(TRUSTED + 2)
     plain = (r[1:-1] - 0.5) / r[1:-1]
     with np.errstate(all="ignore"):
@@ -49,43 +57,49 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return factors
 
 
-def classes(counts: np.ndarray) -> np.ndarray:
-    """The frequency class of each count: 0 to 63 as they are, then steps of
-    an eighth. The words of a class share one probability."""
-    high = 64 + np.floor(5.5 * np.log2(np.maximum(counts, 64) / 64))
-    return np.where(counts < 64, counts, np.minimum(high, 255)).astype(np.uint8)
-
-
-def class_chances(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Probability of one word of each class, given the classes' distinct
-    words and tokens. Class 0 is the unknown word, with the share of words
-    seen once (Good-Turing); all words and the unknown one sum to 1."""
-    total = tokens.sum()
-    unknown = min(0.5, max(words[1], 1) / (total + 1))
-    chances = (1 - unknown) * tokens / np.maximum(words, 1) / max(total, 1)
-    chances[0] = unknown if total else 1.0
-    return chances
+def word_chances(counts: np.ndarray, once: int, total: int) -> np.ndarray:
+    """Probability of words by their counts among ``total`` tokens. Count 0 is
+    the unknown word, with the share of the words seen ``once`` (Good-Turing);
+    all words and the unknown one sum to 1."""
+    unknown = min(0.5, max(once, 1) / (total + 1)) if total else 1.0
+    return np.where(counts > 0, (1 - unknown) * counts / max(total, 1), unknown)
 
 
-def pair_chances(keys: np.ndarray, counts: np.ndarray, singles: np.ndarray) -> np.ndarray:
-    """log10 P(second | first) for sorted distinct pairs, 0 counts included.
-
-    The upper half of a key is its first word; ``singles`` is the probability
-    of each second word alone. For each first word, the pairs with a count
-    and the backoff over all other words sum to 1.
-    """
-    first = keys >> np.uint64(32)
-    begins = np.flatnonzero(np.r_[True, first[1:] != first[:-1]]) if len(first) else np.zeros(0, int)
-    of = np.repeat(np.arange(len(begins)), np.diff(np.r_[begins, len(first)]))
+def sum_pairs(first: np.ndarray, counts: np.ndarray, singles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct first words of the pairs with a count, and their ``SUMS``."""
     seen = counts > 0
-    total = np.add.reduceat(counts, begins).astype(float) if len(begins) else np.zeros(0)
-    share = counts * discounts(counts[seen])[np.minimum(counts, TRUSTED + 1)] / np.maximum(total, 1)[of]
-    held = np.add.reduceat(share, begins) if len(begins) else total
-    left = np.where(total > 0, np.maximum(1 - held, 1 / (total + 1)), 1.0)
-    share *= np.divide(1 - left, held, out=np.zeros_like(held), where=held > 0)[of]
-    other = 1 - np.add.reduceat(np.where(seen, singles, 0.0), begins) if len(begins) else total
-    weight = left / np.maximum(other, 1e-12)
-    return np.log10(np.where(seen, share, weight[of] * singles))
+    counts, singles = counts[seen], singles[seen]
+    words, of = np.unique(first[seen], return_inverse=True)
+    sums = np.zeros(len(words), SUMS)
+    for r in range(TRUSTED + 1):
+        sums["times"][:, r] = np.bincount(of[counts == r + 1], minlength=len(words))
+    sums["tokens"] = np.bincount(of, counts, len(words))
+    sums["singles"] = np.bincount(of, singles, len(words))
+    return words, sums
+
+
+def merge_sums(keys: np.ndarray, sums: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``keys``, which may repeat, its place among the distinct
+    ones, and the ``WEIGHTS`` of those: what the discounted count of a seen pair
+    and the second word's own probability are multiplied with. The seen pairs
+    of a first word and the backoff over all other words sum to 1."""
+    every, place = np.unique(keys, return_inverse=True)
+    total = np.bincount(place, sums["tokens"], len(every))
+    held = total.copy()
+    for r in range(TRUSTED):
+        held -= (r + 1) * (1 - factors[r + 1]) * np.bincount(place, sums["times"][:, r], len(every))
+    left = np.where(total > 0, np.maximum(1 - held / np.maximum(total, 1), 1 / (total + 1)), 1.0)
+    weights = np.zeros(len(every), WEIGHTS)
+    weights["seen"] = np.divide(1 - left, held, out=np.zeros_like(held), where=total > 0)
+    weights["unseen"] = left / np.maximum(1 - np.bincount(place, sums["singles"], len(every)), 1e-12)
+    return place, weights
+
+
+def pair_chances(counts: np.ndarray, singles: np.ndarray, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """log10 P(second | first) of pairs, 0 counts included, given the second
+    words' own probabilities and the first words' ``WEIGHTS``."""
+    kept = counts * factors[np.minimum(counts, TRUSTED + 1)]
+    return np.log10(np.where(counts > 0, kept * weights["seen"], singles * weights["unseen"].astype(float)))
 
 
 def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,6 +132,11 @@ def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+def first_words(keys: np.ndarray) -> np.ndarray:
+    """The hash of each pair's first word."""
+    return keys >> np.uint64(32)
+
+
 class Block:
     """One block's arrays: ``places`` of its tokens among its ``words``."""
 
@@ -139,38 +158,69 @@ class Block:
                                       return_index=True, return_inverse=True)
         return keys, places, self.places[one]
 
+    def firsts(self) -> np.ndarray:
+        """Sorted distinct hashes of all words that a pair can begin with."""
+        return np.unique(ta.mix(np.r_[self.words, START]) >> np.uint64(32))
+
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.begins)
 
 
-_REQUEST = "range int, block long, keys binary, counts binary, kinds binary"
-_ANSWER = "range int, block long, answer binary, words array<long>, tokens array<long>"
+_WORDS = "range int, block long, keys binary, counts binary"
+_PAIRS = f"{_WORDS}, seconds binary"
+_FIRSTS = "range int, block long, keys binary, sums binary"
+_ANSWER = "range int, block long, answer binary"
+
+
+def _joined(group: pa.Table, name: str, kind: type | np.dtype) -> np.ndarray:
+    return np.concatenate([kb.from_planes(x, kind) for x in group.column(name).to_pylist()])
+
+
+def _answer(group: pa.Table, keys: list[np.ndarray], values: np.ndarray, **once: object) -> pa.Table:
+    """An answer to each block that asked; ``once`` goes with the first."""
+    answer = pa.array(kb.split_like(values, [len(k) for k in keys]), pa.binary())
+    table = pa.table({"range": group.column("range"), "block": group.column("block"), "answer": answer})
+    for name, value in once.items():
+        kind = pa.binary() if isinstance(value, bytes) else pa.list_(pa.int64())
+        table = table.append_column(name, pa.array([value] + [None] * (len(keys) - 1), kind))
+    return table
+
 
+def _merge_words(group: pa.Table) -> pa.Table:
+    """Counts of one range of words; ``facts``: words, words seen once, tokens."""
+    keys = [kb.unpack(k) for k in group.column("keys").to_pylist()]
+    every, place = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(place, _joined(group, "counts", np.uint32), len(every)).astype(np.int64)
+    return _answer(group, keys, total[place], facts=[int((total > 0).sum()), int((total == 1).sum()), int(total.sum())])
 
-def _merge(of_pairs: bool, chances: np.ndarray | None) -> Callable[[pa.Table], pa.Table]:
-    """Merge the counts of one range and answer each block that asked."""
+
+def _merge_pairs(once: int, tokens: int) -> Callable[[pa.Table], pa.Table]:
+    """Counts of one range of pairs, with the sums of its first words;
+    ``facts``: pairs seen 1 to ``TRUSTED`` + 1 times."""
     def merge(group: pa.Table) -> pa.Table:
         keys = [kb.unpack(k) for k in group.column("keys").to_pylist()]
-        counts = [kb.from_planes(c, np.uint32) for c in group.column("counts").to_pylist()]
-        every, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        total = np.bincount(place, np.concatenate(counts), len(every)).astype(np.int64)
-        words = tokens = None
-        if of_pairs:
-            kinds = np.concatenate([np.frombuffer(k, np.uint8) for k in group.column("kinds").to_pylist()])
-            answer = pair_chances(every, total, chances[kinds[first]]).astype(np.float32)
-        else:
-            answer, kind = total.astype(np.int64), classes(total)
-            words = np.bincount(kind[total > 0], minlength=256).tolist()
-            tokens = np.bincount(kind, total, 256).astype(np.int64).tolist()
-        rows = len(keys)
-        return pa.table({
-            "range": group.column("range"), "block": group.column("block"),
-            "answer": pa.array(kb.split_like(answer[place], [len(k) for k in keys]), pa.binary()),
-            "words": pa.array([words] + [None] * (rows - 1), pa.list_(pa.int64())),
-            "tokens": pa.array([tokens] + [None] * (rows - 1), pa.list_(pa.int64()))})
+        every, one, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        total = np.bincount(place, _joined(group, "counts", np.uint32), len(every)).astype(np.int64)
+        singles = word_chances(_joined(group, "seconds", np.int64)[one], once, tokens)
+        firsts, sums = sum_pairs(first_words(every), total, singles)
+        return _answer(group, keys, total[place], facts=sums["times"].sum(axis=0, dtype=np.int64).tolist(),
+                       firsts=kb.pack(firsts), sums=kb.planes(sums))
     return merge
 
 
+def _merge_firsts(factors: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """Weights of one range of first words, for the blocks that asked."""
+    def merge(group: pa.Table) -> pa.Table:
+        keys = [kb.unpack(k) for k in group.column("keys").to_pylist()]
+        place, weights = merge_sums(np.concatenate(keys), _joined(group, "sums", SUMS), factors)
+        return _answer(group, keys, weights[place]).filter(pc.field("block") >= 0)
+    return merge
+
+
+def _facts(answers: DataFrame, n: int) -> list[int]:
+    return [x or 0 for x in answers.agg(*(F.sum(F.col("facts")[k]) for k in range(n))).first()]
+
+
 def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str = "doc_id") -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, vocabulary, base_score, score).
 
@@ -197,18 +247,12 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
         for row in kb.rows(batches):
             block = Block(row)
             counts = np.bincount(block.places[block.taught], minlength=len(block.words))
-            yield kb.requests(row["block"], ranges, block.words, counts=counts.astype(np.uint32),
-                              kinds=np.zeros(len(counts), np.uint8))
+            yield kb.requests(row["block"], ranges, block.words, counts=counts.astype(np.uint32))
 
     cut = blocks.drop("ids")
-    words = materialize(cut.mapInArrow(ask_words, _REQUEST).groupBy("range").applyInArrow(_merge(False, None), _ANSWER))
-    held = words.filter("words is not null").select(F.posexplode(F.arrays_zip("words", "tokens")).alias("kind", "n")) \
-        .groupBy("kind").agg(F.sum("n.words").alias("words"), F.sum("n.tokens").alias("tokens")).collect()
-    kinds = np.zeros((2, 256), np.int64)
-    for r in held:
-        kinds[:, r["kind"]] = r["words"], r["tokens"]
-    vocabulary, total = map(int, kinds.sum(axis=1))
-    chances = class_chances(*kinds)
+    words = materialize(cut.mapInArrow(ask_words, _WORDS).groupBy("range")
+                        .applyInArrow(_merge_words, f"{_ANSWER}, facts array<long>"))
+    vocabulary, once, total = _facts(words, 3)
 
     def ask_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in kb.rows(batches):
@@ -216,11 +260,25 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
             keys, places, second = block.pairs()
             counts = np.bincount(places[block.taught], minlength=len(keys)).astype(np.uint32)
             yield kb.requests(row["block"], ranges, keys, counts=counts,
-                              kinds=classes(kb.answers(row["counts"], np.int64))[second])
+                              seconds=kb.answers(row["counts"], np.int64)[second])
 
     known = cut.join(kb.collected(words, "counts"), "block")
-    pairs = materialize(known.mapInArrow(ask_pairs, _REQUEST).groupBy("range")
-                        .applyInArrow(_merge(True, chances), _ANSWER).select("range", "block", "answer"))
+    pairs = materialize(known.mapInArrow(ask_pairs, _PAIRS).groupBy("range").applyInArrow(
+        _merge_pairs(once, total), f"{_ANSWER}, facts array<long>, firsts binary, sums binary"))
+    factors = discounts(np.array(_facts(pairs, TRUSTED + 1)))
+
+    def ask_firsts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in kb.rows(batches):
+            firsts = Block(row).firsts()
+            yield kb.requests(row["block"], ranges, firsts << np.uint64(32), sums=np.zeros(len(firsts), SUMS))
+
+    def tell_firsts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in kb.rows(batches):
+            yield kb.requests(-1, ranges, kb.unpack(row["firsts"]) << np.uint64(32), sums=kb.from_planes(row["sums"], SUMS))
+
+    told = pairs.filter("firsts is not null").select("firsts", "sums").mapInArrow(tell_firsts, _FIRSTS)
+    firsts = cut.mapInArrow(ask_firsts, _FIRSTS).unionByName(told).groupBy("range") \
+        .applyInArrow(_merge_firsts(factors), _ANSWER)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,15 +286,19 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
                 one = batch.slice(i, 1)
                 row = one.drop_columns(["ids"]).to_pylist()[0]
                 block = Block(row)
-                counts = kb.answers(row["counts"], np.int64)[block.places]
+                counts_of = kb.answers(row["counts"], np.int64)
+                counts = counts_of[block.places]
                 base = np.log10((counts + 0.1) / (total + 0.1 * (vocabulary + 1)))
-                chance = kb.answers(row["chances"], np.float32)[block.pairs()[1]].astype(float)
+                keys, places, second = block.pairs()
+                weights = kb.answers(row["weights"], WEIGHTS)[np.searchsorted(block.firsts(), first_words(keys))]
+                chance = pair_chances(kb.answers(row["pairs"], np.int64), word_chances(counts_of, once, total)[second],
+                                      weights, factors)[places]
                 yield pa.RecordBatch.from_arrays(
                     [one.column("ids").flatten(), pa.array(block.sizes.astype(np.int64)),
                      pa.array(block.per_text((counts > 0).astype(np.int64))), pa.array(block.per_text(base)),
                      pa.array(block.per_text(chance))], names=["id", "n_tokens", "n_known", "base_score", "score"])
 
-    out = blocks.join(kb.collected(words, "counts"), "block").join(kb.collected(pairs, "chances"), "block") \
-        .mapInArrow(score, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    out = blocks.join(kb.collected(words, "counts"), "block").join(kb.collected(pairs, "pairs"), "block") \
+        .join(kb.collected(firsts, "weights"), "block").mapInArrow(score, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return out.select(F.col("id").alias(id), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                       F.lit(vocabulary).cast("long").alias("vocabulary"), "base_score", "score")
