@@ -3,9 +3,9 @@
 Texts are gathered into blocks of about a million tokens. A block asks for
 each of its distinct words and word pairs once: the sorted keys are cut into
 ranges, and one task merges the counts of one range from all blocks and answers
-every block. The pairs of one first word may lie in many ranges. Each range adds
-up what it holds of a first word, and those sums, merged in the same way, give
-the word's exact backoff weight under discounts that hold for the whole corpus.
+every block. The pairs of one first word lie in all ranges. Each range adds up
+what it holds of a first word, and those sums, merged in the same way, give the
+word's exact backoff weight under discounts that hold for the whole corpus.
 
 The probability of a token after another is its Good-Turing discounted share
 if the pair was seen, else the first word's backoff weight times the token's
@@ -134,7 +134,7 @@ def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def first_words(keys: np.ndarray) -> np.ndarray:
     """The hash of each pair's first word."""
-    return keys >> np.uint64(32)
+    return keys & np.uint64(0xFFFFFFFF)
 
 
 class Block:
@@ -148,13 +148,14 @@ class Block:
         self.begins = np.cumsum(self.sizes) - self.sizes
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct pairs (first word in the upper half), each token's place
-        among them, and the place of each pair's second word."""
+        """Distinct pairs, each token's place among them, and the place of each
+        pair's second word. The upper half of a pair's key depends on both
+        words, so that the pairs of a frequent first word go to all ranges."""
         tokens = self.words[self.places]
         before = np.roll(tokens, 1)
         before[self.begins] = START
-        low = ta.mix(before * np.uint64(3) + tokens) >> np.uint64(32)
-        keys, one, places = np.unique((ta.mix(before) >> np.uint64(32) << np.uint64(32)) | low,
+        both = ta.mix(before * np.uint64(3) + tokens) >> np.uint64(32) << np.uint64(32)
+        keys, one, places = np.unique(both | (ta.mix(before) >> np.uint64(32)),
                                       return_index=True, return_inverse=True)
         return keys, places, self.places[one]
 
@@ -277,8 +278,8 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
             yield kb.requests(-1, ranges, kb.unpack(row["firsts"]) << np.uint64(32), sums=kb.from_planes(row["sums"], SUMS))
 
     told = pairs.filter("firsts is not null").select("firsts", "sums").mapInArrow(tell_firsts, _FIRSTS)
-    firsts = cut.mapInArrow(ask_firsts, _FIRSTS).unionByName(told).groupBy("range") \
-        .applyInArrow(_merge_firsts(factors), _ANSWER)
+    firsts = materialize(cut.mapInArrow(ask_firsts, _FIRSTS).unionByName(told).groupBy("range")
+                         .applyInArrow(_merge_firsts(factors), _ANSWER))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
