@@ -2,10 +2,11 @@
 random field that also finds what no pattern describes.
 
 The field tags tokens as the begin of a secret, inside one, or outside. Only
-tokens that could be part of a secret (8 characters or more, a digit among
-them) have a choice; all others are outside by definition, so each run of
-candidates is a chain of its own, and decoding the chains one by one gives
-the best tags of the whole text.
+tokens that could be part of a secret have a choice: 8 characters or more, with
+a digit, mixed case or many different characters, or after a word like
+"passphrase". All others are outside by definition, so each run of candidates
+is a chain of its own, and decoding the chains one by one gives the best tags
+of the whole text.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,17 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 NAMES = ("passw", "secret", "token", "key")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.\-]{8,}")
-DIGIT = re.compile(r"[0-9]")
+#: A digit, or a capital after a small letter.
+MIXED = re.compile(r"[0-9]|[a-z][^A-Z]*[A-Z]")
+#: What stands before a credential of any look.
+NAMED = re.compile(r"(?ia)(?:pass|pwd|secret|token|key|credential|login|auth)[a-z]*(?:\s+is)?[^\w]{1,4}")
+#: Bits a character from which a token of small letters looks random; few words
+#: of a language reach it.
+RANDOM_BITS = 3.4
 BEFORE = re.compile(r"([^\W\d_]+)?([^\w]*)$")
 OUT, BEGIN, INSIDE = 0, 1, 2
+#: Letters in place of digits, for examples of secrets without any.
+LETTERS = str.maketrans("0123456789", "gRkWmTxPzH")
 #: Documents with candidates that the field is fitted on at most.
 SAMPLE_ROWS = 2_000
 
@@ -48,27 +58,33 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
     return sorted(found + [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)])
 
 
+@lru_cache(1 << 16)
+def spread(token: str) -> float:
+    """Entropy of a token's characters, in bits."""
+    return -sum(n / len(token) * math.log2(n / len(token)) for n in Counter(token).values())
+
+
 def chains(text: str) -> Iterator[list[tuple[int, int, list[str]]]]:
     """Runs of candidate tokens with only white space or marks between them:
     (start, end, features) of each token."""
     signs = sum(map(text.count, "{};=<>")) / max(1, len(text))
     page = "page:code" if signs > 0.01 else "page:prose"
+    named = {m.end() for m in NAMED.finditer(text)}
     chain: list = []
     for m in CANDIDATE.finditer(text):
         token = m[0]
-        if not DIGIT.search(token):
-            continue
         start, end = m.span()
+        if not (MIXED.search(token) or start in named or len(token) > 10 and spread(token) >= RANDOM_BITS):
+            continue
         if chain and (start - chain[-1][1] > 4 or re.search(r"\w", text[chain[-1][1]:start])):
             yield chain
             chain = []
         word, marks = BEFORE.search(text[max(0, start - 24):start]).groups()
         digits, upper = len(re.findall("[0-9]", token)), len(re.findall("[A-Z]", token))
         lower = len(re.findall("[a-z]", token))
-        spread = -sum(n / len(token) * math.log2(n / len(token)) for n in Counter(token).values())
         changes = len(re.findall(r"(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]", token))
         chain.append((start, end, [
-            "always", page, f"length:{min(len(token) // 4, 12)}", f"spread:{round(2 * spread)}",
+            "always", page, f"length:{min(len(token) // 4, 12)}", f"spread:{round(2 * spread(token))}",
             f"kinds:{digits > 0:d}{upper > 0:d}{lower > 0:d}{len(token) > digits + upper + lower:d}",
             f"digits:{round(4 * digits / len(token))}", f"changes:{min(changes, 6)}",
             f"word:{(word or '').lower()[-8:]}", f"marks:{marks.strip()[-2:]}", f"after:{text[end:end + 1].strip()}",
@@ -158,16 +174,23 @@ class SecretTagger:
 
 
 def weak_examples(text: str) -> list[tuple[list, list[int]]]:
-    """Chains of a text, tagged by what the patterns find in it."""
+    """Chains of a text, tagged by what the patterns find in it. Those with a
+    secret come once more with letters for the secret's digits, since a secret
+    need not have any."""
     known = pattern_spans(text)
+    letters = text
+    for _, _, end, begin in known:
+        letters = letters[:begin] + letters[begin:end].translate(LETTERS) + letters[end:]
     out = []
-    for chain in chains(text):
-        tags, inside = [], None
-        for start, end, _ in chain:
-            hit = next((k for k, (_, _, e, s) in enumerate(known) if s < end and start < e), None)
-            tags.append(OUT if hit is None else INSIDE if hit == inside else BEGIN)
-            inside = hit
-        out.append((chain, tags))
+    for version in dict.fromkeys([text, letters]):
+        for chain in chains(version):
+            tags, inside = [], None
+            for start, end, _ in chain:
+                hit = next((k for k, (_, _, e, s) in enumerate(known) if s < end and start < e), None)
+                tags.append(OUT if hit is None else INSIDE if hit == inside else BEGIN)
+                inside = hit
+            if version is text or any(tags):
+                out.append((chain, tags))
     return out
 
 
