@@ -10,22 +10,31 @@ from pyspark.sql import functions as F
 
 from tideline.llm import (
     backoff_lm,
+    centroids,
     decontaminate,
     line_cleaning,
     near_duplicates,
     packing,
     repeated_text,
     secret_tagger,
+    token_alignment,
     token_counts,
+    token_files,
     toxicity,
     url_rules,
 )
+from tideline.session import materialize, new_work_dir
 
 #: Sites and languages that are taken or left as a whole.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 CONTEXT_TOKENS = 4096
 #: Length of a training sequence of a model that reads UTF-8 bytes.
 SEQUENCE_BYTES = 16_384
+#: The id written after each text.
+END_OF_TEXT = 0
+CLUSTERS, CLUSTER_ROUNDS = 16, 3
+#: Embeddings have so many components, counted in 64ths.
+EMBEDDING_WIDTH, EMBEDDING_SCALE = 64, 64
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +49,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def vocabulary_path(name: str) -> str:
+    """A vocabulary file in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Tokens of each document and whether they exceed one context.
     ``vocabulary`` defaults to the BPE model in the folder TOKENIZER_DIR."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = vocabulary or vocabulary_path("piece_bpe_32k.model")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     counts = token_counts.count_tokens(docs, vocabulary)
     return counts.withColumn("over_limit", counts["n_tokens"] > CONTEXT_TOKENS)
@@ -125,3 +139,39 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that stand earlier."""
     rest = repeated_text.remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_id_files(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Write all documents as token ids, ready for training, and report what
+    the files hold: where each document starts, its length and a checksum.
+    ``vocabulary`` defaults to the byte-level one in the folder TOKENIZER_DIR."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    files = token_files.write_token_files(docs, vocabulary or vocabulary_path("byte_bpe_50k.json"),
+                                          new_work_dir(spark, "token-ids"), END_OF_TEXT)
+    read = token_files.read_token_files(files, docs.schema["doc_id"].dataType.simpleString())
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.crc32("ids").alias("ids_crc32"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, byte_vocabulary: str | None = None,
+                        piece_vocabulary: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, to carry
+    losses or labels from one to the other. The vocabularies default to the
+    byte-level and the sentencepiece BPE ones in the folder TOKENIZER_DIR."""
+    return token_alignment.align_tokens(
+        spark.read.parquet(f"{data_dir}/documents.parquet"), byte_vocabulary or vocabulary_path("byte_bpe_50k.json"),
+        piece_vocabulary or vocabulary_path("piece_bpe_32k.model"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding, and how tight the clusters are."""
+    found, centers = centroids.cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), CLUSTERS,
+                                               CLUSTER_ROUNDS, EMBEDDING_WIDTH, EMBEDDING_SCALE)
+    found = materialize(found)
+    # One row for each cluster.
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).collect()
+    about = [(r["cluster"], r["cluster_inertia"], sum(x["cluster_inertia"] for x in sums),
+              ",".join(map(str, centers[r["cluster"]]))) for r in sums]
+    about = spark.createDataFrame(about, "cluster int, cluster_inertia long, inertia long, centroid string")
+    return found.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
