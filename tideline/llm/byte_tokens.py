@@ -10,6 +10,7 @@ texts under other kinds of vocabularies, are encoded whole.
 from __future__ import annotations
 
 import json
+import os
 import re
 from array import array
 from collections.abc import Iterable
@@ -17,7 +18,7 @@ from collections.abc import Iterable
 #: A space before something that is no white space by any Unicode version.
 CUT = re.compile("[ ](?=[^\\s\x00-\x20\x7f-\xa0᠎​-‏⁠﻿])")
 #: Characters of pieces that an encoder remembers before it starts afresh.
-MEMORY = 8_000_000
+MEMORY = 4_000_000
 
 
 def read_spec(path: str) -> str:
@@ -33,6 +34,8 @@ class ByteTokenizer:
     def __init__(self, spec: str, marks: bool):
         from tokenizers import Tokenizer
 
+        # Spark runs a task on each core; more threads would only wait there.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(spec)
         self.library.encode_special_tokens = not marks
         self.library.no_truncation()

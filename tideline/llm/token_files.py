@@ -33,7 +33,7 @@ from tideline.session import materialize, ship_package
 
 MAGIC = b"TOKENS01"
 #: A file is closed when it has that many ids.
-FILE_IDS = 1 << 23
+FILE_IDS = 1 << 22
 
 
 def write_file(path: str, ids: np.ndarray, index: pa.Table) -> None:
