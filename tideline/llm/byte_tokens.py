@@ -10,15 +10,19 @@ texts under other kinds of vocabularies, are encoded whole.
 from __future__ import annotations
 
 import json
-import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
 
 #: A space before something that is no white space by any Unicode version.
 CUT = re.compile("[ ](?=[^\\s\x00-\x20\x7f-\xa0᠎​-‏⁠﻿])")
-#: Characters of pieces that an encoder remembers before it starts afresh.
-MEMORY = 4_000_000
+#: Letters and what follows them. In every Unicode version, the first part are
+#: letters and the second begins with none, so that no token holds both.
+WORD = re.compile("([a-zA-ZÀ-ÖØ-öø-ȳ]+)([!-/:-@\\[-`{-~].*)", re.DOTALL)
+#: Pieces that are remembered before an encoder starts afresh, and the longest.
+MEMORY, LONGEST = 1_000_000, 40
 
 
 def read_spec(path: str) -> str:
@@ -27,6 +31,23 @@ def read_spec(path: str) -> str:
         return file.read()
 
 
+class Pieces(dict):
+    """The ids of ``lead`` and a piece of text, encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes], lead: str, tails: Pieces | None = None):
+        super().__init__()
+        self.encode, self.lead, self.tails = encode, lead, tails
+
+    def __missing__(self, piece: str) -> bytes:
+        cut = self.tails is not None and WORD.fullmatch(piece)
+        ids = self[cut[1]] + self.tails[cut[2]] if cut else self.encode(self.lead + piece)
+        if len(piece) <= LONGEST:
+            if len(self) >= MEMORY:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class ByteTokenizer:
     """``spec`` is the text of a vocabulary file. With ``marks``, strings of
     special tokens inside texts become those tokens; else they are plain text."""
@@ -34,8 +55,6 @@ class ByteTokenizer:
     def __init__(self, spec: str, marks: bool):
         from tokenizers import Tokenizer
 
-        # Spark runs a task on each core; more threads would only wait there.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(spec)
         self.library.encode_special_tokens = not marks
         self.library.no_truncation()
@@ -47,24 +66,30 @@ class ByteTokenizer:
         if rules.get("normalizer") or before.get("type") != "ByteLevel" or before.get("add_prefix_space") \
                 or not before.get("use_regex", True):
             self.whole = re.compile("")
-        self.known: dict[str, bytes] = {}
-        self.held = 0
-
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """Each text's ids as unsigned 32-bit integers, without added ones."""
-        cut = []
-        for text in texts:
-            first, *rest = [text] if self.whole.search(text) else CUT.split(text)
-            cut.append([first, *[" " + x for x in rest]])
-        if self.held > MEMORY:
-            self.known, self.held = {}, 0
-        new = list(set().union(*cut) - self.known.keys())
-        for first in range(0, len(new), 2_000):
-            part = new[first:first + 2_000]
-            for piece, found in zip(part, self.library.encode_batch(part, add_special_tokens=False)):
-                self.known[piece] = array("I", found.ids).tobytes()
-        self.held += sum(map(len, new))
-        return [b"".join(map(self.known.__getitem__, x)) for x in cut]
+        self.pieces = Pieces(self._encode, " ", Pieces(self._encode, ""))
+
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as unsigned 32-bit integers, without added ones."""
+        if self.whole.search(text):
+            return self._encode(text)
+        first, *rest = CUT.split(text)
+        return b"".join([self._encode(first) if first else b"", *map(self.pieces.__getitem__, rest)])
+
+
+def share_tokenizer(spark: SparkSession, spec: str, marks: bool) -> Callable[[], ByteTokenizer]:
+    """For use in tasks: a tokenizer that each Python worker makes once and
+    keeps for its later tasks, with the pieces it remembers."""
+    kept = spark.sparkContext.broadcast({})
+
+    def get() -> ByteTokenizer:
+        if "tokenizer" not in kept.value:
+            kept.value["tokenizer"] = ByteTokenizer(spec, marks)
+        return kept.value["tokenizer"]
+
+    return get
 
 
 def token_bytes(spec: str) -> list[bytes]:

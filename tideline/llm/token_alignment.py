@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.llm import keyblocks as kb
-from tideline.llm.byte_tokens import ByteTokenizer, read_spec, token_bytes
+from tideline.llm.byte_tokens import ByteTokenizer, read_spec, share_tokenizer, token_bytes
 from tideline.session import materialize, ship_package
 
 BLOCK_LINKS = 1_000_000
@@ -86,12 +86,13 @@ def _names(n: int) -> np.ndarray:
 
 class Aligner:
     """Aligns batches of texts; ``spec`` and ``model`` are the contents of a
-    tokenizers and a sentencepiece vocabulary file."""
+    tokenizers and a sentencepiece vocabulary file, ``tokenizer`` is made from
+    the first."""
 
-    def __init__(self, spec: str, model: bytes):
+    def __init__(self, tokenizer: ByteTokenizer, spec: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.a, self.b = ByteTokenizer(spec, marks=False), SentencePieceProcessor(model_proto=model)
+        self.a, self.b = tokenizer, SentencePieceProcessor(model_proto=model)
         self.a_bytes, self.b_bytes = token_bytes(spec), piece_bytes(model)
         self.a_widths, self.b_widths = (np.array([len(x) for x in y]) for y in (self.a_bytes, self.b_bytes))
         self.a_names, self.b_names = _names(len(self.a_bytes)), _names(len(self.b_bytes))
@@ -99,7 +100,7 @@ class Aligner:
     def align(self, texts: list[str | None]) -> tuple[dict[str, np.ndarray | list[str]], np.ndarray, np.ndarray]:
         """Columns for each text, and the pair of ids (a << 32 | b) of every
         overlap, text by text."""
-        ids_a = [np.frombuffer(x, np.uint32) for x in self.a.encode(" " + t if t else "" for t in texts)]
+        ids_a = [np.frombuffer(self.a.encode(" " + t if t else ""), np.uint32) for t in texts]
         ids_b = [np.array(self.b.encode(t) if t else [], np.uint32) for t in texts]
         for i, text in enumerate(texts):
             whole = (" " + text).encode() if text else b""
@@ -146,13 +147,14 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, t
     """
     ship_package(docs.sparkSession)
     spec = read_spec(byte_vocabulary)
+    get_tokenizer = share_tokenizer(docs.sparkSession, spec, marks=False)
     with open(piece_vocabulary, "rb") as file:
         model = file.read()
     rows = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
     kind = rows.schema[0].dataType.simpleString()
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, block, parts, size = Aligner(spec, model), TaskContext.get().partitionId() << 32, [], 0
+        aligner, block, parts, size = Aligner(get_tokenizer(), spec, model), TaskContext.get().partitionId() << 32, [], 0
 
         def finish() -> pa.RecordBatch:
             pairs, places = np.unique(np.concatenate([p[2] for p in parts]), return_inverse=True)

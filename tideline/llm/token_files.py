@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.llm import word_packing
-from tideline.llm.byte_tokens import ByteTokenizer, read_spec
+from tideline.llm.byte_tokens import read_spec, share_tokenizer
 from tideline.session import materialize, ship_package
 
 MAGIC = b"TOKENS01"
@@ -90,11 +90,11 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end: int, t
     decide. Other columns are ignored; an empty table gives no file.
     """
     ship_package(docs.sparkSession)
-    spec = read_spec(vocabulary)
+    get_tokenizer = share_tokenizer(docs.sparkSession, read_spec(vocabulary), marks=True)
     rows = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, number = ByteTokenizer(spec, marks=True), TaskContext.get().partitionId(), 0
+        tokenizer, part, number = get_tokenizer(), TaskContext.get().partitionId(), 0
         close, names, ids = np.array([end], np.uint32).tobytes(), [], []
         size = 0
 
@@ -110,7 +110,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end: int, t
             for first in range(0, len(batch), 200):
                 own = batch.slice(first, 200)
                 names.append(own.column(0))
-                ids += [x + close for x in tokenizer.encode(own.column(1).to_pylist())]
+                ids += [tokenizer.encode(t) + close for t in own.column(1).to_pylist()]
                 size += sum(map(len, ids[-len(own):])) // 4
                 if size >= FILE_IDS:
                     yield finish()

@@ -33,18 +33,25 @@ def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(numbers)
-    places = np.arange(n, dtype=np.int32)
-    ends = np.minimum((places // BLOCK + 1) * BLOCK, n)
+    places = np.arange(n)
+    # Bits of each number; rounding never takes one of 60 bits beyond.
+    bits = np.where(numbers >> _SHIFT > 0, 61, np.minimum(np.frexp(numbers.astype(float))[1], 60)).astype(np.uint8)
+    left = np.minimum(BLOCK, n - places // BLOCK * BLOCK) - places % BLOCK
     # From each number on, the selector of the word that takes most of them.
     best, taken = np.zeros(n, np.uint8), np.ones(n, np.int64)
+    widest, span = bits, 1
     for selector in range(len(SELECTORS), 0, -1):
-        count, bits = SELECTORS[selector - 1]
-        too_large = np.where(numbers < np.uint64(1 << bits), np.int32(n), places)
-        fits = np.minimum(np.minimum.accumulate(too_large[::-1])[::-1], ends) >= places + count
+        count, most = SELECTORS[selector - 1]
+        # The most bits in ``count`` numbers, from those in fewer ones.
+        while span < count:
+            step = min(span, count - span)
+            widest, span = np.maximum(widest[:-step], widest[step:]), span + step
+        fits = np.flatnonzero((widest <= most) & (left[:len(widest)] >= count))
         best[fits], taken[fits] = selector, count
+    ends = places[::BLOCK] + left[::BLOCK]
     # Follow the words of all blocks at once.
     heads, at = np.zeros(n, bool), np.arange(0, n, BLOCK)
-    stops = ends[at]
+    stops = ends
     while len(at):
         heads[at] = True
         at = at + taken[at]
