@@ -1,6 +1,6 @@
 """A Katz backoff word model, learned and applied where the counts are.
 
-Texts are gathered into blocks of about a million tokens. A block asks for
+Texts are gathered into blocks of about 400,000 tokens. A block asks for
 each of its distinct words and word pairs once: the sorted keys are cut into
 ranges, and one task merges the counts of one range from all blocks and answers
 every block. The pairs of one first word lie in all ranges. Each range adds up
@@ -27,9 +27,9 @@ from tideline.llm import keyblocks as kb
 from tideline.llm import textarrays as ta
 from tideline.session import materialize, ship_package
 
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 400_000
 #: Keys that one task merges, about.
-RANGE_KEYS = 1_000_000
+RANGE_KEYS = 500_000
 #: Counts above this one are trusted as they are.
 TRUSTED = 5
 END, START = np.uint64(0x5E0D), np.uint64(0x57A27)

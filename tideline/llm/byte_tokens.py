@@ -22,7 +22,7 @@ CUT = re.compile("[ ](?=[^\\s\x00-\x20\x7f-\xa0᠎​-‏⁠﻿])")
 #: letters and the second begins with none, so that no token holds both.
 WORD = re.compile("([a-zA-ZÀ-ÖØ-öø-ȳ]+)([!-/:-@\\[-`{-~].*)", re.DOTALL)
 #: Pieces that are remembered before an encoder starts afresh, and the longest.
-MEMORY, LONGEST = 1_000_000, 40
+MEMORY, LONGEST = 1_500_000, 40
 
 
 def read_spec(path: str) -> str:

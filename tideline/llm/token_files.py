@@ -107,11 +107,13 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end: int, t
                                                "n_ids": [int(lengths.sum())]})
 
         for batch in batches:
-            for first in range(0, len(batch), 200):
-                own = batch.slice(first, 200)
-                names.append(own.column(0))
-                ids += [tokenizer.encode(t) + close for t in own.column(1).to_pylist()]
-                size += sum(map(len, ids[-len(own):])) // 4
+            first = 0
+            for i in range(len(batch)):
+                ids.append(tokenizer.encode(batch.column(1)[i].as_py()) + close)
+                size += len(ids[-1]) // 4
+                if size >= FILE_IDS or i == len(batch) - 1:
+                    names.append(batch.column(0).slice(first, i + 1 - first))
+                    first = i + 1
                 if size >= FILE_IDS:
                     yield finish()
                     number, names, ids, size = number + 1, [], [], 0
