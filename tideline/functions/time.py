@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 
 def floor_to(value: Column, size: int) -> Column:
-    """Largest multiple of ``size`` at or below ``value`` (integers)."""
-    return value - F.pmod(value, F.lit(size))
+    """Largest multiple of ``size`` at or below ``value`` (integers); null if
+    the type can't hold it."""
+    return F.try_subtract(value, F.pmod(value, F.lit(size)))
 
 
 def exact_div(value: Column, size: int) -> Column:

@@ -42,10 +42,12 @@ def watermark_ms(max_ts_seconds: Column, delay_seconds: int) -> Column:
 
 def lateness_class(window_end: Column, delay: int, lateness: int) -> Column:
     """``on_time``, ``late`` or ``too_late`` of a row for the window ending at
-    ``window_end``, from the row's ``prev_max_ts``."""
+    ``window_end``, from the row's ``prev_max_ts``. A time that 64 bits can't
+    hold is never reached."""
     p = F.col(PREV_MAX)
-    return (F.when(p.isNull() | (p < window_end + F.lit(delay)), F.lit(ON_TIME))
-            .when(p < window_end + F.lit(delay + lateness), F.lit(LATE))
+    closes, ends = (F.try_add(window_end, F.lit(x)) for x in (delay, delay + lateness))
+    return (F.when(p.isNull() | closes.isNull() | (p < closes), F.lit(ON_TIME))
+            .when(ends.isNull() | (p < ends), F.lit(LATE))
             .otherwise(F.lit(TOO_LATE)))
 
 

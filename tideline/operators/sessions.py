@@ -26,7 +26,9 @@ def assign_sessions(df: DataFrame, keys: Sequence[str], start: str, end: str,
                     rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``session_no``: the 1-based session of each row within its key.
 
-    ``start`` and ``end`` are numeric columns (same unit); ``end > start``.
+    ``start`` and ``end`` are numeric columns (same unit); ``end >= start``.
+    Rows that are equal in ``start`` and ``tiebreak`` may come in another order
+    in each pass, so the second one puts the row that opens a session first.
     """
     bucket, nb = seq_buckets(df, start, rows_per_bucket)
     order = [F.col(start), *tiebreak]
@@ -35,6 +37,6 @@ def assign_sessions(df: DataFrame, keys: Sequence[str], start: str, end: str,
     flagged = materialize(prev.withColumn(
         "_opens", F.when(F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")), 1)
         .otherwise(0).cast("long")).drop("_prev_end"))
-    numbered = running(flagged, keys, order, [RunAgg(SESSION, "sum", F.col("_opens"))],
+    numbered = running(flagged, keys, [F.col(start), F.desc("_opens"), *tiebreak], [RunAgg(SESSION, "sum", F.col("_opens"))],
                        bucket, nb)
     return numbered.drop("_opens")

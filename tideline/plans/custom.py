@@ -1,9 +1,9 @@
 """Jobs built on user-written functions (see :mod:`tideline.operators.udfs`).
 
-They show the four kinds of user logic on the landed logs: a scalar mapping,
+They show the kinds of user logic on the landed logs: a scalar mapping,
 predicate and key over app actions, a table function over text lines, a
-mergeable aggregate over sensor readings and a window function over sensor
-windows.
+mergeable aggregate over sensor readings, a window function over sensor
+windows and a function with a state for each sensor.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.operators.keyed_process import KeyedProcess, process_by_key
 from tideline.operators.udfs import Accumulator, aggregate_with, filter_with, flat_map, key_with, scalar, window_apply
 from tideline.plans.sensors import read_readings
 from tideline.session import ship_package
@@ -92,3 +93,58 @@ def user_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_apply(readings, ["id"], "event_time", "1 minute", level_profile,
                         "id string, window_start timestamp, window_end timestamp, n long, "
                         "median_vc double, distinct_vc long")
+
+
+# User process: high water begins with a level above FLOOD and ends with the
+# first one below CALM. The state is the open episode, (since, highest level,
+# readings), or None. Time None stands for an episode that began earlier.
+FLOOD, CALM = 80, 60
+EPISODE = "id string, since long, until long, highest int, n long"
+
+
+def watch_level(key: tuple, state: tuple | None, rows: pd.DataFrame) -> tuple[tuple | None, pd.DataFrame]:
+    """Episodes that end within ``rows``, and the one that is open then."""
+    ended = []
+    for t, vc in zip(rows["t"].tolist(), rows["vc"].tolist()):
+        if state is None:
+            state = (t, vc, 1) if vc > FLOOD else None
+        elif vc < CALM:
+            ended.append((key[0], state[0], t, *state[1:]))
+            state = None
+        else:
+            state = state[0], max(state[1], vc), state[2] + 1
+    return state, pd.DataFrame(ended, columns=["id", "since", "until", "highest", "n"])
+
+
+def level_effect(rows: pd.DataFrame) -> tuple:
+    """The states after ``rows`` if the water was calm or high before."""
+    return tuple(watch_level(("",), state, rows)[0] for state in (None, (None, 0, 0)))
+
+
+def after_effect(effect: tuple, state: tuple | None) -> tuple | None:
+    """The state after rows of that effect."""
+    calm, high = effect
+    if state is None:
+        return calm
+    if high is None or high[0] is not None:
+        return high
+    return state[0], max(state[1], high[1]), state[2] + high[2]
+
+
+def still_high(key: tuple, state: tuple | None) -> pd.DataFrame | None:
+    return None if state is None else pd.DataFrame(
+        {"id": [key[0]], "since": [state[0]], "until": pd.array([None], "Int64"), "highest": [state[1]], "n": [state[2]]})
+
+
+HIGH_WATER = KeyedProcess(start=lambda: None, walk=watch_level, effect=level_effect, apply=after_effect,
+                          combine=lambda a, b: tuple(after_effect(b, state) for state in a), finish=still_high)
+
+
+def user_keyed_function(spark: SparkSession, data_dir: str, rows_per_task: int | None = None) -> DataFrame:
+    """High-water episodes of each sensor in order of arrival, by a user
+    function with its own state: when each began and ended (null if it still
+    lasts), its highest level and number of readings."""
+    readings = read_readings(spark, data_dir).select("seq", "id", F.unix_micros("arrived").alias("t"), "vc")
+    found = process_by_key(readings, ["id"], "seq", HIGH_WATER, EPISODE, rows_per_task)
+    return found.select("id", F.timestamp_micros("since").alias("since"), F.timestamp_micros("until").alias("until"),
+                        "highest", "n")

@@ -29,6 +29,7 @@ DELAY = 3           # watermark delay (bounded out-of-orderness), seconds
 LATENESS = 3        # allowed lateness, seconds
 TIMER_AFTER = 5     # timers fire this many seconds after a reading
 RISE_FOR = 5        # rising-level alert delay, seconds
+LAST_TIME = 2**63 - 1
 
 
 def sensor_watermark_audit(spark: SparkSession, data_dir: str, delay: int = DELAY) -> DataFrame:
@@ -36,19 +37,20 @@ def sensor_watermark_audit(spark: SparkSession, data_dir: str, delay: int = DELA
     event time, all sensors together in seq order."""
     tagged = event_time_disorder(read_readings(spark, data_dir).select("seq", "id", "ts"))
     return tagged.select("seq", "id", "ts", watermark_ms(F.col(MAX_SO_FAR), delay).alias("watermark_ms"),
-                         (F.col(MAX_SO_FAR) - F.col("ts")).alias("lag_s"))
+                         F.try_subtract(MAX_SO_FAR, "ts").alias("lag_s"))
 
 
 def kept_window_counts(readings: DataFrame, size: int, slide: int, delay: int) -> DataFrame:
     """Readings per (id, window) for windows ``[s, s + size)`` with ``s`` a
     multiple of ``slide``; a reading is dropped from a window when the largest
-    earlier event time has reached ``window end + delay``."""
+    earlier event time has reached ``window end + delay``. Windows whose bounds
+    64 bits can't hold are left out."""
     tagged = event_time_disorder(readings.select("seq", "id", "ts"))
     last = floor_to(F.col("ts"), slide)
-    starts = F.sequence(last - F.lit(size - slide), last, F.lit(slide)) if size > slide else F.array(last)
+    starts = F.sequence(F.try_subtract(last, F.lit(size - slide)), last, F.lit(slide)) if size > slide else F.array(last)
     per_window = tagged.select("id", PREV_MAX, F.explode(starts).alias("window_start"))
-    end = F.col("window_start") + F.lit(size)
-    kept = per_window.filter(F.col(PREV_MAX).isNull() | (F.col(PREV_MAX) < end + F.lit(delay)))
+    end = F.try_add("window_start", F.lit(size))
+    kept = per_window.filter(end.isNotNull() & (lateness_class(end, delay, 0) == ON_TIME))
     return (kept.groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("n"))
             .select("id", "window_start", (F.col("window_start") + F.lit(size)).alias("window_end"), "n"))
 
@@ -72,7 +74,7 @@ def sensor_event_sessions(spark: SparkSession, data_dir: str, gap: int = 3,
                           rows_per_bucket: int | None = None) -> DataFrame:
     """Event-time sessions per sensor closing after ``gap`` s without a reading."""
     readings = read_readings(spark, data_dir).select(
-        "seq", "id", "ts", "vc", (F.col("ts") + F.lit(gap)).alias("_end"))
+        "seq", "id", "ts", "vc", F.coalesce(F.try_add("ts", F.lit(gap)), F.lit(LAST_TIME)).alias("_end"))
     s = assign_sessions(readings, ["id"], "ts", "_end", tiebreak=[F.col("seq")],
                         rows_per_bucket=rows_per_bucket)
     return (s.groupBy("id", SESSION).agg(F.min("ts").alias("session_start"), F.max("_end").alias("session_end"),
@@ -147,7 +149,7 @@ def classify_readings(readings: DataFrame, size: int = WINDOW, delay: int = DELA
         tagged = tagged.withColumn(PREV_MAX, F.greatest(F.col(PREV_MAX), F.lit(before)))
     start = floor_to(F.col("ts"), size)
     return (tagged.withColumn("window_start", start)
-            .withColumn("window_end", start + F.lit(size))
+            .withColumn("window_end", F.try_add("ts", F.lit(size) - F.pmod("ts", F.lit(size))))
             .withColumn("class", lateness_class(F.col("window_end"), delay, lateness)))
 
 
@@ -157,11 +159,11 @@ def lateness_firings(classified: DataFrame, delay: int = DELAY,
     the first reading whose running maximum reaches ``end + delay``, and one
     re-firing per late reading with the cumulative count."""
     keys = ["id", "window_start", "window_end"]
-    on_time = (classified.filter(F.col("class") == ON_TIME)
+    on_time = (classified.filter((F.col("class") == ON_TIME) & F.col("window_end").isNotNull())
                .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_on")))
-    fired = first_seq_reaching(classified, on_time.select((F.col("window_end") + F.lit(delay)).alias("threshold")),
+    fired = first_seq_reaching(classified, on_time.select(F.try_add("window_end", F.lit(delay)).alias("threshold")),
                                rows_per_bucket=rows_per_bucket)
-    first_firings = (on_time.join(fired, on_time["window_end"] + F.lit(delay) == fired["threshold"])
+    first_firings = (on_time.join(fired, F.try_add(on_time["window_end"], F.lit(delay)) == fired["threshold"])
                      .filter(F.col("fired_seq").isNotNull())
                      .select(*keys, "fired_seq", F.lit("on_time").alias("kind"), F.col("n_on").alias("n")))
     late = classified.filter(F.col("class") == LATE).select(*keys, "seq")

@@ -12,8 +12,9 @@ receipts repeat. Either side may arrive first and there is no time bound.
   newer row replaces a waiting row of its own side. Per id, in arrival order,
   a row pairs with its predecessor exactly when the sides differ and the
   predecessor has not paired itself; inside an unbroken run of side changes
-  that is every second row. Both facts are running aggregates, so they are
-  computed with the bucketed running operator rather than one window per id.
+  that is every second row. Ids with a handful of rows take one window each.
+  An id with very many rows is cut into stretches: what a stretch does to the
+  row that waits before it follows from a few numbers, which add up.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.time import seconds_of_millis
+from tideline.operators.keyed_process import busy_keys
+from tideline.operators.running import rows_per_bucket_of, seq_buckets
 from tideline.sources.tables import read_log
 
 ORDER_SIDE, RECEIPT_SIDE = 0, 1
@@ -56,23 +59,65 @@ def _sides(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     return o.unionByName(r)
 
 
-def walk_pairs(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+def _row() -> Column:
+    return F.struct("seq", "side", "order_id", "event_time", "pay_channel")
+
+
+def _paired(walked: DataFrame, run_start: Column) -> DataFrame:
+    """Mark the rows that pair with ``prev``: every second one of a run."""
+    return walked.withColumn("paired", F.col("_changed") & (F.pmod(F.col("idx") - run_start, F.lit(2)) == 1))
+
+
+def _changed() -> Column:
+    return F.col("prev").isNotNull() & (F.col("prev.side") != F.col("side"))
+
+
+def _walk_stretches(sides: DataFrame, rows_per_task: int) -> DataFrame:
+    """:func:`walk_pairs` for ids with very many rows, each in many tasks."""
+    bucket, _ = seq_buckets(sides, "seq", rows_per_task)
+    here = Window.partitionBy("tx_id", "_stretch").orderBy("seq", "side")
+    rows = sides.withColumn("_stretch", bucket).select(
+        "*", F.lag(_row()).over(here).alias("prev"), F.row_number().over(here).cast("long").alias("idx"))
+    repeats = F.col("prev.side") == F.col("side")
+    stretches = rows.groupBy("tx_id", "_stretch").agg(
+        F.count(F.lit(1)).alias("n"), F.min_by("side", F.struct("seq", "side")).alias("first_side"),
+        F.max(_row()).alias("last"), F.max(F.when(repeats, F.col("idx"))).alias("run_start"))
+    # One row for each stretch of an id from here on.
+    order = Window.partitionBy("tx_id").orderBy("_stretch")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    stretches = stretches.select(
+        "tx_id", "_stretch", "first_side", "run_start", F.lag("last").over(order).alias("_last"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset"))
+    joins_run = F.col("_last").isNotNull() & (F.col("_last.side") != F.col("first_side"))
+    start = F.col("_offset") + F.coalesce("run_start", F.when(~joins_run, F.lit(1)))
+    carried = stretches.withColumn("_start", start).select(
+        "tx_id", "_stretch", "_last", "_offset", F.max("_start").over(before).alias("_run_start"))
+    walked = rows.join(carried, ["tx_id", "_stretch"]) \
+        .withColumn("prev", F.coalesce("prev", "_last")).withColumn("idx", F.col("_offset") + F.col("idx")) \
+        .withColumn("_changed", _changed())
+    run_start = F.greatest("_run_start", F.max(F.when(~F.col("_changed"), F.col("idx"))).over(here))
+    return _paired(walked, run_start).drop("_stretch", "_last", "_offset", "_run_start", "_changed")
+
+
+def walk_pairs(orders: DataFrame, receipts: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Both logs merged per id in (seq, side) order with the walk's outcome.
 
     Columns: tx_id, seq, side, order_id, event_time, pay_channel, ``prev``
     (the id's previous row), ``idx`` (1-based position) and ``paired`` (the
-    row pairs with ``prev``). A transaction id has a handful of rows, so one
-    shuffle by id serves all windows.
+    row pairs with ``prev``). Ids with more than ``rows_per_task`` rows (by
+    default the bucket size of running aggregates) are shared by many tasks.
     """
+    sides = _sides(orders, receipts)
+    most = rows_per_bucket_of(sides, rows_per_task)
+    busy = busy_keys(sides, ["tx_id"], most)
+    few = sides if busy is None else sides.join(busy, "tx_id", "left_anti")
     each = Window.partitionBy("tx_id").orderBy("seq", "side")
-    walked = _sides(orders, receipts).select(
-        "*", F.lag(F.struct("seq", "side", "order_id", "event_time", "pay_channel")).over(each).alias("prev"),
-        F.row_number().over(each).cast("long").alias("idx"))
-    changed = F.col("prev").isNotNull() & (F.col("prev.side") != F.col("side"))
-    walked = walked.withColumn("_changed", changed)
-    start = F.max(F.when(~F.col("_changed"), F.col("idx"))).over(each)
-    paired = F.col("_changed") & (F.pmod(F.col("idx") - start, F.lit(2)) == 1)
-    return walked.withColumn("paired", paired).drop("_changed")
+    walked = few.select("*", F.lag(_row()).over(each).alias("prev"),
+                        F.row_number().over(each).cast("long").alias("idx")).withColumn("_changed", _changed())
+    walked = _paired(walked, F.max(F.when(~F.col("_changed"), F.col("idx"))).over(each)).drop("_changed")
+    if busy is None:
+        return walked
+    return walked.unionByName(_walk_stretches(sides.join(busy, "tx_id", "left_semi"), most))
 
 
 def pairs(walked: DataFrame) -> DataFrame:
