@@ -7,10 +7,15 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
+import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import models
+from tideline.operators.rising import rising_process
 from tideline.operators.running import ROWS_PER_BUCKET_CONF
 from tideline.plans import custom, event_time, reconcile, traffic
 from tideline.streaming import live_sensors
@@ -115,3 +120,31 @@ def test_times_at_the_ends_of_the_range(spark, log_dir, job):
     found = job(spark, folder).collect()
     if job is event_time.sensor_too_late_rows:
         assert {r["seq"] for r in found} == {2, 4}
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(steps=st.lists(st.tuples(st.integers(0, 7), st.integers(-1, 5)), min_size=1, max_size=40),
+       cuts=st.lists(st.integers(1, 39), max_size=6), grouping=st.randoms(use_true_random=False))
+def test_effects_of_rising_stretches(steps, cuts, grouping):
+    """Effects combine in any grouping to what the walk does."""
+    process = rising_process(5)
+    frame = pd.DataFrame({"seq": range(len(steps)), "t": np.cumsum([s[0] for s in steps]) + 100,
+                          "vc": np.cumsum([s[1] for s in steps]), "deadline": -1, "armed": -1})
+    edges = [0, *sorted({c for c in cuts if c < len(steps)}), len(steps)]
+    effects = [process.effect(frame.iloc[a:b]) for a, b in zip(edges, edges[1:])]
+    while len(effects) > 1:
+        i = grouping.randrange(len(effects) - 1)
+        effects[i:i + 2] = [process.combine(*effects[i:i + 2])]
+    first = frame["t"][0].item()
+    for before in [process.start(), *((v, d, 77) for v in (-3, 3) for d in (-1, first - 2, first, first + 3, first + 5))]:
+        after = process.walk(("",), before, frame)[0]
+        found = process.apply(effects[0], before)
+        assert found[:2] == after[:2] and (found[2] == after[2] or after[1] == -1)
+
+
+@pytest.mark.parametrize("rows_per_task", [30, 10**6])
+def test_one_endless_rise(spark, log_dir, rows_per_task):
+    folder = log_dir("sensor_feed", [(i, T0 + timedelta(milliseconds=700 * i), f"s,{i},{i}") for i in range(900)])
+    readings = event_time.read_readings(spark, folder)
+    found = sorted(tuple(r) for r in event_time.walk_rises(readings, 5, rows_per_task).select("armed_seq", "pending").collect())
+    assert found == [(i, i == 896) for i in range(0, 900, 8)]

@@ -35,8 +35,8 @@ class KeyedProcess:
 
     The other functions let a key be shared by tasks: ``effect(rows)`` is what
     rows do to any state, ``combine(earlier, later)`` the effect of both, and
-    ``apply(effect, state)`` the state after it. States and effects must be
-    picklable and small.
+    ``apply(effect, state)`` the state after it. States and effects are
+    small and made of plain Python values.
     """
 
     start: Callable[[], Any]

@@ -9,20 +9,18 @@ maxima and per-sensor orderings go through the bucketed running operator.
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.time import floor_to
+from tideline.operators.keyed_process import process_by_key
 from tideline.operators.lateness import (LATE, MAX_SO_FAR, ON_TIME, PREV_MAX, TOO_LATE, event_time_disorder,
                                          first_seq_reaching, lateness_class, watermark_ms)
-from tideline.operators.running import RunAgg, running, running_by_seq, seq_buckets
+from tideline.operators.rising import NONE, rising_process
+from tideline.operators.running import RunAgg, running_by_seq
 from tideline.operators.sessions import SESSION, assign_sessions
 from tideline.plans.sensors import read_readings
-from tideline.session import materialize, ship_package
+from tideline.session import materialize
 
 WINDOW = 5          # tumbling event-time window, seconds
 DELAY = 3           # watermark delay (bounded out-of-orderness), seconds
@@ -230,42 +228,6 @@ def run_sensor_timers(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 # --- rising-level alert ----------------------------------------------------------
 
-def _walk_runs(delay_us: int):
-    """Walk readings sorted by (id, _run, seq), holding one batch and one
-    deadline at a time.
-
-    Per reading: an armed deadline at or before its time fires first; then a
-    rise arms ``t + delay`` unless armed, and a non-rise disarms. A deadline
-    still armed after a run's last reading is ``pending``. Rows without a
-    time bring a deadline that was armed before.
-    """
-    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = deadline = armed = None
-        for batch in itertools.chain(batches, [None]):
-            out = []
-            rows = zip(*(c.to_pylist() for c in batch.columns)) if batch is not None else [(None,) * 7]
-            for sensor, run, seq, t, rise, old_deadline, old_armed in rows:
-                if (sensor, run) != key:
-                    if deadline is not None:
-                        out.append((key[0], deadline, armed, True))
-                    key, deadline, armed = (sensor, run), None, None
-                if t is None:
-                    deadline, armed = old_deadline, old_armed
-                    continue
-                if deadline is not None and deadline <= t:
-                    out.append((sensor, deadline, armed, False))
-                    deadline = None
-                if not rise:
-                    deadline = None
-                elif deadline is None:
-                    deadline, armed = t + delay_us, seq
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)],
-                                                 names=["id", "alert_us", "armed_seq", "pending"])
-
-    return walk
-
-
 def walk_rises(readings: DataFrame, delay: int = RISE_FOR, rows_per_bucket: int | None = None,
                carried: DataFrame | None = None) -> DataFrame:
     """Deadlines (id, alert_us, armed_seq, pending) of levels rising for
@@ -273,30 +235,18 @@ def walk_rises(readings: DataFrame, delay: int = RISE_FOR, rows_per_bucket: int
     ones fired.
 
     A reading is a rise when it is the sensor's first or exceeds the previous
-    level. Every non-rise disarms, so the state restarts after each one: the
-    readings are cut into runs of rises (each with the non-rise that ends it),
-    which are spread over the tasks and walked in order. ``carried`` (seq, id,
-    vc, deadline, armed) is each sensor's last reading of earlier input, with
-    the deadline then armed.
+    level. ``carried`` (seq, id, vc, deadline, armed) is each sensor's last
+    reading of earlier input, with the deadline then armed. A sensor with more
+    than ``rows_per_bucket`` readings is shared by many tasks.
     """
-    none = F.lit(None).cast("long")
-    base = readings.select("seq", "id", "vc", F.unix_micros("arrived").alias("t"), none.alias("deadline"),
+    none = F.lit(NONE).cast("long")
+    rows = readings.select("seq", "id", "vc", F.unix_micros("arrived").alias("t"), none.alias("deadline"),
                            none.alias("armed"))
     if carried is not None:
-        base = base.unionByName(carried.select("seq", "id", "vc", none.alias("t"), "deadline", "armed"))
-    # Both passes follow seq, so they share one set of buckets.
-    bucket, nb = seq_buckets(base, "seq", rows_per_bucket)
-    prev = running(base, ["id"], [F.col("seq")], [RunAgg("_prev", "max", F.struct(F.col("seq"), F.col("vc")),
-                                                         inclusive=False)], bucket, nb)
-    rises = materialize(prev.withColumn("rise", F.col("_prev").isNull() | (F.col("vc") > F.col("_prev.vc")))
-                        .drop("_prev"))
-    runs = running(rises, ["id"], [F.col("seq")],
-                   [RunAgg("_run", "sum", F.when(F.col("rise"), 0).otherwise(1).cast("long"), inclusive=False)],
-                   bucket, nb)
-    ship_package(readings.sparkSession)
-    return (runs.select("id", F.coalesce("_run", F.lit(0)).alias("_run"), "seq", "t", "rise", "deadline", "armed")
-            .repartition("id", "_run").sortWithinPartitions("id", "_run", "seq")
-            .mapInArrow(_walk_runs(delay * 1_000_000), "id string, alert_us long, armed_seq long, pending boolean"))
+        rows = rows.unionByName(carried.select("seq", "id", "vc", none.alias("t"), F.coalesce("deadline", none).alias("deadline"),
+                                               F.coalesce("armed", none).alias("armed")))
+    return process_by_key(rows, ["id"], "seq", rising_process(delay * 1_000_000),
+                          "id string, alert_us long, armed_seq long, pending boolean", rows_per_bucket)
 
 
 def rising_alerts(readings: DataFrame, delay: int = RISE_FOR, rows_per_bucket: int | None = None) -> DataFrame:
