@@ -18,8 +18,8 @@ from tideline.functions.text import json_of, reading_text
 from tideline.operators.parse import parse_sensor_lines, quarantined, tag_sensor_lines
 from tideline.operators.running import RunAgg, running_by_seq
 from tideline.session import materialize, new_work_dir
-from tideline.sinks.local import DERBY_DRIVER, JsonLinesRowWriter, local_derby_url
-from tideline.sinks.writers import append_jdbc, write_rows
+from tideline.sinks.local import DERBY_DRIVER, CommittedJsonLines, local_derby_url
+from tideline.sinks.writers import append_jdbc, write_rows, write_rows_committed
 from tideline.sources.tables import read_log
 
 WARN_LEVEL = 5
@@ -284,23 +284,22 @@ def sensor_jdbc_append(spark: SparkSession, data_dir: str, url: str | None = Non
     return rows.select("id", "ts", "vc")
 
 
+ROW_FIELDS = "id string, ts long, vc int"
+
+
 def sensor_row_writer(spark: SparkSession, data_dir: str, writer_factory=None,
                       out_dir: str | None = None) -> DataFrame:
     """Send every reading through a row writer (one connection per task, one
     insert per row) and return the rows the writer received.
 
     The default writer keeps JSON lines in a fresh folder under the session's
-    checkpoint folder, which is then read back.
+    checkpoint folder, which count once all tasks have ended, and which are then
+    read back.
     """
     rows = sensor_jdbc_rows(spark, data_dir)
-    if writer_factory is None:
-        out_dir = out_dir or new_work_dir(spark, "sensor_row_writer")
-        # "file:/x" is a path to Spark, but not a URI elsewhere.
-        folder = out_dir if "://" in out_dir else out_dir.removeprefix("file:")
-
-        def writer_factory():
-            return JsonLinesRowWriter(folder)
-    write_rows(rows, writer_factory)
-    if out_dir is None:
-        return rows
-    return spark.read.schema("id string, ts long, vc int").json(f"{out_dir}/part-*.jsonl")
+    if writer_factory is not None:
+        write_rows(rows, writer_factory)
+        return rows if out_dir is None else spark.read.schema(ROW_FIELDS).json(f"{out_dir}/part-*.jsonl")
+    out_dir = out_dir or new_work_dir(spark, "sensor_row_writer")
+    write_rows_committed(rows, lambda: CommittedJsonLines(out_dir), "sensor")
+    return spark.read.schema(ROW_FIELDS).json(CommittedJsonLines(out_dir).files("sensor"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution with skew
@@ -59,6 +60,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tideline/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def open_storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI on shared storage, and the path in it,
+    for tasks that write files of their own."""
+    # "file:/x" is a path to Spark, but not a URI elsewhere.
+    return fs.FileSystem.from_uri(path if "://" in path else path.removeprefix("file:"))
+
+
 _SHIPPED: set[str] = set()
 
 
