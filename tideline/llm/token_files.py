@@ -22,14 +22,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.llm import word_packing
 from tideline.llm.byte_tokens import read_spec, share_tokenizer
-from tideline.session import materialize, ship_package
+from tideline.session import materialize, open_storage, ship_package
 
 MAGIC = b"TOKENS01"
 #: A file is closed when it has that many ids.
@@ -43,7 +42,7 @@ def write_file(path: str, ids: np.ndarray, index: pa.Table) -> None:
     with pa.ipc.new_stream(sink, index.schema) as stream:
         stream.write_table(index)
     tail = sink.getvalue()
-    store, place = fs.FileSystem.from_uri(path)
+    store, place = open_storage(path)
     store.create_dir(place.rpartition("/")[0], recursive=True)
     with store.open_output_stream(place) as out:
         out.write(MAGIC + np.array([len(words), len(offsets) - 1, len(ids), tail.size], "<i8").tobytes())
@@ -56,7 +55,7 @@ class TokenFile:
     """Reads a file's texts, or any of its ids without the ones before."""
 
     def __init__(self, path: str):
-        store, place = fs.FileSystem.from_uri(path)
+        store, place = open_storage(path)
         self.file = store.open_input_file(place)
         head = self.file.read_at(40, 0)
         if head[:8] != MAGIC:
