@@ -87,17 +87,18 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(spark.sparkContext.applicationId)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared checkpoint
     folder and read it back, cutting the lineage. For intermediate results
     that several later steps read: they are computed once, survive the loss
     of an executor (unlike a cache), and are read column-pruned. The shuffle
-    files behind the table go as soon as it is written."""
+    files behind the table go as soon as it is written. ``compression`` is the
+    Parquet codec; ``zstd`` takes less disk for a little more time."""
     spark, path = df.sparkSession, new_work_dir(df.sparkSession, "stage")
     before = spark.conf.get(CLEAN_SHUFFLES, None)
     spark.conf.set(CLEAN_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         if before is None:
             spark.conf.unset(CLEAN_SHUFFLES)
