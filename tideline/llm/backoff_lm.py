@@ -1,6 +1,6 @@
 """A Katz backoff word model, learned and applied where the counts are.
 
-Texts are gathered into blocks of about 400,000 tokens. A block asks for
+Texts are gathered into blocks of about 600,000 tokens. A block asks for
 each of its distinct words and word pairs once: the sorted keys are cut into
 ranges, and one task merges the counts of one range from all blocks and answers
 every block. The pairs of one first word lie in all ranges. Each range adds up
@@ -27,7 +27,7 @@ from tideline.llm import keyblocks as kb
 from tideline.llm import textarrays as ta
 from tideline.session import materialize, ship_package
 
-BLOCK_TOKENS = 400_000
+BLOCK_TOKENS = 600_000
 #: Keys that one task merges, about.
 RANGE_KEYS = 500_000
 #: Counts above this one are trusted as they are.
@@ -240,7 +240,7 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
                        F.coalesce(learned, F.lit(False)).alias("learned"))
     kind = rows.schema[0].dataType.simpleString()
     blocks = materialize(rows.mapInArrow(
-        _gather, f"block long, ids array<{kind}>, learned binary, sizes binary, words binary, places binary"))
+        _gather, f"block long, ids array<{kind}>, learned binary, sizes binary, words binary, places binary"), "zstd")
     size = blocks.agg(F.sum(F.length("places")) / 4).first()[0] or 0
     ranges = max(1, int(size // RANGE_KEYS))
 
@@ -252,7 +252,7 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
 
     cut = blocks.drop("ids")
     words = materialize(cut.mapInArrow(ask_words, _WORDS).groupBy("range")
-                        .applyInArrow(_merge_words, f"{_ANSWER}, facts array<long>"))
+                        .applyInArrow(_merge_words, f"{_ANSWER}, facts array<long>"), "zstd")
     vocabulary, once, total = _facts(words, 3)
 
     def ask_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +265,7 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
 
     known = cut.join(kb.collected(words, "counts"), "block")
     pairs = materialize(known.mapInArrow(ask_pairs, _PAIRS).groupBy("range").applyInArrow(
-        _merge_pairs(once, total), f"{_ANSWER}, facts array<long>, firsts binary, sums binary"))
+        _merge_pairs(once, total), f"{_ANSWER}, facts array<long>, firsts binary, sums binary"), "zstd")
     factors = discounts(np.array(_facts(pairs, TRUSTED + 1)))
 
     def ask_firsts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,7 +279,7 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
 
     told = pairs.filter("firsts is not null").select("firsts", "sums").mapInArrow(tell_firsts, _FIRSTS)
     firsts = materialize(cut.mapInArrow(ask_firsts, _FIRSTS).unionByName(told).groupBy("range")
-                         .applyInArrow(_merge_firsts(factors), _ANSWER))
+                         .applyInArrow(_merge_firsts(factors), _ANSWER), "zstd")
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
