@@ -3,9 +3,10 @@
 Texts are gathered into blocks of about 600,000 tokens. A block asks for
 each of its distinct words and word pairs once: the sorted keys are cut into
 ranges, and one task merges the counts of one range from all blocks and answers
-every block. The pairs of one first word lie in all ranges. Each range adds up
-what it holds of a first word, and those sums, merged in the same way, give the
-word's exact backoff weight under discounts that hold for the whole corpus.
+every block. One of the blocks that hold a pair is told to answer for it: it
+adds the pair to what it knows of the first word, and those sums, merged in the
+same way, give the word's exact backoff weight under discounts that hold for the
+whole corpus.
 
 The probability of a token after another is its Good-Turing discounted share
 if the pair was seen, else the first word's backoff weight times the token's
@@ -18,7 +19,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,11 +132,6 @@ def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-def first_words(keys: np.ndarray) -> np.ndarray:
-    """The hash of each pair's first word."""
-    return keys & np.uint64(0xFFFFFFFF)
-
-
 class Block:
     """One block's arrays: ``places`` of its tokens among its ``words``."""
 
@@ -147,28 +142,24 @@ class Block:
         self.taught = np.repeat(self.learned, self.sizes)
         self.begins = np.cumsum(self.sizes) - self.sizes
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct pairs, each token's place among them, and the place of each
-        pair's second word. The upper half of a pair's key depends on both
-        words, so that the pairs of a frequent first word go to all ranges."""
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct pairs, each token's place among them, and each pair's first
+        word and the place of its second one."""
         tokens = self.words[self.places]
         before = np.roll(tokens, 1)
         before[self.begins] = START
-        both = ta.mix(before * np.uint64(3) + tokens) >> np.uint64(32) << np.uint64(32)
-        keys, one, places = np.unique(both | (ta.mix(before) >> np.uint64(32)),
-                                      return_index=True, return_inverse=True)
-        return keys, places, self.places[one]
+        keys, one, places = np.unique(ta.mix(before * np.uint64(3) + tokens), return_index=True, return_inverse=True)
+        return keys, places, before[one], self.places[one]
 
     def firsts(self) -> np.ndarray:
-        """Sorted distinct hashes of all words that a pair can begin with."""
-        return np.unique(ta.mix(np.r_[self.words, START]) >> np.uint64(32))
+        """All words that a pair can begin with, sorted."""
+        return np.unique(np.r_[self.words, START])
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.begins)
 
 
 _WORDS = "range int, block long, keys binary, counts binary"
-_PAIRS = f"{_WORDS}, seconds binary"
 _FIRSTS = "range int, block long, keys binary, sums binary"
 _ANSWER = "range int, block long, answer binary"
 
@@ -195,18 +186,15 @@ def _merge_words(group: pa.Table) -> pa.Table:
     return _answer(group, keys, total[place], facts=[int((total > 0).sum()), int((total == 1).sum()), int(total.sum())])
 
 
-def _merge_pairs(once: int, tokens: int) -> Callable[[pa.Table], pa.Table]:
-    """Counts of one range of pairs, with the sums of its first words;
-    ``facts``: pairs seen 1 to ``TRUSTED`` + 1 times."""
-    def merge(group: pa.Table) -> pa.Table:
-        keys = [kb.unpack(k) for k in group.column("keys").to_pylist()]
-        every, one, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        total = np.bincount(place, _joined(group, "counts", np.uint32), len(every)).astype(np.int64)
-        singles = word_chances(_joined(group, "seconds", np.int64)[one], once, tokens)
-        firsts, sums = sum_pairs(first_words(every), total, singles)
-        return _answer(group, keys, total[place], facts=sums["times"].sum(axis=0, dtype=np.int64).tolist(),
-                       firsts=kb.pack(firsts), sums=kb.planes(sums))
-    return merge
+def _merge_pairs(group: pa.Table) -> pa.Table:
+    """Counts of one range of pairs, doubled, and 1 more for the one block that
+    answers for the pair; ``facts``: pairs seen 1 to ``TRUSTED`` + 1 times."""
+    keys = [kb.unpack(k) for k in group.column("keys").to_pylist()]
+    every, one, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    total = np.bincount(place, _joined(group, "counts", np.uint32), len(every)).astype(np.int64)
+    told = 2 * total[place]
+    told[one] += 1
+    return _answer(group, keys, told, facts=np.bincount(total[total <= TRUSTED + 1], minlength=TRUSTED + 2)[1:].tolist())
 
 
 def _merge_firsts(factors: np.ndarray) -> Callable[[pa.Table], pa.Table]:
@@ -214,7 +202,7 @@ def _merge_firsts(factors: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     def merge(group: pa.Table) -> pa.Table:
         keys = [kb.unpack(k) for k in group.column("keys").to_pylist()]
         place, weights = merge_sums(np.concatenate(keys), _joined(group, "sums", SUMS), factors)
-        return _answer(group, keys, weights[place]).filter(pc.field("block") >= 0)
+        return _answer(group, keys, weights[place])
     return merge
 
 
@@ -240,7 +228,7 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
                        F.coalesce(learned, F.lit(False)).alias("learned"))
     kind = rows.schema[0].dataType.simpleString()
     blocks = materialize(rows.mapInArrow(
-        _gather, f"block long, ids array<{kind}>, learned binary, sizes binary, words binary, places binary"), "zstd")
+        _gather, f"block long, ids array<{kind}>, learned binary, sizes binary, words binary, places binary"))
     size = blocks.agg(F.sum(F.length("places")) / 4).first()[0] or 0
     ranges = max(1, int(size // RANGE_KEYS))
 
@@ -252,34 +240,35 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
 
     cut = blocks.drop("ids")
     words = materialize(cut.mapInArrow(ask_words, _WORDS).groupBy("range")
-                        .applyInArrow(_merge_words, f"{_ANSWER}, facts array<long>"), "zstd")
+                        .applyInArrow(_merge_words, f"{_ANSWER}, facts array<long>"))
     vocabulary, once, total = _facts(words, 3)
 
     def ask_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in kb.rows(batches):
             block = Block(row)
-            keys, places, second = block.pairs()
+            keys, places, _, _ = block.pairs()
             counts = np.bincount(places[block.taught], minlength=len(keys)).astype(np.uint32)
-            yield kb.requests(row["block"], ranges, keys, counts=counts,
-                              seconds=kb.answers(row["counts"], np.int64)[second])
+            yield kb.requests(row["block"], ranges, keys, counts=counts)
 
-    known = cut.join(kb.collected(words, "counts"), "block")
-    pairs = materialize(known.mapInArrow(ask_pairs, _PAIRS).groupBy("range").applyInArrow(
-        _merge_pairs(once, total), f"{_ANSWER}, facts array<long>, firsts binary, sums binary"), "zstd")
+    pairs = materialize(cut.mapInArrow(ask_pairs, _WORDS).groupBy("range")
+                        .applyInArrow(_merge_pairs, f"{_ANSWER}, facts array<long>"))
     factors = discounts(np.array(_facts(pairs, TRUSTED + 1)))
 
     def ask_firsts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in kb.rows(batches):
-            firsts = Block(row).firsts()
-            yield kb.requests(row["block"], ranges, firsts << np.uint64(32), sums=np.zeros(len(firsts), SUMS))
-
-    def tell_firsts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in kb.rows(batches):
-            yield kb.requests(-1, ranges, kb.unpack(row["firsts"]) << np.uint64(32), sums=kb.from_planes(row["sums"], SUMS))
-
-    told = pairs.filter("firsts is not null").select("firsts", "sums").mapInArrow(tell_firsts, _FIRSTS)
-    firsts = materialize(cut.mapInArrow(ask_firsts, _FIRSTS).unionByName(told).groupBy("range")
-                         .applyInArrow(_merge_firsts(factors), _ANSWER), "zstd")
+            block = Block(row)
+            _, _, first, second = block.pairs()
+            told, singles = kb.answers(row["pairs"], np.int64), word_chances(kb.answers(row["counts"], np.int64), once, total)
+            own = told % 2 == 1
+            known, sums = sum_pairs(first[own], told[own] // 2, singles[second[own]])
+            firsts = block.firsts()
+            every = np.zeros(len(firsts), SUMS)
+            every[np.searchsorted(firsts, known)] = sums
+            yield kb.requests(row["block"], ranges, firsts, sums=every)
+
+    answered = [kb.collected(words, "counts"), kb.collected(pairs, "pairs")]
+    firsts = materialize(cut.join(answered[0], "block").join(answered[1], "block").mapInArrow(ask_firsts, _FIRSTS)
+                         .groupBy("range").applyInArrow(_merge_firsts(factors), _ANSWER))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -290,16 +279,16 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
                 counts_of = kb.answers(row["counts"], np.int64)
                 counts = counts_of[block.places]
                 base = np.log10((counts + 0.1) / (total + 0.1 * (vocabulary + 1)))
-                keys, places, second = block.pairs()
-                weights = kb.answers(row["weights"], WEIGHTS)[np.searchsorted(block.firsts(), first_words(keys))]
-                chance = pair_chances(kb.answers(row["pairs"], np.int64), word_chances(counts_of, once, total)[second],
+                _, places, first, second = block.pairs()
+                weights = kb.answers(row["weights"], WEIGHTS)[np.searchsorted(block.firsts(), first)]
+                chance = pair_chances(kb.answers(row["pairs"], np.int64) // 2, word_chances(counts_of, once, total)[second],
                                       weights, factors)[places]
                 yield pa.RecordBatch.from_arrays(
                     [one.column("ids").flatten(), pa.array(block.sizes.astype(np.int64)),
                      pa.array(block.per_text((counts > 0).astype(np.int64))), pa.array(block.per_text(base)),
                      pa.array(block.per_text(chance))], names=["id", "n_tokens", "n_known", "base_score", "score"])
 
-    out = blocks.join(kb.collected(words, "counts"), "block").join(kb.collected(pairs, "pairs"), "block") \
+    out = blocks.join(answered[0], "block").join(answered[1], "block") \
         .join(kb.collected(firsts, "weights"), "block").mapInArrow(score, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return out.select(F.col("id").alias(id), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                       F.lit(vocabulary).cast("long").alias("vocabulary"), "base_score", "score")

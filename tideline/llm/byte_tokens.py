@@ -21,8 +21,8 @@ CUT = re.compile("[ ](?=[^\\s\x00-\x20\x7f-\xa0᠎​-‏⁠﻿])")
 #: Letters and what follows them. In every Unicode version, the first part are
 #: letters and the second begins with none, so that no token holds both.
 WORD = re.compile("([a-zA-ZÀ-ÖØ-öø-ȳ]+)([!-/:-@\\[-`{-~].*)", re.DOTALL)
-#: Pieces that are remembered before an encoder starts afresh, and the longest.
-MEMORY, LONGEST = 1_500_000, 40
+#: The longest piece that is remembered.
+LONGEST = 40
 
 
 def read_spec(path: str) -> str:
@@ -32,17 +32,18 @@ def read_spec(path: str) -> str:
 
 
 class Pieces(dict):
-    """The ids of ``lead`` and a piece of text, encoded when first asked for."""
+    """The ids of ``lead`` and a piece of text, encoded when first asked for;
+    with ``most`` pieces, it starts afresh."""
 
-    def __init__(self, encode: Callable[[str], bytes], lead: str, tails: Pieces | None = None):
+    def __init__(self, encode: Callable[[str], bytes], lead: str, most: int, tails: Pieces | None = None):
         super().__init__()
-        self.encode, self.lead, self.tails = encode, lead, tails
+        self.encode, self.lead, self.most, self.tails = encode, lead, most, tails
 
     def __missing__(self, piece: str) -> bytes:
         cut = self.tails is not None and WORD.fullmatch(piece)
         ids = self[cut[1]] + self.tails[cut[2]] if cut else self.encode(self.lead + piece)
         if len(piece) <= LONGEST:
-            if len(self) >= MEMORY:
+            if len(self) >= self.most:
                 self.clear()
             self[piece] = ids
         return ids
@@ -50,9 +51,10 @@ class Pieces(dict):
 
 class ByteTokenizer:
     """``spec`` is the text of a vocabulary file. With ``marks``, strings of
-    special tokens inside texts become those tokens; else they are plain text."""
+    special tokens inside texts become those tokens; else they are plain text.
+    About ``most`` pieces of text are remembered, some 200 bytes each."""
 
-    def __init__(self, spec: str, marks: bool):
+    def __init__(self, spec: str, marks: bool, most: int = 400_000):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(spec)
@@ -66,7 +68,7 @@ class ByteTokenizer:
         if rules.get("normalizer") or before.get("type") != "ByteLevel" or before.get("add_prefix_space") \
                 or not before.get("use_regex", True):
             self.whole = re.compile("")
-        self.pieces = Pieces(self._encode, " ", Pieces(self._encode, ""))
+        self.pieces = Pieces(self._encode, " ", most, Pieces(self._encode, "", most // 10))
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
@@ -79,14 +81,14 @@ class ByteTokenizer:
         return b"".join([self._encode(first) if first else b"", *map(self.pieces.__getitem__, rest)])
 
 
-def share_tokenizer(spark: SparkSession, spec: str, marks: bool) -> Callable[[], ByteTokenizer]:
+def share_tokenizer(spark: SparkSession, spec: str, marks: bool, most: int = 400_000) -> Callable[[], ByteTokenizer]:
     """For use in tasks: a tokenizer that each Python worker makes once and
     keeps for its later tasks, with the pieces it remembers."""
     kept = spark.sparkContext.broadcast({})
 
     def get() -> ByteTokenizer:
         if "tokenizer" not in kept.value:
-            kept.value["tokenizer"] = ByteTokenizer(spec, marks)
+            kept.value["tokenizer"] = ByteTokenizer(spec, marks, most)
         return kept.value["tokenizer"]
 
     return get

@@ -27,7 +27,7 @@ from tideline.llm import keyblocks as kb
 from tideline.llm.byte_tokens import ByteTokenizer, read_spec, share_tokenizer, token_bytes
 from tideline.session import materialize, ship_package
 
-BLOCK_LINKS = 1_000_000
+BLOCK_LINKS = 500_000
 #: Texts are aligned in batches of about so many characters.
 BATCH_CHARS = 1 << 18
 #: Per text, besides its id: counts of tokens, groups and overlaps.

@@ -33,6 +33,8 @@ from tideline.session import materialize, open_storage, ship_package
 MAGIC = b"TOKENS01"
 #: A file is closed when it has that many ids.
 FILE_IDS = 1 << 22
+#: Pieces of text whose ids a worker remembers.
+PIECES = 1_500_000
 
 
 def write_file(path: str, ids: np.ndarray, index: pa.Table) -> None:
@@ -89,7 +91,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end: int, t
     decide. Other columns are ignored; an empty table gives no file.
     """
     ship_package(docs.sparkSession)
-    get_tokenizer = share_tokenizer(docs.sparkSession, read_spec(vocabulary), marks=True)
+    get_tokenizer = share_tokenizer(docs.sparkSession, read_spec(vocabulary), marks=True, most=PIECES)
     rows = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
