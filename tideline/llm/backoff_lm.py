@@ -1,6 +1,6 @@
 """A Katz backoff word model, learned and applied where the counts are.
 
-Texts are gathered into blocks of about 600,000 tokens. A block asks for
+Texts are gathered into blocks of about 250,000 tokens. A block asks for
 each of its distinct words and word pairs once: the sorted keys are cut into
 ranges, and one task merges the counts of one range from all blocks and answers
 every block. One of the blocks that hold a pair is told to answer for it: it
@@ -27,7 +27,7 @@ from tideline.llm import keyblocks as kb
 from tideline.llm import textarrays as ta
 from tideline.session import materialize, ship_package
 
-BLOCK_TOKENS = 600_000
+BLOCK_TOKENS = 250_000
 #: Keys that one task merges, about.
 RANGE_KEYS = 500_000
 #: Counts above this one are trusted as they are.

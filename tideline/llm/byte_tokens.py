@@ -13,9 +13,12 @@ import json
 import re
 from array import array
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 #: A space before something that is no white space by any Unicode version.
 CUT = re.compile("[ ](?=[^\\s\x00-\x20\x7f-\xa0᠎​-‏⁠﻿])")
 #: Letters and what follows them. In every Unicode version, the first part are
@@ -81,15 +84,15 @@ class ByteTokenizer:
         return b"".join([self._encode(first) if first else b"", *map(self.pieces.__getitem__, rest)])
 
 
-def share_tokenizer(spark: SparkSession, spec: str, marks: bool, most: int = 400_000) -> Callable[[], ByteTokenizer]:
-    """For use in tasks: a tokenizer that each Python worker makes once and
-    keeps for its later tasks, with the pieces it remembers."""
+def once_in_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """For use in tasks: gives what ``make`` makes, which each Python worker
+    calls once and keeps for its later tasks of the same job."""
     kept = spark.sparkContext.broadcast({})
 
-    def get() -> ByteTokenizer:
-        if "tokenizer" not in kept.value:
-            kept.value["tokenizer"] = ByteTokenizer(spec, marks, most)
-        return kept.value["tokenizer"]
+    def get() -> T:
+        if "made" not in kept.value:
+            kept.value["made"] = make()
+        return kept.value["made"]
 
     return get
 

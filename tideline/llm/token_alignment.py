@@ -19,17 +19,20 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.llm import keyblocks as kb
-from tideline.llm.byte_tokens import ByteTokenizer, read_spec, share_tokenizer, token_bytes
+from tideline.llm.byte_tokens import ByteTokenizer, once_in_worker, read_spec, token_bytes
 from tideline.session import materialize, ship_package
 
 BLOCK_LINKS = 500_000
 #: Texts are aligned in batches of about so many characters.
-BATCH_CHARS = 1 << 18
+BATCH_CHARS = 1 << 17
+#: Pieces of text whose ids a worker remembers.
+PIECES = 250_000
 #: Per text, besides its id: counts of tokens, groups and overlaps.
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -86,13 +89,12 @@ def _names(n: int) -> np.ndarray:
 
 class Aligner:
     """Aligns batches of texts; ``spec`` and ``model`` are the contents of a
-    tokenizers and a sentencepiece vocabulary file, ``tokenizer`` is made from
-    the first."""
+    tokenizers and a sentencepiece vocabulary file."""
 
-    def __init__(self, tokenizer: ByteTokenizer, spec: str, model: bytes):
+    def __init__(self, spec: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.a, self.b = tokenizer, SentencePieceProcessor(model_proto=model)
+        self.a, self.b = ByteTokenizer(spec, marks=False, most=PIECES), SentencePieceProcessor(model_proto=model)
         self.a_bytes, self.b_bytes = token_bytes(spec), piece_bytes(model)
         self.a_widths, self.b_widths = (np.array([len(x) for x in y]) for y in (self.a_bytes, self.b_bytes))
         self.a_names, self.b_names = _names(len(self.a_bytes)), _names(len(self.b_bytes))
@@ -147,14 +149,14 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, t
     """
     ship_package(docs.sparkSession)
     spec = read_spec(byte_vocabulary)
-    get_tokenizer = share_tokenizer(docs.sparkSession, spec, marks=False)
     with open(piece_vocabulary, "rb") as file:
         model = file.read()
+    get_aligner = once_in_worker(docs.sparkSession, lambda: Aligner(spec, model))
     rows = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
     kind = rows.schema[0].dataType.simpleString()
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, block, parts, size = Aligner(get_tokenizer(), spec, model), TaskContext.get().partitionId() << 32, [], 0
+        aligner, block, parts, size = get_aligner(), TaskContext.get().partitionId() << 32, [], 0
 
         def finish() -> pa.RecordBatch:
             pairs, places = np.unique(np.concatenate([p[2] for p in parts]), return_inverse=True)
@@ -170,13 +172,13 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, t
                 names=["block", "ids", *COUNTS, "groups_sha256", "pairs", "counts", "places"])
 
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            filled = np.cumsum([len(t or "") + 1 for t in texts])
+            texts = batch.column(1)
+            filled = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False) + 1)
             first = 0
             while first < len(texts):
                 before = filled[first - 1] if first else 0
                 last = max(first + 1, int(np.searchsorted(filled, before + BATCH_CHARS, "right")))
-                columns, pairs = aligner.align(texts[first:last])
+                columns, pairs = aligner.align(texts[first:last].to_pylist())
                 parts.append((batch.column(0).slice(first, last - first), columns, pairs))
                 first, size = last, size + len(pairs)
                 if size >= BLOCK_LINKS:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.llm import word_packing
-from tideline.llm.byte_tokens import read_spec, share_tokenizer
+from tideline.llm.byte_tokens import ByteTokenizer, once_in_worker, read_spec
 from tideline.session import materialize, open_storage, ship_package
 
 MAGIC = b"TOKENS01"
@@ -91,7 +91,8 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end: int, t
     decide. Other columns are ignored; an empty table gives no file.
     """
     ship_package(docs.sparkSession)
-    get_tokenizer = share_tokenizer(docs.sparkSession, read_spec(vocabulary), marks=True, most=PIECES)
+    spec = read_spec(vocabulary)
+    get_tokenizer = once_in_worker(docs.sparkSession, lambda: ByteTokenizer(spec, marks=True, most=PIECES))
     rows = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
