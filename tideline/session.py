@@ -21,7 +21,12 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: While an intermediate table is written: shuffle files go right after, and
+#: Python workers get rows, such as long texts, in batches of limited size.
+WRITE_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def build_session(app_name: str = "tideline", master: str | None = None,
@@ -95,13 +100,15 @@ def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
     files behind the table go as soon as it is written. ``compression`` is the
     Parquet codec; ``zstd`` takes less disk for a little more time."""
     spark, path = df.sparkSession, new_work_dir(df.sparkSession, "stage")
-    before = spark.conf.get(CLEAN_SHUFFLES, None)
-    spark.conf.set(CLEAN_SHUFFLES, "true")
+    before = {name: spark.conf.get(name, None) for name in WRITE_CONF}
+    for name, value in WRITE_CONF.items():
+        spark.conf.set(name, value)
     try:
         df.write.parquet(path, compression=compression)
     finally:
-        if before is None:
-            spark.conf.unset(CLEAN_SHUFFLES)
-        else:
-            spark.conf.set(CLEAN_SHUFFLES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     return spark.read.parquet(path)
