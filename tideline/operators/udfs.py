@@ -25,9 +25,11 @@ from dataclasses import dataclass
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, _parse_datatype_string
 
 from tideline.session import ship_package
 
@@ -216,4 +218,10 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], init: C
             if last is not None and len(last):
                 yield last[names]
 
-    return arranged.mapInPandas(run, schema)
+    kinds = to_arrow_schema(_parse_datatype_string(schema))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for out in run(batch.to_pandas() for batch in batches):
+            yield pa.RecordBatch.from_pandas(out, schema=kinds, preserve_index=False)
+
+    return arranged.mapInArrow(walk, schema)
