@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from tests import models
+from tideline.operators.ranks import ranked_values
 from tideline.plans import custom
 
 
@@ -41,9 +42,10 @@ def test_mergeable_aggregate(spark, data_dir):
     assert got == want
 
 
-def test_window_function(spark, data_dir):
+@pytest.mark.parametrize("rows_per_task", [None, 2])
+def test_window_function(spark, data_dir, rows_per_task):
     got = {(r.id, int(r.window_start.timestamp()), r.n, r.median_vc, r.distinct_vc)
-           for r in custom.user_window_function(spark, data_dir).collect()}
+           for r in custom.user_window_function(spark, data_dir, rows_per_task).collect()}
     df = pd.DataFrame(models.readings(data_dir))
     df["w"] = df.ts - df.ts % 60
     want = {(i, int(w), len(g), float(statistics.median(g.vc)), g.vc.nunique()) for (i, w), g in df.groupby(["id", "w"])}
@@ -83,3 +85,12 @@ def test_row_and_batch_accumulators_agree(spark, data_dir):
     by_row = aggregate_with(readings, ["id"], replace(custom.LEVEL_STATS, add_batch=None), schema)
     by_batch = aggregate_with(readings, ["id"], custom.LEVEL_STATS, schema)
     assert {tuple(r) for r in by_row.collect()} == {tuple(r) for r in by_batch.collect()}
+
+
+def test_ranks_of_a_large_group(spark):
+    """One group holds nearly all rows; its values are ranked range by range."""
+    rows = [("busy", (i * 37) % 501) for i in range(3000)] + [("calm", 4), ("calm", None)]
+    found = ranked_values(spark.createDataFrame(rows, "k string, v int"), ["k"], "v", rows_per_task=50)
+    busy = sorted(v for k, v in rows if k == "busy")
+    want = {("busy", v, busy.count(v), busy.index(v), 3000) for v in set(busy)} | {("calm", 4, 1, 0, 1)}
+    assert {tuple(r) for r in found.collect()} == want

@@ -11,8 +11,9 @@ user logic that has none. Each keeps the work distributed:
   shuffled, and ``merge`` / ``result`` finish per key. A hot key therefore
   costs one accumulator per task, not all its rows in one place;
 * window functions receive a key, its window bounds and all rows of that
-  window, walked window by window inside ``mapInPandas`` over rows
-  partitioned and sorted by key and window;
+  window (or of one part of it, where windows may outgrow a task), walked window
+  by window inside ``mapInPandas`` over rows partitioned and sorted by key and
+  window;
 * keyed folds (ordered stateful logic per key) walk each key's rows in order,
   chunk by chunk, carrying a state, so a hot key never has to fit in memory.
 """
@@ -123,11 +124,14 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], acc: Accumulator, result_
 
 def window_apply(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
                  fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], Any],
-                 schema: str) -> DataFrame:
+                 schema: str, part: Column | None = None) -> DataFrame:
     """Run ``fn(key, window_start, window_end, rows)`` over every key and
     tumbling window of ``time_col``; ``fn`` returns the window's output rows
     of ``schema`` as a dict (one row), a list of dicts or a DataFrame.
 
+    ``part`` cuts windows that may outgrow a task: ``fn`` then runs over each
+    part of a window on its own, and the caller adds up what it returned.
+
     Rows are hash-partitioned by (key, window) and sorted within each
     partition, so every window is a contiguous run; each task walks its
     Arrow batches and calls ``fn`` once per window, carrying a window that
@@ -135,8 +139,8 @@ def window_apply(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
     """
     ship_package(df.sparkSession)
     keys = list(keys)
-    group = [*keys, "window_start"]
-    windowed = df.withColumn("_w", F.window(time_col, size)).select(
+    group = [*keys, "window_start", "_part"]
+    windowed = df.withColumns({"_w": F.window(time_col, size), "_part": F.lit(0) if part is None else part}).select(
         "*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")).drop("_w")
     arranged = windowed.repartition(*group).sortWithinPartitions(*group)
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
@@ -146,7 +150,7 @@ def window_apply(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
         for _, g in rows.groupby(group, sort=False):
             key = tuple(g[c].iloc[0] for c in keys)
             result = fn(key, g["window_start"].iloc[0], g["window_end"].iloc[0],
-                        g.drop(columns=["window_start", "window_end"]))
+                        g.drop(columns=["window_start", "window_end", "_part"]))
             if isinstance(result, dict):
                 records.append(result)
             elif isinstance(result, list):

@@ -8,7 +8,6 @@ windows and a function with a state for each sensor.
 
 from __future__ import annotations
 
-import statistics
 from collections import Counter
 
 import pandas as pd
@@ -16,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.keyed_process import KeyedProcess, process_by_key
+from tideline.operators.ranks import ranked_values
+from tideline.operators.running import rows_per_bucket_of
 from tideline.operators.udfs import Accumulator, aggregate_with, filter_with, flat_map, key_with, scalar, window_apply
 from tideline.plans.sensors import read_readings
 from tideline.session import ship_package
@@ -80,19 +81,29 @@ def user_aggregate_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_profile(key: tuple, start, end, rows: pd.DataFrame) -> dict:
-    """User window function: readings, median and distinct levels of a window."""
-    levels = rows["vc"].tolist()
-    return {"id": key[0], "window_start": start, "window_end": end, "n": len(levels),
-            "median_vc": float(statistics.median(levels)), "distinct_vc": len(set(levels))}
+    """User window function over the levels of a window, or of one part of it:
+    readings, distinct levels, and this part's share of the median, which lies
+    halfway between the two readings in the middle."""
+    size, first, past = rows["size"].iloc[0], rows["rank"], rows["rank"] + rows["n"]
+    halves = sum(rows["vc"][(first <= middle) & (middle < past)].sum() for middle in ((size - 1) // 2, size // 2))
+    return {"id": key[0], "window_start": start, "window_end": end, "n": rows["n"].sum(),
+            "median_vc": halves / 2, "distinct_vc": len(rows)}
 
 
-def user_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_window_function(spark: SparkSession, data_dir: str, rows_per_task: int | None = None) -> DataFrame:
     """Per sensor and one-minute event-time window, a user function over all
-    the window's readings (count, median level, distinct levels)."""
-    readings = read_readings(spark, data_dir).select("id", "vc", F.timestamp_seconds("ts").alias("event_time"))
-    return window_apply(readings, ["id"], "event_time", "1 minute", level_profile,
-                        "id string, window_start timestamp, window_end timestamp, n long, "
-                        "median_vc double, distinct_vc long")
+    the window's readings (count, median level, distinct levels). Readings of a
+    window arrive as its levels with their ranks, and no task takes more than
+    about ``rows_per_task`` readings of one window."""
+    readings = read_readings(spark, data_dir).select("id", "vc", F.window(F.timestamp_seconds("ts"), "1 minute")
+                                                     .getField("start").alias("minute"))
+    levels = ranked_values(readings, ["id", "minute"], "vc", rows_per_task)
+    part = F.floor(F.col("rank") / rows_per_bucket_of(readings, rows_per_task))
+    parts = window_apply(levels, ["id"], "minute", "1 minute", level_profile,
+                         "id string, window_start timestamp, window_end timestamp, n long, "
+                         "median_vc double, distinct_vc long", part)
+    return parts.groupBy("id", "window_start", "window_end").agg(
+        *(F.sum(c).alias(c) for c in ("n", "median_vc", "distinct_vc")))
 
 
 # User process: high water begins with a level above FLOOD and ends with the

@@ -1,2 +1 @@
-"""Readers: landed log tables, line streams, message queues, inline rows and
-seeded generators."""
+"""Readers: landed log tables, line streams and message queues."""

@@ -26,13 +26,21 @@ from tideline.plans.traffic import page_views
 from tideline.plans.words import tokenize
 from tideline.session import materialize, new_work_dir
 from tideline.sources.landing import read_log_stream
-from tideline.streaming.changelog import BATCH, batch_writer, latest_per_key, read_batches, run_available
+from tideline.streaming.changelog import BATCH, batch_writer, latest_per_key, read_batches, run_available, table_writer
 from tideline.streaming.ordering import in_order, last_batch, waiting_rows
 
+# Tables kept current by the streams: their keys and values.
+WORD_COUNTS = ["word"], ["n"]
+WORD_WINDOWS = ["word", "window_start"], ["window_end", "n"]
+AD_CLICKS = ["city", "ad_id"], ["n"]
+MARKETING_COUNTS = ["channel", "behavior"], ["n"]
+
 
 def _start(df: DataFrame, out_dir: str, checkpoint: str, mode: str, available_now: bool,
-           name: str) -> StreamingQuery:
-    writer = (df.writeStream.outputMode(mode).foreachBatch(batch_writer(out_dir))
+           name: str, table: tuple[list[str], list[str]] | None = None) -> StreamingQuery:
+    """``table``: keys and values, if the output is a table that each batch updates."""
+    write = table_writer(out_dir, *table) if table else batch_writer(out_dir)
+    writer = (df.writeStream.outputMode(mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint).queryName(f"{name}-{checkpoint.rsplit('/', 1)[-1]}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -51,11 +59,11 @@ def start_word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str,
     log (``line`` column) or a plain text stream (``value`` column)."""
     line_col = "line" if "line" in lines.columns else "value"
     counts = tokenize(lines, line_col=line_col, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, out_dir, checkpoint, "update", available_now, "word_count")
+    return _start(counts, out_dir, checkpoint, "update", available_now, "word_count", WORD_COUNTS)
 
 
 def word_count_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(spark, out_dir, ["word"], ["n"])
+    return latest_per_key(spark, out_dir, *WORD_COUNTS)
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +92,11 @@ def start_word_window_stream(lines: DataFrame, out_dir: str, checkpoint: str, si
         w, mode = (F.window("arrived", size, slide) if slide else F.window("arrived", size)), "update"
     counts = (tokens.groupBy("word", w.alias("w")).agg(F.count(F.lit(1)).alias("n"))
               .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"))
-    return _start(counts, out_dir, checkpoint, mode, available_now, "word_windows")
+    return _start(counts, out_dir, checkpoint, mode, available_now, "word_windows", WORD_WINDOWS)
 
 
 def word_window_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(spark, out_dir, ["word", "window_start"], ["window_end", "n"])
+    return latest_per_key(spark, out_dir, *WORD_WINDOWS)
 
 
 def word_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +113,11 @@ def start_ad_clicks_stream(clicks: DataFrame, out_dir: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Clicks per (city, ad_id) kept current (update mode)."""
     counts = clicks.groupBy("city", "ad_id").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, out_dir, checkpoint, "update", available_now, "ad_clicks")
+    return _start(counts, out_dir, checkpoint, "update", available_now, "ad_clicks", AD_CLICKS)
 
 
 def ad_clicks_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(spark, out_dir, ["city", "ad_id"], ["n"])
+    return latest_per_key(spark, out_dir, *AD_CLICKS)
 
 
 def ad_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +134,12 @@ def start_marketing_counts_stream(actions: DataFrame, out_dir: str, checkpoint:
                                   available_now: bool = True) -> StreamingQuery:
     """Actions per (channel, behavior) kept current (update mode)."""
     counts = actions.groupBy("channel", "behavior").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, out_dir, checkpoint, "update", available_now, "marketing_counts")
+    return _start(counts, out_dir, checkpoint, "update", available_now, "marketing_counts", MARKETING_COUNTS)
 
 
 def marketing_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Both levels of the report: per channel, and over all channels."""
-    by_channel = latest_per_key(spark, out_dir, ["channel", "behavior"], ["n"])
+    by_channel = latest_per_key(spark, out_dir, *MARKETING_COUNTS)
     overall = by_channel.groupBy("behavior").agg(F.sum("n").alias("n"))
     return by_channel.select(F.lit("channel").alias("level"), "channel", "behavior", "n").unionByName(
         overall.select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("channel"), "behavior", "n"))
