@@ -114,8 +114,8 @@ def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(
             [pa.array([number]), pa.ListArray.from_arrays(one, ids), pa.array([learned.tobytes()]),
              pa.array([sizes.astype(np.int32).tobytes()]), pa.array([kb.pack(words)]),
-             pa.array([kb.planes(places.astype(np.int32))])],
-            names=["block", "ids", "learned", "sizes", "words", "places"])
+             pa.array([kb.bits(places)]), pa.array([len(places)])],
+            names=["block", "ids", "learned", "sizes", "words", "places", "n_tokens"])
 
     for batch in batches:
         for first, last, data, starts in ta.chunks(batch.column(1)):
@@ -138,7 +138,7 @@ class Block:
     def __init__(self, row: dict):
         self.learned = np.frombuffer(row["learned"], bool)
         self.sizes = np.frombuffer(row["sizes"], np.int32)
-        self.words, self.places = kb.unpack(row["words"]), kb.from_planes(row["places"], np.int32)
+        self.words, self.places = kb.unpack(row["words"]), kb.from_bits(row["places"], np.int32)
         self.taught = np.repeat(self.learned, self.sizes)
         self.begins = np.cumsum(self.sizes) - self.sizes
 
@@ -170,7 +170,8 @@ def _joined(group: pa.Table, name: str, kind: type | np.dtype) -> np.ndarray:
 
 def _answer(group: pa.Table, keys: list[np.ndarray], values: np.ndarray, **once: object) -> pa.Table:
     """An answer to each block that asked; ``once`` goes with the first."""
-    answer = pa.array(kb.split_like(values, [len(k) for k in keys]), pa.binary())
+    write = kb.planes if values.dtype == WEIGHTS else kb.bits
+    answer = pa.array([write(x) for x in np.split(values, np.cumsum([len(k) for k in keys])[:-1])], pa.binary())
     table = pa.table({"range": group.column("range"), "block": group.column("block"), "answer": answer})
     for name, value in once.items():
         kind = pa.binary() if isinstance(value, bytes) else pa.list_(pa.int64())
@@ -206,6 +207,12 @@ def _merge_firsts(factors: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     return merge
 
 
+def _counts(parts: list[dict] | None) -> np.ndarray:
+    """All counts sent to one block, in the order of its keys."""
+    found = [kb.from_bits(x["answer"]) for x in sorted(parts or [], key=lambda x: x["range"])]
+    return np.concatenate(found) if found else np.zeros(0, np.int64)
+
+
 def _facts(answers: DataFrame, n: int) -> list[int]:
     return [x or 0 for x in answers.agg(*(F.sum(F.col("facts")[k]) for k in range(n))).first()]
 
@@ -228,8 +235,8 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
                        F.coalesce(learned, F.lit(False)).alias("learned"))
     kind = rows.schema[0].dataType.simpleString()
     blocks = materialize(rows.mapInArrow(
-        _gather, f"block long, ids array<{kind}>, learned binary, sizes binary, words binary, places binary"))
-    size = blocks.agg(F.sum(F.length("places")) / 4).first()[0] or 0
+        _gather, f"block long, ids array<{kind}>, learned binary, sizes binary, words binary, places binary, n_tokens long"))
+    size = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     ranges = max(1, int(size // RANGE_KEYS))
 
     def ask_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +245,7 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
             counts = np.bincount(block.places[block.taught], minlength=len(block.words))
             yield kb.requests(row["block"], ranges, block.words, counts=counts.astype(np.uint32))
 
-    cut = blocks.drop("ids")
+    cut = blocks.drop("ids", "n_tokens")
     words = materialize(cut.mapInArrow(ask_words, _WORDS).groupBy("range")
                         .applyInArrow(_merge_words, f"{_ANSWER}, facts array<long>"))
     vocabulary, once, total = _facts(words, 3)
@@ -258,7 +265,7 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
         for row in kb.rows(batches):
             block = Block(row)
             _, _, first, second = block.pairs()
-            told, singles = kb.answers(row["pairs"], np.int64), word_chances(kb.answers(row["counts"], np.int64), once, total)
+            told, singles = _counts(row["pairs"]), word_chances(_counts(row["counts"]), once, total)
             own = told % 2 == 1
             known, sums = sum_pairs(first[own], told[own] // 2, singles[second[own]])
             firsts = block.firsts()
@@ -276,12 +283,12 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
                 one = batch.slice(i, 1)
                 row = one.drop_columns(["ids"]).to_pylist()[0]
                 block = Block(row)
-                counts_of = kb.answers(row["counts"], np.int64)
+                counts_of = _counts(row["counts"])
                 counts = counts_of[block.places]
                 base = np.log10((counts + 0.1) / (total + 0.1 * (vocabulary + 1)))
                 _, places, first, second = block.pairs()
                 weights = kb.answers(row["weights"], WEIGHTS)[np.searchsorted(block.firsts(), first)]
-                chance = pair_chances(kb.answers(row["pairs"], np.int64) // 2, word_chances(counts_of, once, total)[second],
+                chance = pair_chances(_counts(row["pairs"]) // 2, word_chances(counts_of, once, total)[second],
                                       weights, factors)[places]
                 yield pa.RecordBatch.from_arrays(
                     [one.column("ids").flatten(), pa.array(block.sizes.astype(np.int64)),

@@ -28,6 +28,25 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
+def bits(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, with their lowest bits together, then the next
+    ones, up to the highest that any of them has."""
+    width = int(values.max(initial=0)).bit_length()
+    kind = np.uint32 if width <= 32 else np.uint64
+    low = values.astype(kind)
+    return len(values).to_bytes(4, "little") + b"".join(
+        np.packbits((low >> kind(k) & kind(1)).astype(bool)).tobytes() for k in range(width))
+
+
+def from_bits(data: bytes, kind: type = np.int64) -> np.ndarray:
+    """The numbers that ``bits`` wrote."""
+    n = int.from_bytes(data[:4], "little")
+    values = np.zeros(n, kind)
+    for k, plane in enumerate(np.frombuffer(data, np.uint8, offset=4).reshape(-1, -(-n // 8)) if n else ()):
+        values |= np.unpackbits(plane, count=n).astype(kind) << kind(k)
+    return values
+
+
 def pack(keys: np.ndarray) -> bytes:
     """Sorted 64-bit keys, as differences."""
     return planes(np.diff(keys, prepend=np.uint64(0)))
