@@ -52,7 +52,7 @@ def libraries(vocabularies):
 def test_pieces_encode_like_whole_texts(libraries, text, marks):
     library, own = libraries[marks]
     for some in (text, f"{text} <|endoftext|> {text}"):
-        assert np.frombuffer(own.encode(some), np.uint32).tolist() == library.encode(some, add_special_tokens=False).ids
+        assert np.frombuffer(own.encode([some])[0], np.uint32).tolist() == library.encode(some, add_special_tokens=False).ids
 
 
 @settings(max_examples=200, deadline=None, derandomize=True)

@@ -10,6 +10,7 @@ texts under other kinds of vocabularies, are encoded whole.
 from __future__ import annotations
 
 import json
+import os
 import re
 from array import array
 from collections.abc import Callable
@@ -34,24 +35,6 @@ def read_spec(path: str) -> str:
         return file.read()
 
 
-class Pieces(dict):
-    """The ids of ``lead`` and a piece of text, encoded when first asked for;
-    with ``most`` pieces, it starts afresh."""
-
-    def __init__(self, encode: Callable[[str], bytes], lead: str, most: int, tails: Pieces | None = None):
-        super().__init__()
-        self.encode, self.lead, self.most, self.tails = encode, lead, most, tails
-
-    def __missing__(self, piece: str) -> bytes:
-        cut = self.tails is not None and WORD.fullmatch(piece)
-        ids = self[cut[1]] + self.tails[cut[2]] if cut else self.encode(self.lead + piece)
-        if len(piece) <= LONGEST:
-            if len(self) >= self.most:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
 class ByteTokenizer:
     """``spec`` is the text of a vocabulary file. With ``marks``, strings of
     special tokens inside texts become those tokens; else they are plain text.
@@ -71,17 +54,48 @@ class ByteTokenizer:
         if rules.get("normalizer") or before.get("type") != "ByteLevel" or before.get("add_prefix_space") \
                 or not before.get("use_regex", True):
             self.whole = re.compile("")
-        self.pieces = Pieces(self._encode, " ", most, Pieces(self._encode, "", most // 10))
-
-    def _encode(self, text: str) -> bytes:
-        return array("I", self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as unsigned 32-bit integers, without added ones."""
-        if self.whole.search(text):
-            return self._encode(text)
-        first, *rest = CUT.split(text)
-        return b"".join([self._encode(first) if first else b"", *map(self.pieces.__getitem__, rest)])
+        self.most = most
+        #: Ids of pieces with and without a space before them.
+        self.spaced: dict[str, bytes] = {}
+        self.bare: dict[str, bytes] = {}
+        # Spark runs a task on each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, spaced: set[str], bare: set[str]) -> None:
+        """Encode all pieces that aren't known yet, in one call."""
+        new = [piece for piece in spaced if piece not in self.spaced]
+        cut = {piece: (m[1], m[2]) for piece in new if (m := WORD.fullmatch(piece))}
+        words = {cut[piece][0] if piece in cut else piece for piece in new}
+        words = [word for word in words if word not in self.spaced]
+        tails = [tail for tail in bare | {tail for _, tail in cut.values()} if tail not in self.bare]
+        ids = self._encode([*(" " + word for word in words), *tails])
+        self.spaced.update(zip(words, ids))
+        self.bare.update(zip(tails, ids[len(words):]))
+        self.spaced.update({piece: self.spaced[word] + self.bare[tail] for piece, (word, tail) in cut.items()})
+
+    def _forget(self, used: set[str]) -> None:
+        """Drop long pieces, and all of them once there are too many."""
+        for known in (self.spaced, self.bare):
+            if len(known) > self.most:
+                known.clear()
+            for piece in used:
+                if len(piece) > LONGEST:
+                    known.pop(piece, None)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as unsigned 32-bit integers, without added ones."""
+        parts = [None if self.whole.search(text) else CUT.split(text) for text in texts]
+        spaced = {piece for part in parts if part for piece in part[1:]}
+        bare = {part[0] for part in parts if part}
+        self._learn(spaced, bare)
+        find = self.spaced.__getitem__
+        out = [b"".join([self.bare[part[0]], *map(find, part[1:])]) if part else self._encode([text])[0]
+               for text, part in zip(texts, parts)]
+        self._forget(spaced | bare)
+        return out
 
 
 def once_in_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:

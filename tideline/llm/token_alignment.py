@@ -102,7 +102,7 @@ class Aligner:
     def align(self, texts: list[str | None]) -> tuple[dict[str, np.ndarray | list[str]], np.ndarray, np.ndarray]:
         """Columns for each text, and the pair of ids (a << 32 | b) of every
         overlap, text by text."""
-        ids_a = [np.frombuffer(self.a.encode(" " + t if t else ""), np.uint32) for t in texts]
+        ids_a = [np.frombuffer(ids, np.uint32) for ids in self.a.encode([" " + t if t else "" for t in texts])]
         ids_b = [np.array(self.b.encode(t) if t else [], np.uint32) for t in texts]
         for i, text in enumerate(texts):
             whole = (" " + text).encode() if text else b""

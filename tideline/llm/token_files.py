@@ -33,6 +33,8 @@ from tideline.session import materialize, open_storage, ship_package
 MAGIC = b"TOKENS01"
 #: A file is closed when it has that many ids.
 FILE_IDS = 1 << 22
+#: Texts encoded in one go.
+TEXTS = 32
 #: Pieces of text whose ids a worker remembers.
 PIECES = 1_500_000
 
@@ -111,7 +113,9 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end: int, t
         for batch in batches:
             first = 0
             for i in range(len(batch)):
-                ids.append(tokenizer.encode(batch.column(1)[i].as_py()) + close)
+                if i % TEXTS == 0:
+                    encoded = tokenizer.encode(batch.column(1).slice(i, TEXTS).to_pylist())
+                ids.append(encoded[i % TEXTS] + close)
                 size += len(ids[-1]) // 4
                 if size >= FILE_IDS or i == len(batch) - 1:
                     names.append(batch.column(0).slice(first, i + 1 - first))
