@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tideline.llm.sampling import hash_sample
 from tideline.session import ship_package
 
 KINDS = ("assign", "access", "hex", "tagged")
@@ -195,14 +196,14 @@ def weak_examples(text: str) -> list[tuple[list, list[int]]]:
 
 
 def fit_tagger(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, text: str = "text") -> SecretTagger:
-    """Fit on at most ``sample_rows`` documents with candidate tokens, chosen
-    by a hash of the text. What the patterns find in them is taken as the
+    """Fit on at most ``sample_rows`` different texts with candidate tokens,
+    chosen by a hash. What the patterns find in them is taken as the
     truth; the features see the token and its surroundings, so the field
     generalises to secrets under other names."""
     body = F.col(text).cast("string")
     held = docs.filter(body.rlike("[A-Za-z0-9+/_=-]{14,}") & body.rlike("[0-9]{2}"))
-    rows = held.select(body.alias("text"), F.xxhash64(body).alias("order")).orderBy("order").limit(sample_rows)
-    examples = [e for r in rows.toLocalIterator() for e in weak_examples(r["text"])]
+    rows = held.select(body.alias("text"), F.xxhash64(body).alias("order"))
+    examples = [e for r in hash_sample(rows, "order", sample_rows).toLocalIterator() for e in weak_examples(r["text"])]
     return SecretTagger().fit(examples)
 
 

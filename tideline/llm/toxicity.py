@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tideline.llm.sampling import hash_sample
 from tideline.session import materialize, ship_package
 
 #: Labelled documents that a model is fitted on at most.
@@ -142,7 +143,7 @@ class ToxicityModel:
         known = labels.filter(F.col(label).isin(0, 1)).select(
             id, F.col(label).cast("int").alias("toxic"), F.xxhash64(F.col(id).cast("string")).alias("order"))
         rows = docs.select(id, F.col(text).cast("string").alias("text")) \
-            .join(F.broadcast(known.orderBy("order").limit(sample_rows)), id).select("text", "toxic", "order")
+            .join(F.broadcast(hash_sample(known, "order", sample_rows)), id).select("text", "toxic", "order")
         rows = materialize(rows)
         part = F.pmod(F.xxhash64("order"), F.lit(5))
         weights = learn_lexicon(rows.filter(part < 3))
