@@ -120,6 +120,8 @@ FROM u GROUP BY channel
 #: How much each behaviour says about a user's interest.
 INTEREST = {"pv": 1, "fav": 3, "cart": 4, "buy": 5}
 RECOMMENDED = 10
+#: Categories of users, each with some items, that a task ranks.
+ROWS_PER_TASK = 200_000
 
 
 def recommend_items(behavior: DataFrame, k: int = RECOMMENDED, weights: Mapping[str, int] = INTEREST) -> DataFrame:
@@ -134,6 +136,10 @@ def recommend_items(behavior: DataFrame, k: int = RECOMMENDED, weights: Mapping[
     Items come in blocks of ``k`` by appeal. For each category, a user meets
     the first block, and one more for every ``k`` items bought there. That is
     enough to find the best ``k`` exactly without pairing users with items.
+
+    The blocks that anyone meets are few and go to the users, so that a user's
+    candidates are made and ranked in one place. Only the best of them move on:
+    ``k``, and one more for every item the user bought.
     """
     weight = F.coalesce(*[F.when(F.col("behavior") == name, value) for name, value in weights.items()])
     acts = behavior.filter("user_id IS NOT NULL AND item_id IS NOT NULL").withColumn("weight", weight) \
@@ -152,17 +158,24 @@ def recommend_items(behavior: DataFrame, k: int = RECOMMENDED, weights: Mapping[
     owned = acts.groupBy("user_id", "item_id").agg(
         F.sum(F.col("weight") * F.col("n")).alias("interest"), F.max(F.col("behavior") == "buy").alias("bought"))
     owned = materialize(owned.join(items.select("item_id", "category"), "item_id"))
-    users = owned.groupBy("user_id", "category").agg(F.sum("interest").alias("interest"),
-                                                     F.count_if("bought").alias("bought"))
-    share = F.col("interest") / F.sum("interest").over(Window.partitionBy("user_id"))
-    wanted = users.withColumn("interest", share).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.ceil(F.col("bought") / k).cast("int")))).drop("bought")
-    blocks = items.select("category", F.floor(F.col("place") / k).cast("int").alias("block"), "item_id", "appeal")
-    found = wanted.join(blocks, ["category", "block"]) \
-        .join(owned.filter("bought").select("user_id", "item_id"), ["user_id", "item_id"], "left_anti") \
-        .withColumn("score", F.col("interest") * F.col("appeal"))
-    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
-    return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k) \
+    users = materialize(owned.groupBy("user_id", "category").agg(F.sum("interest").alias("interest"),
+                                                                 F.count_if("bought").alias("bought")))
+    last_block = F.ceil(F.col("bought") / k).cast("int")
+    met = users.groupBy("category").agg(F.max(last_block).alias("last"))
+    blocks = materialize(items.withColumn("block", F.floor(F.col("place") / k).cast("int")).join(met, "category")
+                         .filter("block <= last").select("category", "block", "item_id", "appeal"))
+    user = Window.partitionBy("user_id")
+    wanted = users.repartition(users.count() // ROWS_PER_TASK + 1, "user_id").select(
+        "user_id", "category", (F.col("interest") / F.sum("interest").over(user)).alias("interest"),
+        F.sum("bought").over(user).alias("owned"), last_block.alias("last"))
+    # Shares come first: a user's rows multiply here.
+    wanted = wanted.withColumn("block", F.explode(F.sequence(F.lit(0), "last"))).drop("last")
+    best = user.orderBy(F.desc("score"), "item_id")
+    found = wanted.join(blocks, ["category", "block"]).withColumn("score", F.col("interest") * F.col("appeal")) \
+        .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= F.col("owned") + k) \
+        .select("user_id", "item_id", "score")
+    new = found.join(owned.filter("bought").select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    return new.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k) \
         .select("user_id", "rank", "item_id", "score")
 
 
