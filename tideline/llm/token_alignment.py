@@ -168,7 +168,7 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, t
                  *(pa.ListArray.from_arrays(one, pa.array(x)) for x in columns),
                  pa.array([kb.pack(pairs.astype(np.uint64))]),
                  pa.array([kb.planes(np.bincount(places, minlength=len(pairs)).astype(np.int32))]),
-                 pa.array([kb.planes(places.astype(np.int32))])],
+                 pa.array([kb.bits(places)])],
                 names=["block", "ids", *COUNTS, "groups_sha256", "pairs", "counts", "places"])
 
         for batch in batches:
@@ -211,7 +211,7 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, t
         answers = answers.sort_by("pair")
         total = answers["total"].to_numpy()
         best = total == most[answers["pair"].to_numpy() & 0xFFFFFFFF]
-        places = kb.from_planes(row["places"], np.int32)
+        places = kb.from_bits(row["places"])
         edges = np.r_[0, np.cumsum(row["n_links"])]
         sums = [np.diff(np.r_[0, np.cumsum(x[places], dtype=np.int64)][edges]) for x in (best, total)]
         flat = [group[name].combine_chunks().flatten() for name in ["ids", *COUNTS, "groups_sha256"]]

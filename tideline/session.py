@@ -28,6 +28,11 @@ WRITE_CONF = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
+#: Parquet writers look at sizes after every 100 rows only, and readers take a
+#: whole row group at a time. Rows of some MB, such as a block of documents,
+#: would fill an executor's memory that way.
+ROW_GROUPS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
+
 
 def build_session(app_name: str = "tideline", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -104,7 +109,7 @@ def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
     for name, value in WRITE_CONF.items():
         spark.conf.set(name, value)
     try:
-        df.write.parquet(path, compression=compression)
+        df.write.options(**ROW_GROUPS).parquet(path, compression=compression)
     finally:
         for name, value in before.items():
             if value is None:
