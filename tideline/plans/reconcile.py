@@ -50,6 +50,7 @@ def order_receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sides(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Rows of both logs that can match, in common columns."""
     o = orders.filter(usable_tx_id()).select(
         "tx_id", "seq", F.lit(ORDER_SIDE).alias("side"), "order_id", "event_time",
         F.lit(None).cast("string").alias("pay_channel"))
@@ -107,7 +108,11 @@ def walk_pairs(orders: DataFrame, receipts: DataFrame, rows_per_task: int | None
     row pairs with ``prev``). Ids with more than ``rows_per_task`` rows (by
     default the bucket size of running aggregates) are shared by many tasks.
     """
-    sides = _sides(orders, receipts)
+    return walk_sides(_sides(orders, receipts), rows_per_task)
+
+
+def walk_sides(sides: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """:func:`walk_pairs` for rows of :func:`_sides`."""
     most = rows_per_bucket_of(sides, rows_per_task)
     busy = busy_keys(sides, ["tx_id"], most)
     few = sides if busy is None else sides.join(busy, "tx_id", "left_anti")
@@ -147,6 +152,13 @@ def payment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
                                 (F.col("receipt_time") - F.col("pay_time")).alias("latency_s"))
 
 
+def waiting_sides(walked: DataFrame) -> DataFrame:
+    """The rows still waiting at the end, at most one for each id, in the
+    columns of :func:`_sides`."""
+    last = walked.groupBy("tx_id").agg(F.max_by(F.struct(_row().alias("row"), "paired"), "idx").alias("_last"))
+    return last.filter(~F.col("_last.paired")).select("tx_id", "_last.row.*")
+
+
 def pending_rows(walked: DataFrame) -> DataFrame:
     """Rows still waiting at the end: an id's last row when it did not pair.
 

@@ -12,7 +12,7 @@ holds when files land in the folder in arrival order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,8 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tideline.operators.parse import parse_sensor_lines
-from tideline.plans.reconcile import usable_tx_id
-from tideline.session import new_work_dir, ship_package
+from tideline.plans.reconcile import _sides, pairs, waiting_sides, walk_sides
+from tideline.session import materialize, new_work_dir, ship_package
 from tideline.sources.landing import read_log_stream
 from tideline.streaming.changelog import BATCH, batch_writer, run_available
 
@@ -110,55 +110,39 @@ def start_sensor_rolling_stream(feed: DataFrame, out_dir: str, checkpoint: str,
     return writer.start()
 
 
+# Beside the results; Spark passes over names that begin with "_".
+STATE = "_state"
+
+
+def _start(rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+           available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 PAIR_SCHEMA = "tx_id string, order_id long, order_seq long, receipt_seq long, pay_channel string"
-# Order ids pass through pandas as text: a nullable BIGINT would become a float.
-PAIR_TEXT_SCHEMA = PAIR_SCHEMA.replace("order_id long", "order_id string")
-PAIR_STATE = "side int, seq long, order_id string, pay_channel string"
-
-
-def _pair_step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pair one id's new rows: a row consumes a waiting row of the other
-    side, or becomes (or replaces) the waiting row of its own side."""
-    rows = pd.concat(list(frames)).sort_values(["seq", "side"])
-    waiting = state.get if state.exists else None
-    out = []
-    for side, seq, order_id, channel in zip(rows["side"], rows["seq"], rows["order_id"], rows["pay_channel"]):
-        side, seq = int(side), int(seq)
-        order_id = None if pd.isna(order_id) else order_id
-        channel = None if pd.isna(channel) else channel
-        if waiting is not None and waiting[0] != side:
-            if side == 1:
-                out.append((key[0], waiting[2], waiting[1], seq, channel))
-            else:
-                out.append((key[0], order_id, seq, waiting[1], waiting[3]))
-            waiting = None
-        else:
-            waiting = (side, seq, order_id, channel)
-    if waiting is None:
-        state.remove()
-    else:
-        state.update(waiting)
-    yield pd.DataFrame(out, columns=["tx_id", "order_id", "order_seq", "receipt_seq", "pay_channel"]) \
-        .astype({"order_id": object, "pay_channel": object})
+
+
+def _match_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """Body for one micro-batch: pairs its rows and those that waited."""
+    write = batch_writer(out_dir)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            batch = batch.unionByName(batch.sparkSession.read.parquet(f"{out_dir}/{STATE}/{batch_id - 1}"))
+        walked = materialize(walk_sides(materialize(batch)))
+        write(pairs(walked).select("tx_id", "order_id", "order_seq", "receipt_seq", "pay_channel"), batch_id)
+        waiting_sides(walked).write.mode("overwrite").parquet(f"{out_dir}/{STATE}/{batch_id}")
+
+    return process
 
 
 def start_match_once_stream(orders: DataFrame, receipts: DataFrame, out_dir: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
     """Match-once pairing of two log streams keyed by transaction id, with
-    one waiting slot per id in the state store."""
-    ship_package(orders.sparkSession)
-    o = orders.filter(usable_tx_id()).select("tx_id", "seq", F.lit(0).alias("side"),
-                                             F.col("order_id").cast("string").alias("order_id"),
-                                             F.lit(None).cast("string").alias("pay_channel"))
-    r = receipts.filter(usable_tx_id()).select("tx_id", "seq", F.lit(1).alias("side"),
-                                               F.lit(None).cast("string").alias("order_id"), "pay_channel")
-    pairs = o.unionByName(r).groupBy("tx_id").applyInPandasWithState(
-        _pair_step, PAIR_TEXT_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout) \
-        .withColumn("order_id", F.col("order_id").cast("long"))
-    writer = (pairs.writeStream.outputMode("append").foreachBatch(batch_writer(out_dir))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    one waiting row per id carried from micro-batch to micro-batch."""
+    return _start(_sides(orders, receipts), _match_batch(out_dir), checkpoint, available_now)
 
 
 def sensor_rolling_stream(spark: SparkSession, data_dir: str) -> DataFrame:
