@@ -158,6 +158,30 @@ def test_match_once_stream_matches_batch(spark, tmp_path, src):
     same(spark.read.parquet(out).drop("batch_id"), reconcile.order_receipt_match_once(spark, src))
 
 
+def test_streams_share_a_busy_key_between_tasks(spark, log_dir, tmp_path):
+    from datetime import datetime, timezone
+    from tideline.plans import sensors
+    from tideline.streaming import stateful
+    at = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    log_dir("sensor_feed", [(i, at, f"hot,{i},{i * 7 % 31}") for i in range(300)])
+    log_dir("order_log", [(i, at, i, "pay", "hot", 0) for i in range(300) if i % 5 < 3])
+    d = log_dir("receipt_log", [(i, at, "hot", "card", 0) for i in range(300) if i % 5 >= 3])
+    spark.conf.set("tideline.running.rowsPerBucket", "50")
+    try:
+        feed, orders, receipts = (read_log_stream(spark, d, n, only_named_file=True)
+                                  for n in ("sensor_feed", "order_log", "receipt_log"))
+        for q in (stateful.start_sensor_rolling_stream(feed, f"{tmp_path}/rolling", f"{tmp_path}/ck1"),
+                  stateful.start_match_once_stream(orders, receipts, f"{tmp_path}/pairs", f"{tmp_path}/ck2")):
+            q.awaitTermination(600)
+            assert q.exception() is None
+            # Such an operator would get all rows of a key at once.
+            assert not q.lastProgress["stateOperators"]
+        same(spark.read.parquet(f"{tmp_path}/rolling").select("seq", "id", "vc", "vc_sum"), sensors.rolling_vc_sum(spark, d))
+        same(spark.read.parquet(f"{tmp_path}/pairs").drop("batch_id"), reconcile.order_receipt_match_once(spark, d))
+    finally:
+        spark.conf.unset("tideline.running.rowsPerBucket")
+
+
 @pytest.mark.parametrize("kind", ["tumbling", "sliding"])
 def test_word_window_stream_matches_batch(spark, tmp_path, src, kind):
     slide = "3 seconds" if kind == "sliding" else None

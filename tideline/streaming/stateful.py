@@ -1,10 +1,11 @@
 """Keyed stateful streams: running values per sensor and match-once pairing.
 
-Streams reject ``OVER`` windows, so the running forms keep their own state
-per key with ``applyInPandasWithState``: each micro-batch brings a key's new
-rows, sorted here by arrival number, and the state carries everything the
-next batch needs. The state is checkpointed with the query, so a restarted
-stream continues each key where it stopped.
+Streams reject ``OVER`` windows, but each micro-batch is a table. It is worked
+through by the operators of the batch jobs, which share busy keys between
+tasks, and leaves behind a small table of what the next one needs: the last
+values of each sensor, or the row that waits for each transaction id. That
+table lies beside the results, so a restarted stream continues where it
+stopped, and a repeated micro-batch starts from the same state.
 
 Rows of one key must arrive in ``seq`` order across micro-batches, which
 holds when files land in the folder in arrival order.
@@ -12,85 +13,79 @@ holds when files land in the folder in arrival order.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tideline.operators.parse import parse_sensor_lines
+from tideline.operators.running import RunAgg, running_by_seq
 from tideline.plans.reconcile import _sides, pairs, waiting_sides, walk_sides
-from tideline.session import materialize, new_work_dir, ship_package
+from tideline.session import materialize, new_work_dir
 from tideline.sources.landing import read_log_stream
 from tideline.streaming.changelog import BATCH, batch_writer, run_available
 
+# Beside the results; Spark passes over names that begin with "_".
+STATE, RECENT = "_state", "_recent"
+
 # Per-reading output of the running sensor stream.
-ROLLING_SCHEMA = ("seq long, id string, ts long, vc int, k long, vc_sum long, vc_max int, vc_min int, "
-                  "first_ts long, best_first_seq long, best_last_seq long, block_sum long, window_sum long")
-ROLLING_STATE = ("k long, vc_sum long, vc_max int, vc_min int, first_ts long, "
-                 "best_first_vc int, best_first_seq long, best_last_vc int, best_last_seq long, "
-                 "block_sum long, recent array<int>")
-
-
-def _rolling_step(block: int, window: int, slide: int):
-    """Fold one sensor's new readings into its running state, vectorised over
-    the micro-batch: cumulative sums, maxima and minima continue from the
-    state, the highest reading is forward-filled from the rows that set a new
-    maximum, and window sums come from a prefix sum over the carried last
-    readings followed by the new ones."""
-    keep = max(block, window)
-    columns = [c.split(" ")[0] for c in ROLLING_SCHEMA.split(", ")]
-
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames)).sort_values("seq")
-        seq = rows["seq"].to_numpy(dtype="int64")
-        ts = rows["ts"].to_numpy(dtype="int64")
-        vc = rows["vc"].to_numpy(dtype="int64")
-        if state.exists:
-            k0, total0, top0, low0, first_ts, bf_vc, bf_seq, bl_vc, bl_seq, _, recent = state.get
-            recent = [int(v) for v in recent]
-        else:
-            k0, total0, top0, low0, first_ts = 0, 0, None, None, int(ts[0])
-            bf_vc = bf_seq = bl_vc = bl_seq = None
-            recent = []
-        n = len(vc)
-        k = k0 + np.arange(1, n + 1, dtype="int64")
-        total = total0 + np.cumsum(vc)
-        top = np.maximum.accumulate(vc if top0 is None else vc.clip(min=top0))
-        low = np.minimum.accumulate(vc if low0 is None else vc.clip(max=low0))
-        # Highest level before each row (state included), to find new maxima.
-        before = np.concatenate([[bf_vc if bf_vc is not None else np.iinfo("int64").min], top[:-1]])
-
-        def holder(new_best: np.ndarray, carried: int | None) -> np.ndarray:
-            at = np.maximum.accumulate(np.where(new_best, np.arange(n), -1))
-            return np.where(at >= 0, seq[at], carried if carried is not None else 0)
-
-        first_best, last_best = holder(vc > before, bf_seq), holder(vc >= before, bl_seq)
-        # Prefix sums over the carried readings and the new ones.
-        values = np.concatenate([np.array(recent, dtype="int64"), vc])
-        prefix = np.concatenate([[0], np.cumsum(values)])
-        pos = len(recent) + np.arange(1, n + 1)
-
-        def last_sum(length: int) -> np.ndarray:
-            start = np.maximum(pos - np.minimum(k, length), 0)
-            return prefix[pos] - prefix[start]
-
-        block_sum = pd.arrays.IntegerArray(last_sum(block), k % block != 0)
-        window_sum = pd.arrays.IntegerArray(last_sum(window), k % slide != 0)
-        out = pd.DataFrame({
-            "seq": seq, "id": key[0], "ts": ts, "vc": vc.astype("int32"), "k": k, "vc_sum": total,
-            "vc_max": top.astype("int32"), "vc_min": low.astype("int32"), "first_ts": first_ts,
-            "best_first_seq": first_best, "best_last_seq": last_best, "block_sum": block_sum, "window_sum": window_sum})
-        best_first_vc = int(top[-1])
-        state.update((int(k[-1]), int(total[-1]), int(top[-1]), int(low[-1]), int(first_ts), best_first_vc,
-                      int(first_best[-1]), best_first_vc, int(last_best[-1]), 0,
-                      [int(v) for v in values[-keep:]]))
-        yield out[columns]
-
-    return step
+ROLLING_COLUMNS = ["seq", "id", "ts", "vc", "k", "vc_sum", "vc_max", "vc_min", "first_ts", "best_first_seq",
+                   "best_last_seq", "block_sum", "window_sum"]
+
+
+def _rolling() -> list[RunAgg]:
+    """The running values of a sensor."""
+    return [RunAgg("k", "sum", F.lit(1)), RunAgg("vc_sum", "sum", F.col("vc").cast("long")),
+            RunAgg("vc_max", "max", F.col("vc")), RunAgg("vc_min", "min", F.col("vc")),
+            RunAgg("first", "min", F.struct("seq", "ts")),
+            RunAgg("best_first", "max", F.struct(F.col("vc"), (-F.col("seq")).alias("minus_seq"))),
+            RunAgg("best_last", "max", F.struct("vc", "seq"))]
+
+
+def _start(rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+           available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def _rolling_batch(out_dir: str, block: int, window: int, slide: int) -> Callable[[DataFrame, int], None]:
+    """Body for one micro-batch. One row per sensor with its running values
+    and the sums at its last readings go on to the next."""
+    write, keep = batch_writer(out_dir), max(block, window)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rolling = _rolling()
+        names = [a.name for a in rolling]
+        values = running_by_seq(materialize(batch), ["id"], rolling)
+        if batch_id:
+            before = spark.read.parquet(f"{out_dir}/{STATE}/{batch_id - 1}")
+            combine = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + b, "max": F.greatest, "min": F.least}
+            values = values.join(before.select("id", *(F.col(n).alias(f"_{n}") for n in names)), "id", "left").select(
+                "seq", "id", "ts", "vc", *(combine[a.fn](F.col(f"_{a.name}"), F.col(a.name)).alias(a.name) for a in rolling))
+        values = materialize(values)
+        last, sums = values.select("id", *names), values.select("id", "k", "vc_sum")
+        if batch_id:
+            last = last.unionByName(before)
+            sums = sums.unionByName(spark.read.parquet(f"{out_dir}/{RECENT}/{batch_id - 1}"))
+        # The sum of the last readings is the running sum less an earlier one.
+        out = values
+        for name, length, every in (("block_sum", block, block), ("window_sum", window, slide)):
+            ends = F.col("k") % every == 0
+            earlier = sums.select("id", (F.col("k") + length).alias("k"), F.col("vc_sum").alias("_earlier")).filter(ends)
+            out = out.join(earlier, ["id", "k"], "left").withColumn(
+                name, F.when(ends, F.col("vc_sum") - F.coalesce("_earlier", F.lit(0)))).drop("_earlier")
+        write(out.withColumns({"first_ts": F.col("first.ts"), "best_first_seq": -F.col("best_first.minus_seq"),
+                               "best_last_seq": F.col("best_last.seq")}).select(ROLLING_COLUMNS), batch_id)
+        last.groupBy("id").agg(F.max_by(F.struct(*names), "k").alias("_v")).select("id", "_v.*") \
+            .write.mode("overwrite").parquet(f"{out_dir}/{STATE}/{batch_id}")
+        reached = spark.read.parquet(f"{out_dir}/{STATE}/{batch_id}").select("id", F.col("k").alias("_k"))
+        sums.join(reached, "id").filter(F.col("k") > F.col("_k") - keep).drop("_k") \
+            .write.mode("overwrite").parquet(f"{out_dir}/{RECENT}/{batch_id}")
+
+    return process
 
 
 def start_sensor_rolling_stream(feed: DataFrame, out_dir: str, checkpoint: str, block: int = 5,
@@ -100,25 +95,8 @@ def start_sensor_rolling_stream(feed: DataFrame, out_dir: str, checkpoint: str,
     holding the highest level (earliest and latest on ties), the level sum
     of each full block of ``block`` readings (on its last reading) and, on
     every ``slide``-th reading, the sum over the last ``window`` readings."""
-    ship_package(feed.sparkSession)
     readings = parse_sensor_lines(feed).select("seq", "id", "ts", "vc")
-    out = readings.groupBy("id").applyInPandasWithState(
-        _rolling_step(block, window, slide), ROLLING_SCHEMA, ROLLING_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (out.writeStream.outputMode("append").foreachBatch(batch_writer(out_dir))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-# Beside the results; Spark passes over names that begin with "_".
-STATE = "_state"
-
-
-def _start(rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool) -> StreamingQuery:
-    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(readings, _rolling_batch(out_dir, block, window, slide), checkpoint, available_now)
 
 
 PAIR_SCHEMA = "tx_id string, order_id long, order_seq long, receipt_seq long, pay_channel string"
