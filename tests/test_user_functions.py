@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from tests import models
+from tideline.operators import udfs
 from tideline.operators.ranks import ranked_values
 from tideline.plans import custom
 
@@ -94,3 +95,18 @@ def test_ranks_of_a_large_group(spark):
     busy = sorted(v for k, v in rows if k == "busy")
     want = {("busy", v, busy.count(v), busy.index(v), 3000) for v in set(busy)} | {("calm", 4, 1, 0, 1)}
     assert {tuple(r) for r in found.collect()} == want
+
+
+def test_table_function_gives_rows_in_small_pieces(spark):
+    class Table:
+        """Runs what a task would run, over one batch of one row."""
+        sparkSession = spark
+
+        def mapInPandas(self, run, schema):
+            return run(iter([pd.DataFrame({"n": [50_000]})]))
+
+    given = []
+    pieces = udfs.flat_map(Table(), lambda rec: (given.append(i) or {"i": i} for i in range(rec["n"])), "i long")
+    first = next(pieces)
+    assert len(given) < 5_000
+    assert [*first["i"], *(i for piece in pieces for i in piece["i"])] == list(range(50_000))

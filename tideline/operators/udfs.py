@@ -23,6 +23,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 import pandas as pd
@@ -59,15 +60,22 @@ def key_with(df: DataFrame, key_fn: Callable[..., Any], return_type: DataType |
     return df.withColumn(name, scalar(key_fn, return_type)(*[F.col(c) for c in cols]))
 
 
+#: Rows that ``flat_map`` holds as Python objects at a time.
+ROWS_AT_ONCE = 1000
+
+
 def flat_map(df: DataFrame, fn: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
-    """Apply a function yielding zero or more output rows (dicts) per input row."""
+    """Apply a function yielding zero or more output rows (dicts) per input row.
+    Output leaves in small pieces, however many rows an input row gives."""
     ship_package(df.sparkSession)
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [row for rec in batch.to_dict("records") for row in fn(rec)]
-            yield pd.DataFrame(out, columns=names)
+            parts = (batch.iloc[i:i + ROWS_AT_ONCE] for i in range(0, len(batch), ROWS_AT_ONCE))
+            rows = (row for part in parts for rec in part.to_dict("records") for row in fn(rec))
+            while out := list(islice(rows, ROWS_AT_ONCE)):
+                yield pd.DataFrame(out, columns=names)
 
     return df.mapInPandas(run, schema)
 
