@@ -55,6 +55,28 @@ def test_pieces_encode_like_whole_texts(libraries, text, marks):
         assert np.frombuffer(own.encode([some])[0], np.uint32).tolist() == library.encode(some, add_special_tokens=False).ids
 
 
+@settings(max_examples=200, deadline=None, derandomize=True)
+@given(texts=st.lists(st.text("aÉ×ß.'s7\n\t \u3000", max_size=9), max_size=9), marks=st.booleans())
+def test_texts_encoded_together_stay_apart(libraries, texts, marks):
+    library, own = libraries[marks]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in own.encode(texts)] == expected
+
+
+def test_new_words_reach_the_library_in_few_texts(vocabularies):
+    own, given = byte_tokens.ByteTokenizer(byte_tokens.read_spec(vocabularies[0]), True), []
+    encode = own.library.encode_batch_fast
+
+    class Counted:
+        def encode_batch_fast(self, texts, **more):
+            given.extend(texts)
+            return encode(texts, **more)
+
+    own.library = Counted()
+    own.encode([" ".join(f"{'xyz' * (i % 7)}{chr(97 + i % 26)}{chr(97 + i // 26)}," for i in range(600))])
+    assert len(given) < 10
+
+
 @settings(max_examples=200, deadline=None, derandomize=True)
 @given(numbers=st.lists(st.integers(0, 3) | st.integers(0, 70_000) | st.integers(2**59, 2**64 - 1), max_size=90),
        times=st.sampled_from([1, 40]))

@@ -1,10 +1,11 @@
 """Token ids of texts under a byte-level BPE vocabulary, as the tokenizers
 library gives them.
 
-A byte-level vocabulary never joins a word with the space before the next one,
-so texts are cut there and the library sees each distinct piece once. Texts
-that hold one of the vocabulary's marks (such as an end-of-text mark), and all
-texts under other kinds of vocabularies, are encoded whole.
+A byte-level vocabulary never joins a word with the space before the next one
+or with the comma after it, so texts are cut there and the library sees each
+distinct piece once. Texts that hold one of the vocabulary's marks (such as an
+end-of-text mark), and all texts under other kinds of vocabularies, are encoded
+whole.
 """
 
 from __future__ import annotations
@@ -14,19 +15,27 @@ import os
 import re
 from array import array
 from collections.abc import Callable
+from itertools import chain, repeat
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-#: A space before something that is no white space by any Unicode version.
-CUT = re.compile("[ ](?=[^\\s\x00-\x20\x7f-\xa0᠎​-‏⁠﻿])")
-#: Letters and what follows them. In every Unicode version, the first part are
-#: letters and the second begins with none, so that no token holds both.
-WORD = re.compile("([a-zA-ZÀ-ÖØ-öø-ȳ]+)([!-/:-@\\[-`{-~].*)", re.DOTALL)
-#: The longest piece that is remembered.
+#: A word without white space of any Unicode version, maybe after one space.
+PLAIN = re.compile("[ ]?[^\\s\x00-\x20\x7f-\xa0\u180e\u200b-\u200f\u2060\ufeff]+")
+_BYTES = np.arange(256)
+_PRINTED = (_BYTES > 32) & (_BYTES < 127)
+_LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_OTHERS = _PRINTED & ~_LETTERS | (_BYTES == 10)
+#: First bytes of characters that are no white space by any Unicode version.
+_SOLID = _PRINTED | (_BYTES >= 0xC3) & ~np.isin(_BYTES, [0xE1, 0xE2, 0xE3, 0xEF])
+#: Characters remembered for each piece, on average.
 LONGEST = 40
+#: Pieces that the library encodes in one go.
+LINES = 2000
 
 
 def read_spec(path: str) -> str:
@@ -35,6 +44,26 @@ def read_spec(path: str) -> str:
         return file.read()
 
 
+def cut_pieces(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where pieces of UTF-8 texts begin that the library encodes alike alone
+    and in their text, and the end of all. ``starts``: each text's first byte."""
+    edge = np.zeros(len(data) + 1, bool)
+    # A space goes with the character after it.
+    at = np.flatnonzero(data[:-1] == 32)
+    edge[at[_SOLID[data[at + 1]]]] = True
+    edge[starts[starts > 0] - 1] = False
+    # Signs, digits and line ends never go with the letter before them.
+    at = np.flatnonzero(_OTHERS[data[1:]]) + 1
+    last, lead = data[at - 1], data[np.maximum(at - 2, 0)]
+    latin = (lead >= 0xC3) & (lead <= 0xC7) & ((lead > 0xC3) | (last != 0x97) & (last != 0xB7))
+    edge[at[_LETTERS[last] | latin & (last >= 128)]] = True
+    # A single line end stands alone; of several, the last one does.
+    at = np.flatnonzero(data[1:-1] == 10) + 1
+    edge[at[_PRINTED[data[at - 1]] & _SOLID[data[at + 1]]] + 1] = True
+    edge[starts] = edge[-1] = True
+    return np.flatnonzero(edge)
+
+
 class ByteTokenizer:
     """``spec`` is the text of a vocabulary file. With ``marks``, strings of
     special tokens inside texts become those tokens; else they are plain text.
@@ -55,47 +84,77 @@ class ByteTokenizer:
                 or not before.get("use_regex", True):
             self.whole = re.compile("")
         self.most = most
-        #: Ids of pieces with and without a space before them.
-        self.spaced: dict[str, bytes] = {}
-        self.bare: dict[str, bytes] = {}
         # Spark runs a task on each core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, spaced: set[str], bare: set[str]) -> None:
-        """Encode all pieces that aren't known yet, in one call."""
-        new = [piece for piece in spaced if piece not in self.spaced]
-        cut = {piece: (m[1], m[2]) for piece in new if (m := WORD.fullmatch(piece))}
-        words = {cut[piece][0] if piece in cut else piece for piece in new}
-        words = [word for word in words if word not in self.spaced]
-        tails = [tail for tail in bare | {tail for _, tail in cut.values()} if tail not in self.bare]
-        ids = self._encode([*(" " + word for word in words), *tails])
-        self.spaced.update(zip(words, ids))
-        self.bare.update(zip(tails, ids[len(words):]))
-        self.spaced.update({piece: self.spaced[word] + self.bare[tail] for piece, (word, tail) in cut.items()})
-
-    def _forget(self, used: set[str]) -> None:
-        """Drop long pieces, and all of them once there are too many."""
-        for known in (self.spaced, self.bare):
-            if len(known) > self.most:
-                known.clear()
-            for piece in used:
-                if len(piece) > LONGEST:
-                    known.pop(piece, None)
+        self.line_end = self._encode(["\n"])[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Numbers of known pieces; the ids of all, and where each one's end.
+        self.numbers: dict[str, int] = {}
+        self.ids, self.ends, self.chars = array("I"), array("q", [0]), 0
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_lines(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of plain pieces and how many each has: one text of many lines
+        takes the library less time than many texts."""
+        text = "\n".join(pieces)
+        if len(self.line_end) == 1 and not self.whole.search(text):
+            ids = np.array(self._encode([text])[0], np.uint32)
+            between = ids == self.line_end[0]
+            cuts = np.flatnonzero(between)
+            if len(cuts) == len(pieces) - 1:
+                return ids[~between], np.diff(np.r_[-1, cuts, len(ids)]) - 1
+        found = self._encode(pieces)
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
+
+    def _learn(self, pieces: list[str]) -> np.ndarray:
+        """Remember the ids of new pieces; returns the numbers they get."""
+        plain = np.fromiter((PLAIN.fullmatch(piece) is not None for piece in pieces), bool, len(pieces))
+        order = np.argsort(~plain, kind="stable")
+        pieces, n = [pieces[i] for i in order.tolist()], int(plain.sum())
+        found = [self._encode_lines(pieces[i:min(i + LINES, n)]) for i in range(0, n, LINES)]
+        found += [(np.array(ids, np.uint32), np.array([len(ids)])) for ids in self._encode(pieces[n:])]
+        numbers = np.empty(len(pieces), np.int64)
+        numbers[order] = np.arange(len(self.numbers), len(self.numbers) + len(pieces))
+        self.numbers.update(zip(pieces, numbers[order].tolist()))
+        self.ids.frombytes(np.concatenate([ids for ids, _ in found]).tobytes())
+        self.ends.frombytes((self.ends[-1] + np.cumsum(np.concatenate([n for _, n in found]))).tobytes())
+        self.chars += sum(map(len, pieces))
+        return numbers
+
+    def _encode_cut(self, texts: list[str]) -> list[bytes]:
+        encoded = [text.encode() for text in texts]
+        starts = np.cumsum([0, *map(len, encoded)])
+        data = b"".join(encoded)
+        edges = cut_pieces(np.frombuffer(data, np.uint8), starts)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]) \
+            .dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        if len(self.numbers) > self.most or self.chars > self.most * LONGEST:
+            self._forget()
+        numbers = np.fromiter(map(self.numbers.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            numbers[new] = self._learn(distinct[new].tolist())
+        ends = np.frombuffer(self.ends, np.int64)
+        firsts, sizes = ends[numbers], ends[numbers + 1] - ends[numbers]
+        of = pieces.indices.to_numpy()
+        sizes = sizes[of]
+        after = np.r_[0, np.cumsum(sizes)]
+        places = np.repeat(firsts[of] - after[:-1], sizes)
+        places += np.arange(len(places))
+        ids = np.frombuffer(self.ids, np.uint32)[places].tobytes()
+        cuts = (4 * after[np.searchsorted(edges, starts)]).tolist()
+        return [ids[first:last] for first, last in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as unsigned 32-bit integers, without added ones."""
-        parts = [None if self.whole.search(text) else CUT.split(text) for text in texts]
-        spaced = {piece for part in parts if part for piece in part[1:]}
-        bare = {part[0] for part in parts if part}
-        self._learn(spaced, bare)
-        find = self.spaced.__getitem__
-        out = [b"".join([self.bare[part[0]], *map(find, part[1:])]) if part else self._encode([text])[0]
-               for text, part in zip(texts, parts)]
-        self._forget(spaced | bare)
-        return out
+        whole = [bool(self.whole.search(text)) for text in texts]
+        cut = iter(self._encode_cut([text for text, one in zip(texts, whole) if not one]))
+        return [array("I", self._encode([text])[0]).tobytes() if one else next(cut) for text, one in zip(texts, whole)]
 
 
 def once_in_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:

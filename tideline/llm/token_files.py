@@ -34,7 +34,7 @@ MAGIC = b"TOKENS01"
 #: A file is closed when it has that many ids.
 FILE_IDS = 1 << 22
 #: Texts encoded in one go.
-TEXTS = 32
+TEXTS = 256
 #: Pieces of text whose ids a worker remembers.
 PIECES = 1_500_000
 
