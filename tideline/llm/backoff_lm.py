@@ -29,7 +29,7 @@ from tideline.session import materialize, ship_package
 
 BLOCK_TOKENS = 250_000
 #: Keys that one task merges, about.
-RANGE_KEYS = 500_000
+RANGE_KEYS = 2_000_000
 #: Counts above this one are trusted as they are.
 TRUSTED = 5
 END, START = np.uint64(0x5E0D), np.uint64(0x57A27)
@@ -235,7 +235,8 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", id: str =
                        F.coalesce(learned, F.lit(False)).alias("learned"))
     kind = rows.schema[0].dataType.simpleString()
     blocks = materialize(rows.mapInArrow(
-        _gather, f"block long, ids array<{kind}>, learned binary, sizes binary, words binary, places binary, n_tokens long"))
+        _gather, f"block long, ids array<{kind}>, learned binary, sizes binary, words binary, places binary, n_tokens long"),
+        key="block")
     size = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     ranges = max(1, int(size // RANGE_KEYS))
 

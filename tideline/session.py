@@ -97,23 +97,36 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(spark.sparkContext.applicationId)
 
 
-def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
+def materialize(df: DataFrame, compression: str = "snappy", key: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared checkpoint
     folder and read it back, cutting the lineage. For intermediate results
     that several later steps read: they are computed once, survive the loss
     of an executor (unlike a cache), and are read column-pruned. The shuffle
     files behind the table go as soon as it is written. ``compression`` is the
-    Parquet codec; ``zstd`` takes less disk for a little more time."""
+    Parquet codec; ``zstd`` takes less disk for a little more time. Rows of a
+    large table that is joined by ``key`` again and again are stored in buckets
+    of it, so that joins move only the other side."""
     spark, path = df.sparkSession, new_work_dir(df.sparkSession, "stage")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"spark_catalog.default.tideline_{uuid.uuid4().hex}"
     before = {name: spark.conf.get(name, None) for name in WRITE_CONF}
     for name, value in WRITE_CONF.items():
         spark.conf.set(name, value)
     try:
-        df.write.options(**ROW_GROUPS).parquet(path, compression=compression)
+        if key:
+            df.repartition(buckets, key).write.options(**ROW_GROUPS, compression=compression) \
+                .bucketBy(buckets, key).saveAsTable(table, format="parquet", path=path)
+        else:
+            df.write.options(**ROW_GROUPS).parquet(path, compression=compression)
     finally:
         for name, value in before.items():
             if value is None:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-    return spark.read.parquet(path)
+    if not key:
+        return spark.read.parquet(path)
+    # Only a catalog knows of buckets. The files stay when the entry goes.
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
